@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import DEFAULT_AS_OF
-from deskpulse.operators import staging, support
+from deskpulse.operators import agents, customers, revenue, sla, staging, support
 from deskpulse.sources.readers import read_sources
 
 
@@ -74,3 +74,53 @@ class Models:
     @cached_property
     def mart_support_monthly(self) -> DataFrame:
         return support.mart_support_monthly(self.fact_threads)
+
+    # customers and accounts
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return customers.dim_customer(self.stg_customers, self.stg_companies, self.stg_tenants,
+                                      self.stg_threads, self.as_of)
+
+    @cached_property
+    def dim_company(self) -> DataFrame:
+        return customers.dim_company(self.stg_companies, self.dim_customer, self.stg_tenants,
+                                     self.stg_threads, self.stg_sla_breaches)
+
+    @cached_property
+    def mart_customer_health(self) -> DataFrame:
+        return customers.mart_customer_health(self.dim_customer)
+
+    # SLA
+    @cached_property
+    def fact_sla_performance(self) -> DataFrame:
+        return sla.fact_sla_performance(self.stg_sla_breaches, self.stg_threads)
+
+    @cached_property
+    def mart_sla_monthly(self) -> DataFrame:
+        return sla.mart_sla_monthly(self.fact_sla_performance)
+
+    @cached_property
+    def detected_sla_breaches(self) -> DataFrame:
+        return sla.detect_sla_breaches(self.stg_threads)
+
+    # agents
+    @cached_property
+    def fact_agent_daily(self) -> DataFrame:
+        return agents.fact_agent_daily(self.stg_threads, self.stg_sla_breaches)
+
+    @cached_property
+    def dim_agent_workload(self) -> DataFrame:
+        return agents.dim_agent_workload(self.fact_agent_daily)
+
+    # revenue
+    @cached_property
+    def fact_mrr_monthly(self) -> DataFrame:
+        return revenue.fact_mrr_monthly(self.stg_company_snapshots)
+
+    @cached_property
+    def mart_revenue_monthly(self) -> DataFrame:
+        return revenue.mart_revenue_monthly(self.fact_mrr_monthly)
+
+    @cached_property
+    def fact_company_cohorts(self) -> DataFrame:
+        return revenue.fact_company_cohorts(self.stg_companies, self.stg_company_snapshots)

@@ -29,3 +29,24 @@ def case(request, spark, duck_cache):
 def test_model_matches_sql(case, name, sql):
     models, con = case
     assert_same_rows(getattr(models, name), con, sql)
+
+
+from deskpulse.operators import agents, customers, revenue, sla  # noqa: E402
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("dim_customer", customers.DIM_CUSTOMER_SQL),
+    ("dim_company", customers.DIM_COMPANY_SQL),
+    ("mart_customer_health", customers.MART_CUSTOMER_HEALTH_SQL),
+    ("fact_sla_performance", sla.FACT_SLA_PERFORMANCE_SQL),
+    ("mart_sla_monthly", sla.MART_SLA_MONTHLY_SQL),
+    ("detected_sla_breaches", sla.DETECT_SLA_BREACHES_SQL),
+    ("fact_agent_daily", agents.FACT_AGENT_DAILY_SQL),
+    ("dim_agent_workload", agents.DIM_AGENT_WORKLOAD_SQL),
+    ("fact_mrr_monthly", revenue.FACT_MRR_MONTHLY_SQL),
+    ("mart_revenue_monthly", revenue.MART_REVENUE_MONTHLY_SQL),
+    ("fact_company_cohorts", revenue.FACT_COMPANY_COHORTS_SQL),
+])
+def test_warehouse_model_matches_sql(case, name, sql):
+    models, con = case
+    assert_same_rows(getattr(models, name), con, sql)
