@@ -18,18 +18,21 @@ FACT_THREAD_COLUMNS = (
     "resolution_time_mins", "message_count", "created_at", "updated_at", "resolved_at")
 
 
-def fact_threads(threads: DataFrame, companies: DataFrame) -> DataFrame:
+def fact_threads(threads: DataFrame, companies: DataFrame,
+                 extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per current thread with its account's name and region.
 
     ``threads`` is staged threads and ``companies`` staged accounts (one row
     per id, so the left join cannot multiply threads). Threads of a NULL or
     unknown account keep NULL name and region; the tier is the thread's own.
+    ``extra_columns`` carries further thread columns (such as the title) for
+    reports that need them, without joining the threads a second time.
     """
     names = companies.select("company_id", "company_name", "region")
     return (threads.join(names, "company_id", "left")
                    .withColumn("created_date", F.to_date("created_at"))
                    .withColumn("resolved_date", F.to_date("resolved_at"))
-                   .select(*FACT_THREAD_COLUMNS))
+                   .select(*FACT_THREAD_COLUMNS, *extra_columns))
 
 
 def resolution_bucket(is_resolved: str = "is_resolved", ttr: str = "resolution_time_mins"):
@@ -49,7 +52,7 @@ def dim_thread(fact: DataFrame, customers: DataFrame, as_of: str = DEFAULT_AS_OF
     users = customers.select("customer_id", F.col("full_name").alias("customer_name"),
                              F.col("email").alias("customer_email"))
     return (fact.join(users, "customer_id", "left")
-                .select(*FACT_THREAD_COLUMNS, "customer_name", "customer_email",
+                .select(*fact.columns, "customer_name", "customer_email",
                         resolution_bucket().alias("resolution_bucket"),
                         F.when(~F.col("is_resolved"),
                                hours_crossed("created_at", as_of_literal(as_of)))

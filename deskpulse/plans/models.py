@@ -124,3 +124,10 @@ class Models:
     @cached_property
     def fact_company_cohorts(self) -> DataFrame:
         return revenue.fact_company_cohorts(self.stg_companies, self.stg_company_snapshots)
+
+    @cached_property
+    def dim_thread_detail(self) -> DataFrame:
+        """The thread dimension plus each thread's title and agent name."""
+        fact = support.fact_threads(self.stg_threads, self.stg_companies,
+                                    ("title", "assigned_agent_name"))
+        return support.dim_thread(fact, self.stg_customers, self.as_of)
