@@ -53,26 +53,34 @@ def stg_tenants(tenants: DataFrame) -> DataFrame:
         "created_at", "updated_at")
 
 
+def shape_customers(customers: DataFrame) -> DataFrame:
+    """Rename user rows and add status flags and the signup cohort month, row by row."""
+    return customers.select(
+        F.col("id").alias("customer_id"), "full_name", "short_name", "email", "company_id",
+        "tenant_id", "company_tier", "is_spam", "status",
+        (F.col("status") == "active").alias("is_active"),
+        (F.col("status") == "churned").alias("is_churned"),
+        "created_at", "updated_at", month_start("created_at").alias("cohort_month"))
+
+
+def not_spam(df: DataFrame) -> DataFrame:
+    """Keep users whose spam flag is exactly false (true or NULL drops them)."""
+    return df.filter(F.col("is_spam") == F.lit(False))
+
+
 def stg_customers(customers: DataFrame) -> DataFrame:
     """Current end users: newest version per id, then spam (true or NULL) removed.
 
     Spam is judged on the newest version only, so a user flagged later
     disappears even when older versions were clean.
     """
-    c = latest_by_key(customers, "id", "updated_at")
-    return (c.filter(F.col("is_spam") == F.lit(False))
-             .select(F.col("id").alias("customer_id"), "full_name", "short_name", "email",
-                     "company_id", "tenant_id", "company_tier", "is_spam", "status",
-                     (F.col("status") == "active").alias("is_active"),
-                     (F.col("status") == "churned").alias("is_churned"),
-                     "created_at", "updated_at",
-                     month_start("created_at").alias("cohort_month")))
+    return not_spam(latest_by_key(shape_customers(customers), "customer_id", "updated_at"))
 
 
-def stg_threads(threads: DataFrame) -> DataFrame:
-    """Current threads with resolution, priority and assignment flags."""
-    t = latest_by_key(threads, "id", "updated_at")
-    return t.select(
+def shape_threads(threads: DataFrame) -> DataFrame:
+    """Rename thread rows and add resolution, priority and assignment flags
+    and the creation week and month, row by row."""
+    return threads.select(
         F.col("id").alias("thread_id"), "external_id", "customer_id", "company_id", "tenant_id",
         "company_tier", "title", "status", "status_detail", "priority", "channel", "label",
         "assigned_agent_id", "assigned_agent_name", "first_response_time_mins",
@@ -86,6 +94,12 @@ def stg_threads(threads: DataFrame) -> DataFrame:
         month_start("created_at").alias("created_month"))
 
 
+def stg_threads(threads: DataFrame) -> DataFrame:
+    """Current threads: newest version per id (by ``updated_at`` only, never
+    by arrival order) with resolution, priority and assignment flags."""
+    return latest_by_key(shape_threads(threads), "thread_id", "updated_at")
+
+
 def stg_thread_events(thread_events: DataFrame) -> DataFrame:
     """The event log renamed; the free-text payload is dropped; no deduplication."""
     return thread_events.select(
