@@ -68,9 +68,12 @@ def dim_customer(customers: DataFrame, companies: DataFrame, tenants: DataFrame,
         F.col("tenant_id").alias("_tenant_id"), F.col("status").alias("customer_status"),
         "is_active", "is_churned", "created_at", "updated_at")
     signals = customer_thread_signals(threads)
-    j = (users.join(acct, "_company_id", "left")
-              .join(ws, "_tenant_id", "left")
-              .join(signals, "customer_id", "left"))
+    # The signals are already partitioned by user after their aggregation,
+    # so joining them first costs one shuffle of the users; accounts and
+    # workspaces follow and are broadcast whenever Spark measures them small.
+    j = (users.join(signals, "customer_id", "left")
+              .join(acct, "_company_id", "left")
+              .join(ws, "_tenant_id", "left"))
     counts = ["total_threads", "open_threads", "resolved_threads", "escalated_threads",
               "high_priority_threads"]
     j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in counts})

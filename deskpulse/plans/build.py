@@ -7,6 +7,7 @@ quality checks run over exactly what was published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,36 @@ from deskpulse.sources.readers import read_sources, time_spine
 from deskpulse.sources.schemas import SOURCE_NAMES
 from deskpulse.sources.sinks import publish, write_table
 
+# Models grouped so that each group reads only models of earlier groups.
 STAGING = ("stg_companies", "stg_tenants", "stg_customers", "stg_threads", "stg_thread_events",
            "stg_sla_breaches", "stg_company_snapshots")
-WAREHOUSE = ("fact_threads", "dim_thread", "fact_thread_measures", "dim_customer", "dim_company",
-             "fact_sla_performance", "fact_agent_daily", "dim_agent_workload",
-             "fact_mrr_monthly", "fact_company_cohorts")
+WAREHOUSE_BASE = ("fact_threads", "dim_customer", "fact_sla_performance", "fact_agent_daily",
+                  "fact_mrr_monthly", "fact_company_cohorts")
+WAREHOUSE_DERIVED = ("dim_thread", "fact_thread_measures", "dim_company", "dim_agent_workload")
+WAREHOUSE = WAREHOUSE_BASE + WAREHOUSE_DERIVED
 MARTS = ("mart_support_monthly", "mart_customer_health", "mart_sla_monthly",
          "mart_revenue_monthly")
+GROUPS = (STAGING, WAREHOUSE_BASE, WAREHOUSE_DERIVED + MARTS)
+
+
+def layer_of(name: str) -> str:
+    if name in STAGING:
+        return "staging"
+    return "mart" if name in MARTS else "warehouse"
+
+
+def publish_group(models: Models, names: tuple[str, ...], out: str, workers: int = 4) -> None:
+    """Publish independent models concurrently and swap in the stored copies.
+
+    The plans are built on the calling thread; only the writes run in
+    parallel, as separate Spark jobs sharing the executors, so small jobs do
+    not leave the cluster idle."""
+    plans = {name: getattr(models, name) for name in names}
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(names)))) as pool:
+        stored = {name: pool.submit(publish, df, layer_of(name), name, out)
+                  for name, df in plans.items()}
+    for name, future in stored.items():
+        setattr(models, name, future.result())
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -40,7 +64,10 @@ def load_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
     a changed type fails the job), write each unchanged as a raw table under
     ``out/raw`` and report the rows read per table."""
     sources = read_sources(spark, root)
-    raw = {name: write_table(df, f"{out.rstrip('/')}/raw/{name}") for name, df in sources.items()}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        stored = {name: pool.submit(write_table, df, f"{out.rstrip('/')}/raw/{name}")
+                  for name, df in sources.items()}
+    raw = {name: future.result() for name, future in stored.items()}
     for name, df in raw.items():
         df.createOrReplaceTempView(name)
     return _row_counts({name: raw[name] for name in SOURCE_NAMES})
@@ -50,8 +77,8 @@ def stage_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Build the seven staging tables, write each in full under
     ``out/staging`` and report the rows per staged table."""
     models = Models.from_folder(spark, root)
-    staged = {name: publish(getattr(models, name), "staging", name, out) for name in STAGING}
-    return _row_counts(staged)
+    publish_group(models, STAGING, out)
+    return _row_counts({name: getattr(models, name) for name in STAGING})
 
 
 def build_warehouse(spark: SparkSession, root: str, out: str,
@@ -61,9 +88,8 @@ def build_warehouse(spark: SparkSession, root: str, out: str,
     for name, df in sources.items():
         publish(df, "raw", name)
     models = Models(sources, as_of)
-    for layer, names in (("staging", STAGING), ("warehouse", WAREHOUSE), ("mart", MARTS)):
-        for name in names:
-            setattr(models, name, publish(getattr(models, name), layer, name, out))
+    for group in GROUPS:
+        publish_group(models, group, out)
     spine = publish(time_spine(spark), "warehouse", "time_spine", out)
     checked = {name: getattr(models, name) for name in WAREHOUSE + MARTS}
     checked["time_spine"] = spine
@@ -76,12 +102,8 @@ def warehouse_build(spark: SparkSession, root: str, out: str,
     """Full build; returns one row per published table with its layer, row
     count and number of failing quality checks."""
     models, report = build_warehouse(spark, root, out, as_of)
-    tables = {}
-    layers = {}
-    for layer, names in (("staging", STAGING), ("warehouse", WAREHOUSE), ("mart", MARTS)):
-        for name in names:
-            tables[name] = getattr(models, name)
-            layers[name] = layer
+    tables = {name: getattr(models, name) for group in GROUPS for name in group}
+    layers = {name: layer_of(name) for name in tables}
     counts = _row_counts(tables)
     layer_df = spark.createDataFrame(list(layers.items()), "table_name string, layer string")
     failed = (report.groupBy(F.col("model").alias("table_name"))

@@ -1,10 +1,12 @@
 """Monthly type-2 snapshot runs of account state, stored as versioned history.
 
 Each run merges the accounts as staged at the run instant into the history
-left by the previous run and writes the result to a new folder; a commit
-log records finished runs. A stopped job resumes after the last finished
-run, and a finished run is never applied again. Every run reads the stored
-previous history, so lineage never grows across runs.
+left by the previous run and writes the result to a new folder named after
+the run. A run counts as finished once Spark has committed its folder (the
+``_SUCCESS`` marker), so a stopped job resumes after the last finished run,
+a half-written folder is ignored, and a finished run is never applied again.
+Every run reads the stored previous history, so lineage never grows across
+runs.
 """
 
 from __future__ import annotations
@@ -18,38 +20,52 @@ from pyspark.sql import functions as F
 from deskpulse.functions.exprs import as_of_literal
 from deskpulse.operators.history import empty_history, monthly_runs, scd2_merge
 from deskpulse.operators.staging import stg_companies
-from deskpulse.streaming.serving import _exists
+
+
+def _run_folder_name(run: str) -> str:
+    return "run=" + run.replace(" ", "T").replace(":", "")
+
+
+def _run_of(folder: str) -> str:
+    stamp = folder[len("run="):].split("-", 3)
+    date = "-".join(stamp[:3])
+    day, clock = date.split("T")
+    return f"{day} {clock[:2]}:{clock[2:4]}:{clock[4:6]}"
 
 
 def finished_runs(spark: SparkSession, store: str) -> dict[str, str]:
-    """Finished runs recorded in the store's commit log: run instant -> history folder."""
-    log = f"{store.rstrip('/')}/_runs"
-    if not _exists(spark, log):
+    """Committed runs in the store: run instant -> history folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return {}
-    return {r.run_ts: r.path for r in spark.read.schema("run_ts string, path string").json(log)
-            .collect()}
+    done = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("run=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done[_run_of(name)] = status.getPath().toString()
+    return done
 
 
 def snapshot_companies(spark: SparkSession, companies: DataFrame, store: str,
                        runs: Sequence[str] | None = None) -> DataFrame:
-    """Apply the monthly runs in order and return the latest stored history.
+    """Apply the pending monthly runs in order and return the latest history.
 
     A run's input is the staged accounts built only from versions updated
     before the run instant."""
-    runs = list(runs or monthly_runs())
+    runs = sorted(runs or monthly_runs())
     done = finished_runs(spark, store)
     last = max(done) if done else None
     path = done[last] if last else None
     for run in runs:
-        if run in done or (last is not None and run <= last):
+        if last is not None and run <= last:
             continue
         previous = spark.read.parquet(path) if path else empty_history(spark)
         current = stg_companies(companies.filter(F.col("updated_at") < as_of_literal(run)))
-        merged = scd2_merge(previous, current, run)
-        path = f"{store.rstrip('/')}/run={run[:10]}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(path)
-        (spark.createDataFrame([(run, path)], "run_ts string, path string")
-              .coalesce(1).write.mode("append").json(f"{store.rstrip('/')}/_runs"))
+        path = f"{store.rstrip('/')}/{_run_folder_name(run)}-{uuid.uuid4().hex[:8]}"
+        scd2_merge(previous, current, run).write.parquet(path)
         last = run
     if path is None:
         return empty_history(spark)
