@@ -91,6 +91,7 @@ def build_warehouse(spark: SparkSession, root: str, out: str,
     for group in GROUPS:
         publish_group(models, group, out)
     spine = publish(time_spine(spark), "warehouse", "time_spine", out)
+    models.time_spine = spine
     checked = {name: getattr(models, name) for name in WAREHOUSE + MARTS}
     checked["time_spine"] = spine
     report = write_table(quality_report(checked), f"{out.rstrip('/')}/quality/quality_report")
@@ -103,6 +104,7 @@ def warehouse_build(spark: SparkSession, root: str, out: str,
     count and number of failing quality checks."""
     models, report = build_warehouse(spark, root, out, as_of)
     tables = {name: getattr(models, name) for group in GROUPS for name in group}
+    tables["time_spine"] = models.time_spine
     layers = {name: layer_of(name) for name in tables}
     counts = _row_counts(tables)
     layer_df = spark.createDataFrame(list(layers.items()), "table_name string, layer string")
