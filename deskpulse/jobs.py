@@ -416,3 +416,17 @@ def revenue_from_history(spark: SparkSession, root: str) -> DataFrame:
     status = company_monthly_status_build(spark, root)
     return revenue.mart_revenue_monthly(
         revenue.fact_mrr_monthly(staging.stg_company_snapshots(status)))
+
+
+# Event log
+def event_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily activity per account from the unique events of the log."""
+    from deskpulse.operators import events
+    return events.event_activity_daily(models(spark, root).stg_thread_events)
+
+
+def event_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """First-reply times derived from events beside the reported ones."""
+    from deskpulse.operators import events
+    m = models(spark, root)
+    return events.event_response_times(m.stg_thread_events, m.stg_threads)
