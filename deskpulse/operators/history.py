@@ -12,6 +12,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField
 
 from deskpulse import DEFAULT_AS_OF
 from deskpulse.functions.exprs import as_of_literal
+from deskpulse.operators.staging import latest_by_key
 
 TRACKED = ("company_id", "company_name", "company_tier", "region", "is_active", "is_paying",
            "mrr_usd", "updated_at")
@@ -71,6 +72,58 @@ def scd2_merge(history: DataFrame, current: DataFrame, run_ts: str,
     return closed.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(opened)
 
 
+def apply_runs(history: DataFrame, companies: DataFrame, runs: list[str],
+               key: str = "company_id") -> DataFrame:
+    """Apply several pending snapshot runs in one job.
+
+    Each run's input is the accounts staged from the versions updated before
+    the run instant, as in ``scd2_merge``; because every such input holds all
+    earlier versions, the runs can be applied together: a version is first
+    seen by the first run after its update, the newest version first seen by
+    a run opens a row there, and each opened row is closed when the next one
+    opens. An account whose stored row is open but which has no version
+    before the first run is closed at that run. ``companies`` is the raw
+    account table. The result equals merging the runs one by one."""
+    from deskpulse.operators.staging import shape_companies
+
+    runs = sorted(runs)
+    first = as_of_literal(runs[0])
+    instants = F.array(*[as_of_literal(r) for r in runs])
+    versions = (shape_companies(companies).dropDuplicates([key, "updated_at"])
+                .withColumn("snapshot_at", F.array_min(
+                    F.filter(instants, lambda r: r > F.col("updated_at"))))
+                .filter(F.col("snapshot_at").isNotNull()))
+    seen = latest_by_key(versions, [key, "snapshot_at"], "updated_at")
+    open_rows = history.filter(F.col("valid_to").isNull())
+    closed = history.filter(F.col("valid_to").isNotNull())
+    present = (shape_companies(companies).filter(F.col("updated_at") < first)
+               .select(key).distinct().withColumn("_present", F.lit(True)))
+    prior = (open_rows.select(key, F.col("updated_at").alias("_open_updated_at"))
+             .join(present, key, "left"))
+    vanish = F.when(F.col("_open_updated_at").isNotNull() & F.col("_present").isNull(), first)
+    last_close = (history.groupBy(key).agg(F.max("valid_to").alias("_last_close"))
+                  .join(prior.select(key, vanish.alias("_vanished_at")), key, "full_outer")
+                  .select(key, F.greatest("_last_close", "_vanished_at").alias("_last_close")))
+    opened = (seen.join(prior.select(key, "_open_updated_at", "_present"), key, "left")
+              .filter(F.col("_open_updated_at").isNull() | F.col("_present").isNull()
+                      | (F.col("updated_at") > F.col("_open_updated_at")))
+              .join(last_close, key, "left"))
+    w = Window.partitionBy(key).orderBy("updated_at")
+    opened = (opened
+              .withColumn("valid_from", F.greatest(F.col("updated_at"),
+                                                   F.coalesce("_last_close", F.col("updated_at"))))
+              .withColumn("valid_to", F.lead("updated_at").over(w))
+              .withColumn("scd_id", F.md5(F.concat_ws("|", F.col(key),
+                                                       F.unix_micros("valid_from").cast("string"))))
+              .select(*HISTORY_COLUMNS))
+    next_open = opened.groupBy(key).agg(F.min("valid_from").alias("_next_from"))
+    kept = (open_rows.join(next_open, key, "left").join(present, key, "left")
+            .withColumn("valid_to", F.when(F.col("_present").isNull(), first)
+                                     .otherwise(F.col("_next_from")))
+            .select(*HISTORY_COLUMNS))
+    return closed.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(opened)
+
+
 def monthly_runs(first: str = "2023-02-01", last: str = "2026-10-01") -> list[str]:
     """Run instants at 00:00 UTC on the first of each month, ends included."""
     d = dt.date.fromisoformat(first)

@@ -30,10 +30,9 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], version: str,
               .drop("_version_rank"))
 
 
-def stg_companies(companies: DataFrame) -> DataFrame:
-    """Current account state with paying and enterprise flags."""
-    c = latest_by_key(companies, "id", "updated_at")
-    return c.select(
+def shape_companies(companies: DataFrame) -> DataFrame:
+    """Rename account rows and add the paying and enterprise flags, row by row."""
+    return companies.select(
         F.col("id").alias("company_id"),
         F.col("name").alias("company_name"),
         "domain_name",
@@ -44,6 +43,11 @@ def stg_companies(companies: DataFrame) -> DataFrame:
         "created_at", "updated_at")
 
 
+def stg_companies(companies: DataFrame) -> DataFrame:
+    """Current account state with paying and enterprise flags."""
+    return latest_by_key(shape_companies(companies), "company_id", "updated_at")
+
+
 def stg_tenants(tenants: DataFrame) -> DataFrame:
     """Current workspaces, renamed."""
     t = latest_by_key(tenants, "id", "updated_at")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.exprs import as_of_literal
-from deskpulse.operators.history import empty_history, monthly_runs, scd2_merge
+from deskpulse.operators.history import apply_runs, empty_history, monthly_runs, scd2_merge
 from deskpulse.operators.staging import stg_companies
 
 
@@ -50,23 +50,32 @@ def finished_runs(spark: SparkSession, store: str) -> dict[str, str]:
 
 
 def snapshot_companies(spark: SparkSession, companies: DataFrame, store: str,
-                       runs: Sequence[str] | None = None) -> DataFrame:
+                       runs: Sequence[str] | None = None, one_job: bool = True) -> DataFrame:
     """Apply the pending monthly runs in order and return the latest history.
 
     A run's input is the staged accounts built only from versions updated
-    before the run instant."""
+    before the run instant. With ``one_job`` all pending runs are applied by
+    one Spark job (a catch-up after missed months costs the same as a single
+    month) and committed as one folder named after the last of them;
+    otherwise each run is merged and committed on its own."""
     runs = sorted(runs or monthly_runs())
     done = finished_runs(spark, store)
     last = max(done) if done else None
     path = done[last] if last else None
-    for run in runs:
-        if last is not None and run <= last:
-            continue
+    pending = [r for r in runs if last is None or r > last]
+    if pending:
         previous = spark.read.parquet(path) if path else empty_history(spark)
-        current = stg_companies(companies.filter(F.col("updated_at") < as_of_literal(run)))
-        path = f"{store.rstrip('/')}/{_run_folder_name(run)}-{uuid.uuid4().hex[:8]}"
-        scd2_merge(previous, current, run).write.parquet(path)
-        last = run
+        batches = [pending] if one_job else [[r] for r in pending]
+        for batch in batches:
+            if one_job:
+                merged = apply_runs(previous, companies, batch)
+            else:
+                current = stg_companies(companies.filter(
+                    F.col("updated_at") < as_of_literal(batch[0])))
+                merged = scd2_merge(previous, current, batch[0])
+            path = f"{store.rstrip('/')}/{_run_folder_name(batch[-1])}-{uuid.uuid4().hex[:8]}"
+            merged.write.parquet(path)
+            previous = spark.read.parquet(path)
     if path is None:
         return empty_history(spark)
     return spark.read.parquet(path)

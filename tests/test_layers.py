@@ -157,12 +157,12 @@ def test_snapshot_runs_match_closed_form_and_resume(spark, duck_cache, folder, t
     store = str(tmp_path / "history")
     runs = history.monthly_runs()
     snapshot_companies(spark, companies, store, runs[:10])
-    assert len(finished_runs(spark, store)) == 10
+    assert max(finished_runs(spark, store)) == runs[9]
     final = snapshot_companies(spark, companies, store, runs)
-    assert len(finished_runs(spark, store)) == len(runs)
+    assert max(finished_runs(spark, store)) == runs[-1]
     assert_same_rows(final, duck_cache(folder), history.COMPANY_SNAPSHOT_SQL)
     again = snapshot_companies(spark, companies, store, runs)
-    assert len(finished_runs(spark, store)) == len(runs)
+    assert len(finished_runs(spark, store)) == 2
     assert sorted(rows_of_spark(again), key=_sort_key) == sorted(rows_of_spark(final), key=_sort_key)
     overlaps = (final.alias("a").join(final.alias("b"), "company_id")
                 .filter((F.col("a.valid_from") < F.col("b.valid_from"))
@@ -171,6 +171,33 @@ def test_snapshot_runs_match_closed_form_and_resume(spark, duck_cache, folder, t
     assert overlaps.count() == 0
 
 
+def test_one_job_catch_up_equals_run_by_run_merges(spark, folder, tmp_path):
+    from deskpulse.plans.snapshots import snapshot_companies
+    from deskpulse.sources.readers import read_source, source_path
+    companies = read_source(spark, source_path(folder, "companies"), "companies")
+    runs = history.monthly_runs()[::3]
+    one = snapshot_companies(spark, companies, str(tmp_path / "a"), runs[:4])
+    one = snapshot_companies(spark, companies, str(tmp_path / "a"), runs)
+    each = snapshot_companies(spark, companies, str(tmp_path / "b"), runs, one_job=False)
+    assert sorted(rows_of_spark(one), key=_sort_key) == sorted(rows_of_spark(each), key=_sort_key)
+
+
+def test_catch_up_closes_vanished_and_reopens_returning_keys(spark):
+    from tests.builders import rows, ts
+    h = history.empty_history(spark)
+    c = rows(spark, "companies", dict(id="a", updated_at=ts("2024-01-10 00:00:00")),
+             dict(id="b", updated_at=ts("2024-01-12 00:00:00")))
+    h1 = history.apply_runs(h, c, ["2024-02-01 00:00:00"])
+    only_b = c.filter(F.col("id") == "b")
+    h2 = history.apply_runs(h1, only_b, ["2024-03-01 00:00:00"])
+    a = h2.filter(F.col("company_id") == "a").collect()
+    assert len(a) == 1 and str(a[0].valid_to) == "2024-03-01 00:00:00"
+    back = rows(spark, "companies", dict(id="a", updated_at=ts("2024-02-20 00:00:00")))
+    h3 = history.apply_runs(h2, only_b.unionByName(back), ["2024-04-01 00:00:00"])
+    a = sorted(h3.filter(F.col("company_id") == "a").collect(), key=lambda r: r.valid_from)
+    assert len(a) == 2 and str(a[1].valid_from) == "2024-03-01 00:00:00" and a[1].valid_to is None
+
+
 def test_scd2_merge_insert_update_repeat_delete(spark):
     from tests.builders import rows, ts
     from deskpulse.operators.staging import stg_companies
