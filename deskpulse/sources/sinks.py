@@ -62,6 +62,23 @@ def replace_atomically(df_writer_fn, spark: SparkSession, path: str) -> str | No
     return previous
 
 
+# Target bytes per write task and rows per file for serving tables.
+TARGET_TASK_BYTES = 256 * 1024 * 1024
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def planned_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
+    """Tasks needed for ``df`` at about ``target_bytes`` each, from Catalyst's
+    size estimate of the plan, and at least the cluster's parallelism."""
+    spark = df.sparkSession
+    floor = spark.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= 1 << 62:
+        # No estimate (Spark reports an unbounded size): use the shuffle setting.
+        return max(floor, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(floor, -(-size // target_bytes))
+
+
 def serving_layout(df: DataFrame, time_col: str, key: str,
                    partitions: int | None = None) -> DataFrame:
     """Add the ``ym`` partition key and lay rows out for serving reads.
@@ -69,10 +86,11 @@ def serving_layout(df: DataFrame, time_col: str, key: str,
     Rows are range-partitioned on (ym, company_id, time, key) and sorted
     within each task, so a large month is split across many tasks and every
     file covers a narrow, sorted company range; Parquet min/max statistics
-    then let readers skip files by company and time."""
+    then let readers skip files by company and time. The task count follows
+    the estimated size of the input unless given."""
     out = df.withColumn("ym", ym(time_col))
     order = ["ym", "company_id", time_col, key]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or planned_partitions(df)
     return out.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 
@@ -82,7 +100,8 @@ def write_serving_table(df: DataFrame, path: str, time_col: str, key: str,
     time and key within partitions, replacing any earlier table atomically;
     return the rows as stored."""
     laid = serving_layout(df, time_col, key, partitions)
-    replace_atomically(lambda p: laid.write.partitionBy("ym").parquet(p), df.sparkSession, path)
+    replace_atomically(lambda p: laid.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+                       .partitionBy("ym").parquet(p), df.sparkSession, path)
     return read_serving_table(df.sparkSession, path)
 
 

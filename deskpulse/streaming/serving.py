@@ -29,7 +29,7 @@ from deskpulse.functions.exprs import ym
 from deskpulse.operators.staging import (latest_by_key, not_spam, shape_customers, shape_threads,
                                          stg_sla_breaches)
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
-from deskpulse.sources.sinks import read_serving_table, serving_layout
+from deskpulse.sources.sinks import MAX_RECORDS_PER_FILE, read_serving_table, serving_layout
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,6 +45,7 @@ def _write_partitions(df: DataFrame, path: str, time_col: str, key: str,
     spark = df.sparkSession
     laid = serving_layout(df, time_col, key)
     (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy(*partition_cols).parquet(path))
     present = {r.ym for r in df.select(ym(time_col).alias("ym")).distinct().collect()}
     empty = spark.createDataFrame([], df.schema)
@@ -65,6 +66,8 @@ def merge_latest_versions(batch: DataFrame, serving_path: str, key: str, time_co
     to the driver to prune the read. The merged rows are checkpointed before
     they overwrite files they were read from."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     state = state_path or serving_path
     batch = batch.withColumn("ym", ym(time_col))
     touched_df = batch.select("ym")
@@ -87,8 +90,11 @@ def merge_latest_versions(batch: DataFrame, serving_path: str, key: str, time_co
 def append_log_rows(batch: DataFrame, epoch_id: int, serving_path: str, time_col: str,
                     key: str) -> None:
     """Land one batch of log rows exactly once, in the ym partition of each row."""
+    if batch.isEmpty():
+        return
     laid = serving_layout(batch, time_col, key).withColumn("arrival_batch", F.lit(int(epoch_id)))
     (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy("ym", "arrival_batch").parquet(serving_path))
 
 

@@ -215,3 +215,15 @@ def test_scd2_merge_insert_update_repeat_delete(spark):
     back = history.scd2_merge(h4, v2, "2024-06-01 00:00:00")
     reopened = back.filter(F.col("valid_to").isNull()).collect()[0]
     assert str(reopened.valid_from) == "2024-05-01 00:00:00"
+
+
+def test_reports_run_off_a_published_build(spark, duck_cache, folder, tmp_path):
+    from deskpulse.plans import analyses
+    from deskpulse.plans.build import build_warehouse
+    out = str(tmp_path / "wh")
+    build_warehouse(spark, folder, out)
+    stored = Models.from_published(spark, folder, out)
+    assert_same_rows(analyses.intervention_list(stored.dim_company), duck_cache(folder),
+                     analyses.INTERVENTION_LIST_SQL)
+    plan = stored.dim_company._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
