@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.exprs import count_if, mean_of_tenths, month_start, r1
+from deskpulse.functions.exprs import mean_of_tenths, r1
 from deskpulse.operators.staging import STG_SLA_BREACHES_SQL, STG_THREADS_SQL
 
 # First-response targets in minutes per account tier; the free tier has no SLA.

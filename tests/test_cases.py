@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from deskpulse.operators import agents, customers, quality, revenue, sla, staging
+from deskpulse.operators import agents, quality, revenue, sla, staging
 from deskpulse.plans.models import Models
 from tests.builders import rows, sources, ts
 

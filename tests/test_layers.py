@@ -1,8 +1,6 @@
 """Metrics, per-account queries, quality checks, builds and history against
 their reference SQL over the shipped tables."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
