@@ -34,7 +34,7 @@ def customers_at_risk(customers_dim: DataFrame, company_name: str | None = None)
         df = df.filter(F.col("company_name") == company_name)
     return (df.select("customer_id", "company_id", "company_name", "customer_name", "email",
                       "health_status", "escalated_threads", "open_threads", "last_thread_at")
-              .orderBy(F.col("escalated_threads").desc()))
+              .orderBy(F.col("escalated_threads").desc(), F.col("customer_id").asc_nulls_last()))
 
 
 def slowest_customers(customers_dim: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def slowest_customers(customers_dim: DataFrame) -> DataFrame:
     return (customers_dim.filter(F.col("total_threads") > 0)
             .select("customer_id", "customer_name", "company_name", "company_tier",
                     "avg_first_response_time_mins", "p90_first_response_time_mins")
-            .orderBy(F.col("p90_first_response_time_mins").desc_nulls_last()))
+            .orderBy(F.col("p90_first_response_time_mins").desc_nulls_last(),
+                     F.col("customer_id").asc_nulls_last()))
 
 
 def active_customers_by_tier(customers_dim: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def intervention_list(companies_dim: DataFrame) -> DataFrame:
     return (companies_dim.select("company_id", "company_name", "company_tier", "total_customers",
                                  "at_risk_customers", "needs_attention_customers",
                                  "pct_customers_needing_attention", "sla_breach_count")
-            .orderBy(F.col("pct_customers_needing_attention").desc_nulls_last()))
+            .orderBy(F.col("pct_customers_needing_attention").desc_nulls_last(),
+                     F.col("company_id").asc_nulls_last()))
 
 
 def account_overview(companies_dim: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def account_speed(companies_dim: DataFrame, tier: str = "enterprise") -> DataFra
     return (companies_dim.filter(F.col("company_tier") == tier)
             .select("company_id", "company_name", "avg_frt_mins", "p90_frt_mins",
                     "avg_ttr_mins", "sla_breach_count")
-            .orderBy(F.col("p90_frt_mins").desc_nulls_last()))
+            .orderBy(F.col("p90_frt_mins").desc_nulls_last(), F.col("company_id").asc_nulls_last()))
 
 
 def revenue_at_risk(companies_dim: DataFrame, threshold_pct: float = 30.0) -> DataFrame:
@@ -83,7 +85,7 @@ def revenue_at_risk(companies_dim: DataFrame, threshold_pct: float = 30.0) -> Da
             .groupBy("company_tier")
             .agg(F.count(F.lit(1)).alias("accounts_at_risk"),
                  F.sum("mrr_usd").alias("mrr_at_risk"))
-            .orderBy(F.col("mrr_at_risk").desc()))
+            .orderBy(F.col("mrr_at_risk").desc(), F.col("company_tier").asc_nulls_last()))
 
 
 # Threads
@@ -94,7 +96,7 @@ def open_priority_threads(threads_dim: DataFrame) -> DataFrame:
                                & (F.col("is_high_priority") == F.lit(True)))
             .select("thread_id", "company_name", "company_tier", "title", "assigned_agent_name",
                     "age_hours_open", "first_response_time_mins")
-            .orderBy(F.col("age_hours_open").desc()))
+            .orderBy(F.col("age_hours_open").desc(), F.col("thread_id").asc_nulls_last()))
 
 
 def resolution_distribution(threads_dim: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def resolution_rate_by_tier(measures: DataFrame, as_of: str = DEFAULT_AS_OF,
               F.sum("resolved_threads").alias("_resolved")))
     return (g.select("company_tier", "threads",
                      r1(ratio(F.col("_resolved") * 100, "threads")).alias("resolution_rate"))
-             .orderBy(F.col("threads").desc()))
+             .orderBy(F.col("threads").desc(), F.col("company_tier").asc_nulls_last()))
 
 
 # Cohorts and revenue
@@ -132,7 +134,8 @@ def retention_triangle(cohorts: DataFrame) -> DataFrame:
     """Logo and MRR retention by cohort month, age in months and tier."""
     return (cohorts.select("cohort_month", "months_into_cohort", "company_tier",
                            "logo_retention_pct", "mrr_retention_pct")
-            .orderBy("cohort_month", "months_into_cohort"))
+            .orderBy(F.col("cohort_month").asc_nulls_last(), F.col("months_into_cohort").asc_nulls_last(),
+                     F.col("company_tier").asc_nulls_last()))
 
 
 def early_dropoff(cohorts: DataFrame) -> DataFrame:
@@ -144,7 +147,8 @@ def early_dropoff(cohorts: DataFrame) -> DataFrame:
             .agg(F.max(F.when(age == 1, rate)).alias("m1_retention"),
                  F.max(F.when(age == 3, rate)).alias("m3_retention"))
             .filter(F.col("m1_retention").isNotNull())
-            .orderBy(F.col("m1_retention").asc_nulls_last()))
+            .orderBy(F.col("m1_retention").asc_nulls_last(), F.col("cohort_month").asc_nulls_last(),
+                     F.col("company_tier").asc_nulls_last()))
 
 
 def cohort_mrr_at_age(cohorts: DataFrame, months: int = 6) -> DataFrame:
@@ -152,7 +156,8 @@ def cohort_mrr_at_age(cohorts: DataFrame, months: int = 6) -> DataFrame:
     return (cohorts.filter(F.col("months_into_cohort") == months)
             .select("cohort_month", "company_tier", "retained_mrr_usd", "churned_mrr_usd",
                     "mrr_retention_pct")
-            .orderBy(F.col("mrr_retention_pct").asc_nulls_last()))
+            .orderBy(F.col("mrr_retention_pct").asc_nulls_last(), F.col("cohort_month").asc_nulls_last(),
+                     F.col("company_tier").asc_nulls_last()))
 
 
 def worst_cohorts(cohorts: DataFrame, min_age: int = 3) -> DataFrame:
@@ -160,7 +165,8 @@ def worst_cohorts(cohorts: DataFrame, min_age: int = 3) -> DataFrame:
     return (cohorts.filter(F.col("months_into_cohort") >= min_age)
             .select("cohort_month", "period_month", "company_tier", "mrr_churn_rate_pct",
                     "churned_mrr_usd")
-            .orderBy(F.col("mrr_churn_rate_pct").desc_nulls_last()))
+            .orderBy(F.col("mrr_churn_rate_pct").desc_nulls_last(), F.col("cohort_month").asc_nulls_last(),
+                     F.col("period_month").asc_nulls_last(), F.col("company_tier").asc_nulls_last()))
 
 
 def current_arr(mrr: DataFrame) -> DataFrame:
@@ -172,14 +178,15 @@ def current_arr(mrr: DataFrame) -> DataFrame:
     return (mrr.join(F.broadcast(latest), "snapshot_month")
             .select("company_tier", (F.col("active_mrr") * 12).cast("decimal(38,3)").alias("arr_usd"),
                     "active_companies")
-            .orderBy(F.col("arr_usd").desc()))
+            .orderBy(F.col("arr_usd").desc(), F.col("company_tier").asc_nulls_last()))
 
 
 def mrr_trend(mrr: DataFrame) -> DataFrame:
     """MRR movements by month and tier, newest first."""
     return (mrr.select("snapshot_month", "company_tier", "active_mrr", "new_mrr", "churned_mrr",
                        "net_new_mrr")
-            .orderBy(F.col("snapshot_month").desc(), F.col("active_mrr").desc()))
+            .orderBy(F.col("snapshot_month").desc(), F.col("active_mrr").desc(),
+                     F.col("company_tier").asc_nulls_last()))
 
 
 def net_new_mrr_trend(mrr: DataFrame) -> DataFrame:
@@ -196,7 +203,8 @@ def critical_sla_accounts(sla: DataFrame, month: str = "2026-09-01") -> DataFram
     return (sla.filter((F.col("breach_month") == start) & (F.col("risk_flag") == "critical"))
             .select("company_id", "company_tier", "sla_type", "breach_count",
                     "sla_compliance_pct", "worst_breach_mins")
-            .orderBy(F.col("breach_count").desc()))
+            .orderBy(F.col("breach_count").desc(), F.col("company_id").asc_nulls_last(),
+                     F.col("company_tier").asc_nulls_last(), F.col("sla_type").asc_nulls_last()))
 
 
 def company_sla_trend(sla: DataFrame, company_ids: Sequence[str] | None = None) -> DataFrame:
@@ -206,7 +214,8 @@ def company_sla_trend(sla: DataFrame, company_ids: Sequence[str] | None = None)
         df = df.filter(F.col("company_id").isin(list(company_ids)))
     return (df.select("company_id", "breach_month", "company_tier", "sla_type",
                       "sla_compliance_pct", "breach_count", "risk_flag")
-              .orderBy("company_id", F.col("breach_month").desc()))
+              .orderBy(F.col("company_id").asc_nulls_last(), F.col("breach_month").desc(),
+                       F.col("company_tier").asc_nulls_last(), F.col("sla_type").asc_nulls_last()))
 
 
 # Agents
@@ -215,14 +224,16 @@ def overloaded_agents(workload: DataFrame) -> DataFrame:
     return (workload.filter(F.col("workload_status").isin("overloaded", "busy"))
             .select("agent_id", "agent_name", "open_threads", "open_high_priority",
                     "workload_status", "sla_breaches", "avg_ttr_mins")
-            .orderBy(F.col("open_threads").desc()))
+            .orderBy(F.col("open_threads").desc(), F.col("agent_id").asc_nulls_last(),
+                     F.col("agent_name").asc_nulls_last()))
 
 
 def agent_comparison(workload: DataFrame) -> DataFrame:
     """All agents by all-time weighted first response time, fastest first."""
     return (workload.select("agent_id", "agent_name", "total_threads", "resolved_threads",
                             "avg_frt_mins", "avg_ttr_mins", "sla_breaches")
-            .orderBy(F.col("avg_frt_mins").asc_nulls_last()))
+            .orderBy(F.col("avg_frt_mins").asc_nulls_last(), F.col("agent_id").asc_nulls_last(),
+                     F.col("agent_name").asc_nulls_last()))
 
 
 def agent_weekly_frt(agent_daily: DataFrame, as_of: str = DEFAULT_AS_OF,
@@ -238,7 +249,8 @@ def agent_rolling_frt(agent_daily: DataFrame, as_of: str = DEFAULT_AS_OF) -> Dat
     """The day before ``as_of``: each agent's rolling seven-active-day FRT, worst first."""
     return (agent_daily.filter(F.col("activity_date") == F.date_sub(_as_of_date(as_of), 1))
             .select("agent_id", "agent_name", "activity_date", "rolling_7d_avg_frt_mins")
-            .orderBy(F.col("rolling_7d_avg_frt_mins").desc_nulls_last()))
+            .orderBy(F.col("rolling_7d_avg_frt_mins").desc_nulls_last(), F.col("agent_id").asc_nulls_last(),
+                     F.col("agent_name").asc_nulls_last()))
 
 
 def team_weekly_resolution(agent_daily: DataFrame) -> DataFrame:
@@ -254,14 +266,14 @@ CUSTOMERS_AT_RISK_SQL = f"""
 SELECT customer_id, company_id, company_name, customer_name, email, health_status,
        escalated_threads, open_threads, last_thread_at
 FROM ({DIM_CUSTOMER_SQL}) WHERE health_status IN ('at_risk', 'needs_attention')
-ORDER BY escalated_threads DESC
+ORDER BY escalated_threads DESC, customer_id
 """
 
 SLOWEST_CUSTOMERS_SQL = f"""
 SELECT customer_id, customer_name, company_name, company_tier, avg_first_response_time_mins,
        p90_first_response_time_mins
 FROM ({DIM_CUSTOMER_SQL}) WHERE total_threads > 0
-ORDER BY p90_first_response_time_mins DESC NULLS LAST
+ORDER BY p90_first_response_time_mins DESC NULLS LAST, customer_id
 """
 
 ACTIVE_CUSTOMERS_BY_TIER_SQL = f"""
@@ -272,7 +284,7 @@ WHERE is_active GROUP BY company_tier
 INTERVENTION_LIST_SQL = f"""
 SELECT company_id, company_name, company_tier, total_customers, at_risk_customers,
        needs_attention_customers, pct_customers_needing_attention, sla_breach_count
-FROM ({DIM_COMPANY_SQL}) ORDER BY pct_customers_needing_attention DESC NULLS LAST
+FROM ({DIM_COMPANY_SQL}) ORDER BY pct_customers_needing_attention DESC NULLS LAST, company_id
 """
 
 ACCOUNT_OVERVIEW_SQL = f"""
@@ -283,14 +295,14 @@ FROM ({DIM_COMPANY_SQL}) WHERE is_active GROUP BY company_tier
 
 ACCOUNT_SPEED_SQL = f"""
 SELECT company_id, company_name, avg_frt_mins, p90_frt_mins, avg_ttr_mins, sla_breach_count
-FROM ({DIM_COMPANY_SQL}) WHERE company_tier = 'enterprise' ORDER BY p90_frt_mins DESC NULLS LAST
+FROM ({DIM_COMPANY_SQL}) WHERE company_tier = 'enterprise' ORDER BY p90_frt_mins DESC NULLS LAST, company_id
 """
 
 REVENUE_AT_RISK_SQL = f"""
 SELECT company_tier, count(*) AS accounts_at_risk, CAST(sum(mrr_usd) AS BIGINT) AS mrr_at_risk
 FROM ({DIM_COMPANY_SQL})
 WHERE is_active AND company_tier != 'free' AND pct_customers_needing_attention > 30
-GROUP BY company_tier ORDER BY mrr_at_risk DESC
+GROUP BY company_tier ORDER BY mrr_at_risk DESC, company_tier
 """
 
 OPEN_PRIORITY_THREADS_SQL = f"""
@@ -298,7 +310,7 @@ SELECT d.thread_id, d.company_name, d.company_tier, t.title, t.assigned_agent_na
        d.age_hours_open, d.first_response_time_mins
 FROM ({DIM_THREAD_SQL}) d JOIN ({STG_THREADS_SQL}) t ON d.thread_id = t.thread_id
 WHERE d.is_resolved = false AND d.is_high_priority = true
-ORDER BY d.age_hours_open DESC
+ORDER BY d.age_hours_open DESC, d.thread_id
 """
 
 RESOLUTION_DISTRIBUTION_SQL = f"""
@@ -329,7 +341,7 @@ SELECT company_tier, CAST(sum(total_threads) AS BIGINT) AS threads,
        round(100.0 * sum(resolved_threads) / nullif(sum(total_threads), 0), 1) AS resolution_rate
 FROM ({FACT_THREAD_MEASURES_SQL})
 WHERE created_date >= CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 30 DAY
-GROUP BY company_tier ORDER BY threads DESC
+GROUP BY company_tier ORDER BY threads DESC, company_tier
 """
 
 
@@ -338,7 +350,7 @@ RESOLUTION_RATE_BY_TIER_SQL = resolution_rate_by_tier_sql()
 
 RETENTION_TRIANGLE_SQL = f"""
 SELECT cohort_month, months_into_cohort, company_tier, logo_retention_pct, mrr_retention_pct
-FROM ({FACT_COMPANY_COHORTS_SQL}) ORDER BY cohort_month, months_into_cohort
+FROM ({FACT_COMPANY_COHORTS_SQL}) ORDER BY cohort_month, months_into_cohort, company_tier
 """
 
 EARLY_DROPOFF_SQL = f"""
@@ -347,29 +359,30 @@ SELECT cohort_month, company_tier,
        max(CASE WHEN months_into_cohort = 3 THEN logo_retention_pct END) AS m3_retention
 FROM ({FACT_COMPANY_COHORTS_SQL}) GROUP BY 1, 2
 HAVING max(CASE WHEN months_into_cohort = 1 THEN logo_retention_pct END) IS NOT NULL
-ORDER BY m1_retention
+ORDER BY m1_retention, cohort_month, company_tier
 """
 
 COHORT_MRR_AT_AGE_SQL = f"""
 SELECT cohort_month, company_tier, retained_mrr_usd, churned_mrr_usd, mrr_retention_pct
-FROM ({FACT_COMPANY_COHORTS_SQL}) WHERE months_into_cohort = 6 ORDER BY mrr_retention_pct
+FROM ({FACT_COMPANY_COHORTS_SQL}) WHERE months_into_cohort = 6
+ORDER BY mrr_retention_pct, cohort_month, company_tier
 """
 
 WORST_COHORTS_SQL = f"""
 SELECT cohort_month, period_month, company_tier, mrr_churn_rate_pct, churned_mrr_usd
 FROM ({FACT_COMPANY_COHORTS_SQL}) WHERE months_into_cohort >= 3
-ORDER BY mrr_churn_rate_pct DESC NULLS LAST
+ORDER BY mrr_churn_rate_pct DESC NULLS LAST, cohort_month, period_month, company_tier
 """
 
 CURRENT_ARR_SQL = f"""
 WITH m AS ({FACT_MRR_MONTHLY_SQL})
 SELECT company_tier, CAST(active_mrr * 12 AS DECIMAL(38, 3)) AS arr_usd, active_companies
-FROM m WHERE snapshot_month = (SELECT max(snapshot_month) FROM m) ORDER BY arr_usd DESC
+FROM m WHERE snapshot_month = (SELECT max(snapshot_month) FROM m) ORDER BY arr_usd DESC, company_tier
 """
 
 MRR_TREND_SQL = f"""
 SELECT snapshot_month, company_tier, active_mrr, new_mrr, churned_mrr, net_new_mrr
-FROM ({FACT_MRR_MONTHLY_SQL}) ORDER BY snapshot_month DESC, active_mrr DESC
+FROM ({FACT_MRR_MONTHLY_SQL}) ORDER BY snapshot_month DESC, active_mrr DESC, company_tier
 """
 
 NET_NEW_MRR_TREND_SQL = f"""
@@ -381,26 +394,26 @@ CRITICAL_SLA_ACCOUNTS_SQL = f"""
 SELECT company_id, company_tier, sla_type, breach_count, sla_compliance_pct, worst_breach_mins
 FROM ({FACT_SLA_PERFORMANCE_SQL})
 WHERE breach_month = TIMESTAMP '2026-09-01 00:00:00' AND risk_flag = 'critical'
-ORDER BY breach_count DESC
+ORDER BY breach_count DESC, company_id, company_tier, sla_type
 """
 
 COMPANY_SLA_TREND_SQL = f"""
 SELECT company_id, breach_month, company_tier, sla_type, sla_compliance_pct, breach_count, risk_flag
 FROM ({FACT_SLA_PERFORMANCE_SQL}) WHERE company_id IS NOT NULL
-ORDER BY company_id, breach_month DESC
+ORDER BY company_id, breach_month DESC, company_tier, sla_type
 """
 
 OVERLOADED_AGENTS_SQL = f"""
 SELECT agent_id, agent_name, open_threads, open_high_priority, workload_status, sla_breaches,
        avg_ttr_mins
 FROM ({DIM_AGENT_WORKLOAD_SQL}) WHERE workload_status IN ('overloaded', 'busy')
-ORDER BY open_threads DESC
+ORDER BY open_threads DESC, agent_id, agent_name
 """
 
 AGENT_COMPARISON_SQL = f"""
 SELECT agent_id, agent_name, total_threads, resolved_threads, avg_frt_mins, avg_ttr_mins,
        sla_breaches
-FROM ({DIM_AGENT_WORKLOAD_SQL}) ORDER BY avg_frt_mins NULLS LAST
+FROM ({DIM_AGENT_WORKLOAD_SQL}) ORDER BY avg_frt_mins NULLS LAST, agent_id, agent_name
 """
 
 
@@ -420,7 +433,7 @@ def agent_rolling_frt_sql(as_of: str = DEFAULT_AS_OF) -> str:
 SELECT agent_id, agent_name, activity_date, rolling_7d_avg_frt_mins
 FROM ({FACT_AGENT_DAILY_SQL})
 WHERE activity_date = CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 1 DAY
-ORDER BY rolling_7d_avg_frt_mins DESC NULLS LAST
+ORDER BY rolling_7d_avg_frt_mins DESC NULLS LAST, agent_id, agent_name
 """
 
 

@@ -83,7 +83,8 @@ def thread_metrics(threads: DataFrame, company_ids: Sequence[str] | None = None,
                      "escalated_threads", "avg_frt_mins", "median_frt_mins", "p90_frt_mins",
                      "avg_ttr_mins",
                      pct("resolved_threads", "total_threads").alias("resolution_rate_pct"))
-             .orderBy(F.col("date").desc(), "company_id", "channel", "priority"))
+             .orderBy(F.col("date").desc(), F.col("company_id").asc_nulls_last(),
+                      F.col("channel").asc_nulls_last(), F.col("priority").asc_nulls_last()))
 
 
 def sla_performance(breaches: DataFrame, company_ids: Sequence[str] | None = None,
@@ -104,7 +105,8 @@ def sla_performance(breaches: DataFrame, company_ids: Sequence[str] | None = Non
                   count_if(ch == "email").alias("email_breaches"),
                   count_if(pr == "urgent").alias("urgent_breaches"),
                   count_if(pr == "high").alias("high_breaches"))
-             .orderBy("company_id", F.col("breach_month").desc(), "sla_type"))
+             .orderBy(F.col("company_id").asc_nulls_last(), F.col("breach_month").desc(),
+                      F.col("sla_type").asc_nulls_last()))
 
 
 def customer_health(customers: DataFrame, company_ids: Sequence[str] | None = None,
@@ -126,7 +128,8 @@ def customer_health(customers: DataFrame, company_ids: Sequence[str] | None = No
                      pct("churned_customers", "total_customers").alias("churn_pct"),
                      months_between_starts("cohort_month", as_of_literal(as_of)).cast("int")
                      .alias("months_since_acquisition"))
-             .orderBy("company_id", F.col("cohort_month").desc(), "company_tier"))
+             .orderBy(F.col("company_id").asc_nulls_last(), F.col("cohort_month").desc(),
+                      F.col("company_tier").asc_nulls_last()))
 
 
 # Reference SQL (DuckDB), used by the tests (every account, no optional filter).
@@ -154,6 +157,7 @@ SELECT company_id, CAST(date_trunc('month', breached_at) AS DATE) AS breach_mont
        count(*) FILTER (WHERE priority = 'urgent') AS urgent_breaches,
        count(*) FILTER (WHERE priority = 'high') AS high_breaches
 FROM ({STG_SLA_BREACHES_SQL}) WHERE company_id IS NOT NULL GROUP BY 1, 2, 3
+ORDER BY company_id, breach_month DESC, sla_type
 """
 
 
@@ -170,6 +174,7 @@ SELECT company_id, CAST(date_trunc('month', created_at) AS DATE) AS cohort_month
             AS INTEGER) AS months_since_acquisition
 FROM ({STG_CUSTOMERS_SQL}) WHERE company_id IS NOT NULL
 GROUP BY company_id, CAST(date_trunc('month', created_at) AS DATE), company_tier
+ORDER BY company_id, cohort_month DESC, company_tier
 """
 
 

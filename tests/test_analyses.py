@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from deskpulse.plans import analyses as A
@@ -65,3 +67,10 @@ def test_sorted_reports_keep_their_order(case):
     assert_same_rows(A.mrr_trend(models.fact_mrr_monthly), con, A.MRR_TREND_SQL, ordered=True)
     assert_same_rows(A.net_new_mrr_trend(models.fact_mrr_monthly), con, A.NET_NEW_MRR_TREND_SQL,
                      ordered=True)
+
+
+@pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
+def test_sorted_reports_match_sql_order(case, name, build, sql):
+    models, con = case
+    if re.search(r"ORDER BY [^)]*$", sql.strip()):
+        assert_same_rows(build(models), con, sql, ordered=True)

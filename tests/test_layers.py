@@ -56,7 +56,7 @@ def test_ratio_is_divided_after_aggregating(spark, folder):
     ("customer_health_api", company_queries.CUSTOMER_HEALTH_SQL),
 ])
 def test_company_queries_match_sql(spark, duck_cache, folder, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, folder), duck_cache(folder), sql)
+    assert_same_rows(getattr(jobs, name)(spark, folder), duck_cache(folder), sql, ordered=True)
 
 
 def test_company_query_filters(spark, duck_cache, folder):
