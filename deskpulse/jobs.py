@@ -430,3 +430,16 @@ def event_response_times(spark: SparkSession, root: str) -> DataFrame:
     from deskpulse.operators import events
     m = models(spark, root)
     return events.event_response_times(m.stg_thread_events, m.stg_threads)
+
+
+def agent_event_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily actions per agent from the unique events of the log."""
+    from deskpulse.operators import events
+    return events.agent_event_activity(models(spark, root).stg_thread_events)
+
+
+def breach_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported against derived first-response breaches per account and month."""
+    from deskpulse.operators import sla
+    m = models(spark, root)
+    return sla.breach_reconciliation(m.stg_threads, m.stg_sla_breaches)

@@ -93,3 +93,33 @@ SELECT t.thread_id, t.company_id, t.company_tier, t.created_at, f.created_event_
        t.first_response_time_mins AS reported_frt_mins
 FROM ({STG_THREADS_SQL}) t LEFT JOIN f ON t.thread_id = f.thread_id
 """
+
+
+def agent_event_activity(events: DataFrame) -> DataFrame:
+    """Per agent (actor of ``user`` events) and UTC day: unique events,
+    threads touched and counts per event type.
+
+    As for account activity, events are first reduced per agent, day and
+    thread, so the busiest agents are combined map-side."""
+    ev = unique_events(events).filter(F.col("actor_type") == "user")
+    et = F.col("event_type")
+    per_thread = (ev.groupBy(F.col("actor_id").alias("agent_id"),
+                             F.to_date("occurred_at").alias("activity_date"), "thread_id")
+                    .agg(F.count(F.lit(1)).alias("events"),
+                         *[count_if(et == t).alias(c) for t, c in ACTIVITY_TYPES.items()]))
+    counts = ["events", *ACTIVITY_TYPES.values()]
+    return (per_thread.groupBy("agent_id", "activity_date")
+            .agg(F.count(F.lit(1)).alias("threads_touched"),
+                 *[F.sum(c).alias(c) for c in counts])
+            .select("agent_id", "activity_date", "events", "threads_touched", *counts[1:]))
+
+
+AGENT_EVENT_ACTIVITY_SQL = f"""
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn
+                          FROM ({STG_THREAD_EVENTS_SQL})) WHERE rn = 1)
+SELECT actor_id AS agent_id, CAST(occurred_at AS DATE) AS activity_date, count(*) AS events,
+       count(DISTINCT thread_id) AS threads_touched,
+       {", ".join(f"count(*) FILTER (WHERE event_type = '{t}') AS {c}"
+                  for t, c in ACTIVITY_TYPES.items())}
+FROM e WHERE actor_type = 'user' GROUP BY 1, 2
+"""

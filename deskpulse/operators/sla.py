@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.exprs import mean_of_tenths, r1
+from deskpulse.functions.exprs import count_if, mean_of_tenths, r1
 from deskpulse.operators.staging import STG_SLA_BREACHES_SQL, STG_THREADS_SQL
 
 # First-response targets in minutes per account tier; the free tier has no SLA.
@@ -153,3 +153,48 @@ SELECT breach_month AS report_month, company_tier,
        CAST(round(max(worst_breach_mins), 1) AS DOUBLE) AS worst_single_breach_mins
 FROM ({FACT_SLA_PERFORMANCE_SQL}) GROUP BY ALL
 """
+
+
+def breach_reconciliation(threads: DataFrame, breaches: DataFrame,
+                          targets: Mapping[str, int] = FIRST_RESPONSE_TARGETS) -> DataFrame:
+    """Reported against derived first-response breaches per account and
+    creation month of the thread.
+
+    A thread is *derived* as breached when its FRT is above its tier's
+    target, and *reported* when the platform logged a first-response breach
+    for it. Reported breaches of threads that are not in the staged threads
+    are left out. The reported side is reduced to distinct thread ids before
+    it is joined, so repeated rows cannot multiply threads."""
+    derived_ids = detect_sla_breaches(threads, targets).select(
+        "thread_id", F.lit(True).alias("_derived"))
+    reported = (breaches.filter(F.col("sla_type") == "first_response_time")
+                        .select("thread_id").distinct().withColumn("_reported", F.lit(True)))
+    t = (threads.select("thread_id", "company_id", "created_month")
+                .join(derived_ids, "thread_id", "left").join(reported, "thread_id", "left"))
+    d = F.coalesce(F.col("_derived"), F.lit(False))
+    r = F.coalesce(F.col("_reported"), F.lit(False))
+    return (t.groupBy("company_id", F.to_date("created_month").alias("month"))
+             .agg(F.count(F.lit(1)).alias("threads"),
+                  count_if(d).alias("derived_breaches"),
+                  count_if(r).alias("reported_breaches"),
+                  count_if(d & r).alias("both"),
+                  count_if(d & ~r).alias("only_derived"),
+                  count_if(r & ~d).alias("only_reported")))
+
+
+BREACH_RECONCILIATION_SQL = f"""
+WITH t AS ({STG_THREADS_SQL}),
+d AS (SELECT thread_id FROM ({DETECT_SLA_BREACHES_SQL})),
+r AS (SELECT DISTINCT thread_id FROM ({STG_SLA_BREACHES_SQL})
+      WHERE sla_type = 'first_response_time'),
+j AS (SELECT t.thread_id, t.company_id, t.created_month,
+             d.thread_id IS NOT NULL AS derived, r.thread_id IS NOT NULL AS reported
+      FROM t LEFT JOIN d ON t.thread_id = d.thread_id LEFT JOIN r ON t.thread_id = r.thread_id)
+SELECT company_id, CAST(created_month AS DATE) AS month, count(*) AS threads,
+       count(*) FILTER (WHERE derived) AS derived_breaches,
+       count(*) FILTER (WHERE reported) AS reported_breaches,
+       count(*) FILTER (WHERE derived AND reported) AS both,
+       count(*) FILTER (WHERE derived AND NOT reported) AS only_derived,
+       count(*) FILTER (WHERE reported AND NOT derived) AS only_reported
+FROM j GROUP BY 1, 2
+"""
