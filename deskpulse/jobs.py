@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import DEFAULT_AS_OF
-from deskpulse.operators import history, quality, revenue, staging
+from deskpulse.operators import history, quality, revenue, staging, support
 from deskpulse.plans import analyses as A
 from deskpulse.plans import build, company_queries, metrics
 from deskpulse.plans.models import Models
@@ -156,7 +156,9 @@ def open_priority_threads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolution_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return A.resolution_distribution(models(spark, root).dim_thread)
+    days = models(spark, root).thread_days
+    return A.resolution_distribution(days.withColumn("resolution_bucket",
+                                                     support.resolution_bucket()))
 
 
 def weekly_frt_by_channel(spark: SparkSession, root: str) -> DataFrame:
@@ -225,34 +227,34 @@ def team_weekly_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 # Named metrics
 def metric_thread_volume(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).fact_threads, ["thread_volume"], ["channel"], "month")
+    return metrics.metrics(models(spark, root).thread_days, ["thread_volume"], ["channel"], "month")
 
 
 def metric_threads_resolved(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).fact_threads, ["threads_resolved"], ["channel"],
+    return metrics.metrics(models(spark, root).thread_days, ["threads_resolved"], ["channel"],
                            "month")
 
 
 def metric_resolution_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).fact_threads,
+    return metrics.metrics(models(spark, root).thread_days,
                            ["threads_resolved", "thread_volume", "resolution_rate"], ["channel"],
                            "month")
 
 
 def metric_avg_first_response_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).fact_threads,
+    return metrics.metrics(models(spark, root).thread_days,
                            ["total_frt_mins", "first_response_volume", "avg_first_response_time"],
                            ["priority"], "month")
 
 
 def metric_avg_resolution_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).fact_threads,
+    return metrics.metrics(models(spark, root).thread_days,
                            ["total_ttr_mins", "resolutions_recorded", "avg_resolution_time"],
                            ["priority"], "month")
 
 
 def metric_escalated_threads(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).fact_threads, ["escalated_thread_count"],
+    return metrics.metrics(models(spark, root).thread_days, ["escalated_thread_count"],
                            ["company_tier"], "month")
 
 

@@ -35,6 +35,17 @@ def fact_threads(threads: DataFrame, companies: DataFrame,
                    .select(*FACT_THREAD_COLUMNS, *extra_columns))
 
 
+def thread_days(threads: DataFrame) -> DataFrame:
+    """Staged threads with their UTC creation and resolution dates.
+
+    Every column of the thread fact except the account's name and region.
+    Reports that need nothing else read this instead of the fact: the left
+    join to accounts (unique per id) neither adds nor drops threads, so
+    skipping it changes no result and saves a join of every thread."""
+    return (threads.withColumn("created_date", F.to_date("created_at"))
+                   .withColumn("resolved_date", F.to_date("resolved_at")))
+
+
 def resolution_bucket(is_resolved: str = "is_resolved", ttr: str = "resolution_time_mins"):
     """``open`` for unresolved threads, else a resolution-time band. A resolved
     thread without a recorded time falls through to ``over_7d``."""

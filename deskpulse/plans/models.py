@@ -80,9 +80,15 @@ class Models:
     def dim_thread(self) -> DataFrame:
         return support.dim_thread(self.fact_threads, self.stg_customers, self.as_of)
 
+    @cached_property
+    def thread_days(self) -> DataFrame:
+        """Staged threads with creation and resolution dates, without the
+        account join; for reports that use only the thread's own columns."""
+        return support.thread_days(self.stg_threads)
+
     @cached_property
     def fact_thread_measures(self) -> DataFrame:
-        return support.fact_thread_measures(self.fact_threads)
+        return support.fact_thread_measures(self.thread_days)
 
     @cached_property
     def mart_support_monthly(self) -> DataFrame:
