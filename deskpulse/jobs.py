@@ -152,7 +152,7 @@ def revenue_at_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_priority_threads(spark: SparkSession, root: str) -> DataFrame:
-    return A.open_priority_threads(models(spark, root).dim_thread_detail)
+    return A.open_priority_threads(models(spark, root).thread_detail)
 
 
 def resolution_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,11 @@ def resolution_bucket(is_resolved: str = "is_resolved", ttr: str = "resolution_t
              .otherwise("over_7d"))
 
 
+def open_age(as_of: str = DEFAULT_AS_OF):
+    """Hour boundaries crossed from creation to ``as_of``; NULL once resolved."""
+    return F.when(~F.col("is_resolved"), hours_crossed("created_at", as_of_literal(as_of)))
+
+
 def dim_thread(fact: DataFrame, customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Threads with the user's name and email, a resolution bucket and hours open."""
     users = customers.select("customer_id", F.col("full_name").alias("customer_name"),
@@ -65,9 +70,7 @@ def dim_thread(fact: DataFrame, customers: DataFrame, as_of: str = DEFAULT_AS_OF
     return (fact.join(users, "customer_id", "left")
                 .select(*fact.columns, "customer_name", "customer_email",
                         resolution_bucket().alias("resolution_bucket"),
-                        F.when(~F.col("is_resolved"),
-                               hours_crossed("created_at", as_of_literal(as_of)))
-                         .alias("age_hours_open")))
+                        open_age(as_of).alias("age_hours_open")))
 
 
 def speed_block() -> list:

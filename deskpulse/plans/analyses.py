@@ -90,8 +90,9 @@ def revenue_at_risk(companies_dim: DataFrame, threshold_pct: float = 30.0) -> Da
 
 # Threads
 def open_priority_threads(threads_dim: DataFrame) -> DataFrame:
-    """Open urgent and high-priority threads, oldest first. ``threads_dim`` is
-    the thread dimension carrying the thread's title and agent name."""
+    """Open urgent and high-priority threads, oldest first. ``threads_dim``
+    holds threads with account name, title, agent name and hours open (the
+    thread dimension or the lighter thread detail of the model graph)."""
     return (threads_dim.filter((F.col("is_resolved") == F.lit(False))
                                & (F.col("is_high_priority") == F.lit(True)))
             .select("thread_id", "company_name", "company_tier", "title", "assigned_agent_name",

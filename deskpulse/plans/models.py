@@ -145,8 +145,10 @@ class Models:
         return revenue.fact_company_cohorts(self.stg_companies, self.stg_company_snapshots)
 
     @cached_property
-    def dim_thread_detail(self) -> DataFrame:
-        """The thread dimension plus each thread's title and agent name."""
+    def thread_detail(self) -> DataFrame:
+        """The thread fact plus each thread's title, agent name and hours
+        open; the thread dimension's columns a queue report needs, without
+        joining users."""
         fact = support.fact_threads(self.stg_threads, self.stg_companies,
                                     ("title", "assigned_agent_name"))
-        return support.dim_thread(fact, self.stg_customers, self.as_of)
+        return fact.withColumn("age_hours_open", support.open_age(self.as_of))

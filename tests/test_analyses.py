@@ -22,7 +22,7 @@ CASES = [
     ("account_overview", lambda m: A.account_overview(m.dim_company), A.ACCOUNT_OVERVIEW_SQL),
     ("account_speed", lambda m: A.account_speed(m.dim_company), A.ACCOUNT_SPEED_SQL),
     ("revenue_at_risk", lambda m: A.revenue_at_risk(m.dim_company), A.REVENUE_AT_RISK_SQL),
-    ("open_priority_threads", lambda m: A.open_priority_threads(m.dim_thread_detail),
+    ("open_priority_threads", lambda m: A.open_priority_threads(m.thread_detail),
      A.OPEN_PRIORITY_THREADS_SQL),
     ("resolution_distribution", lambda m: A.resolution_distribution(m.dim_thread),
      A.RESOLUTION_DISTRIBUTION_SQL),
