@@ -59,6 +59,14 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _layered_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+               .select(F.lit(layer_of(name) if name != "time_spine" else "warehouse")
+                       .alias("layer"), F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Read the seven sources with their declared schemas (a missing column or
     a changed type fails the job), write each unchanged as a raw table under
@@ -105,12 +113,8 @@ def warehouse_build(spark: SparkSession, root: str, out: str,
     models, report = build_warehouse(spark, root, out, as_of)
     tables = {name: getattr(models, name) for group in GROUPS for name in group}
     tables["time_spine"] = models.time_spine
-    layers = {name: layer_of(name) for name in tables}
-    counts = _row_counts(tables)
-    layer_df = spark.createDataFrame(list(layers.items()), "table_name string, layer string")
     failed = (report.groupBy(F.col("model").alias("table_name"))
                     .agg(F.count(F.when(F.col("failures") > 0, 1)).alias("failed_checks")))
-    return (counts.join(F.broadcast(layer_df), "table_name")
-                  .join(failed, "table_name", "left")
-                  .select("layer", "table_name", "row_count",
-                          F.coalesce("failed_checks", F.lit(0)).alias("failed_checks")))
+    return (_layered_counts(tables).join(failed, "table_name", "left")
+            .select("layer", "table_name", "row_count",
+                    F.coalesce("failed_checks", F.lit(0)).alias("failed_checks")))
