@@ -445,3 +445,9 @@ def breach_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from deskpulse.operators import sla
     m = models(spark, root)
     return sla.breach_reconciliation(m.stg_threads, m.stg_sla_breaches)
+
+
+def agent_response_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly share of each agent's threads answered within the tier's target."""
+    from deskpulse.operators import sla
+    return sla.agent_response_sla(models(spark, root).stg_threads)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.exprs import count_if, mean_of_tenths, r1
+from deskpulse.functions.exprs import count_if, mean_of_tenths, pct, r1
 from deskpulse.operators.staging import STG_SLA_BREACHES_SQL, STG_THREADS_SQL
 
 # First-response targets in minutes per account tier; the free tier has no SLA.
@@ -198,3 +198,47 @@ SELECT company_id, CAST(created_month AS DATE) AS month, count(*) AS threads,
        count(*) FILTER (WHERE reported AND NOT derived) AS only_reported
 FROM j GROUP BY 1, 2
 """
+
+
+def agent_response_sla(threads: DataFrame,
+                       targets: Mapping[str, int] = FIRST_RESPONSE_TARGETS) -> DataFrame:
+    """Per agent id and name and week of creation: assigned threads, threads
+    with a first response, those of them whose tier has a target, and how
+    many were answered within it (FRT at most the target), with that share
+    in percent (NULL when no responded thread has a target).
+
+    Threads are reduced straight to agent-weeks, so the busiest agents are
+    combined map-side before the shuffle."""
+    tier, frt = F.col("company_tier"), F.col("first_response_time_mins")
+    target = None
+    for name, minutes in targets.items():
+        target = (F.when(tier == name, F.lit(int(minutes))) if target is None
+                  else target.when(tier == name, F.lit(int(minutes))))
+    with_target = frt.isNotNull() & target.isNotNull()
+    g = (threads.filter(F.col("assigned_agent_id").isNotNull())
+                .groupBy(F.col("assigned_agent_id").alias("agent_id"),
+                         F.col("assigned_agent_name").alias("agent_name"),
+                         F.trunc(F.to_date("created_at"), "week").alias("week"))
+                .agg(F.count(F.lit(1)).alias("threads_assigned"),
+                     F.count(frt).alias("threads_responded"),
+                     count_if(with_target).alias("threads_with_target"),
+                     count_if(with_target & (frt <= target)).alias("within_target")))
+    return g.withColumn("within_target_pct", pct("within_target", "threads_with_target"))
+
+
+AGENT_RESPONSE_SLA_SQL = f"""
+WITH t AS (
+  SELECT *, CASE company_tier WHEN 'enterprise' THEN 60 WHEN 'pro' THEN 240
+                              WHEN 'starter' THEN 1440 END AS target
+  FROM ({STG_THREADS_SQL}) WHERE assigned_agent_id IS NOT NULL)
+SELECT assigned_agent_id AS agent_id, assigned_agent_name AS agent_name,
+       CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE) AS week,
+       count(*) AS threads_assigned, count(first_response_time_mins) AS threads_responded,
+       count(*) FILTER (WHERE first_response_time_mins IS NOT NULL AND target IS NOT NULL)
+         AS threads_with_target,
+       count(*) FILTER (WHERE first_response_time_mins <= target) AS within_target,
+       round(100.0 * count(*) FILTER (WHERE first_response_time_mins <= target)
+             / nullif(count(*) FILTER (WHERE first_response_time_mins IS NOT NULL
+                                         AND target IS NOT NULL), 0), 1) AS within_target_pct
+FROM t GROUP BY 1, 2, 3
+"""

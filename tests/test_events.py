@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, data_dir
     ("event_response_times", events.EVENT_RESPONSE_TIMES_SQL),
     ("agent_event_activity", events.AGENT_EVENT_ACTIVITY_SQL),
     ("breach_reconciliation", sla.BREACH_RECONCILIATION_SQL),
+    ("agent_response_sla", sla.AGENT_RESPONSE_SLA_SQL),
 ])
 def test_event_queries_match_sql(spark, duck_cache, folder, name, sql):
     path = data_dir(folder)
@@ -42,3 +43,15 @@ def test_reconciliation_sides(spark):
     got = sla.breach_reconciliation(t, b).collect()[0]
     assert (got.threads, got.derived_breaches, got.reported_breaches, got.both,
             got.only_derived, got.only_reported) == (4, 2, 2, 1, 1, 1)
+
+
+def test_response_sla_counts_only_tiers_with_targets(spark):
+    from deskpulse.operators.staging import stg_threads
+    t = stg_threads(rows(spark, "threads",
+                         dict(id="a", company_tier="enterprise", first_response_time_mins=60),
+                         dict(id="b", company_tier="enterprise", first_response_time_mins=61),
+                         dict(id="c", company_tier="free", first_response_time_mins=5),
+                         dict(id="d", status="todo", first_response_time_mins=None)))
+    got = sla.agent_response_sla(t).collect()[0]
+    assert (got.threads_assigned, got.threads_responded, got.threads_with_target,
+            got.within_target, got.within_target_pct) == (4, 3, 2, 1, 50.0)
