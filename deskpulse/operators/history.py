@@ -135,6 +135,29 @@ def monthly_runs(first: str = "2023-02-01", last: str = "2026-10-01") -> list[st
     return out
 
 
+def expand_to_months(intervals: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Month-end states from validity intervals.
+
+    ``intervals`` has ``company_id, company_tier, is_active, mrr_usd,
+    valid_from, valid_to`` (NULL while open) and ``_first_month``, the
+    account's first month. Each interval expands to exactly the months whose
+    last instant (or ``as_of`` for the month holding it) falls inside it, so
+    the output is linear in the months covered. MRR is 0 while inactive."""
+    asof = as_of_literal(as_of)
+    asof_month = F.trunc(F.to_date(asof), "month")
+    v = intervals.filter(F.col("valid_from") <= asof)
+    start = F.greatest(F.trunc(F.to_date("valid_from"), "month"), F.col("_first_month"))
+    end = (F.when(F.col("valid_to").isNull() | (F.col("valid_to") > asof), asof_month)
+            .otherwise(F.add_months(F.trunc(F.to_date("valid_to"), "month"), -1)))
+    v = v.withColumn("_start", start).withColumn("_end", end).filter(F.col("_start") <= F.col("_end"))
+    months = v.withColumn("snapshot_month",
+                          F.explode(F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH"))))
+    return months.select(
+        "company_id", F.col("snapshot_month").cast("date"), "company_tier", "is_active",
+        F.when(F.col("is_active"), F.col("mrr_usd")).otherwise(F.lit(0))
+         .cast("decimal(18,3)").alias("mrr_usd"))
+
+
 def monthly_status_from_history(companies: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One status row per account and month, from version history.
 
@@ -143,27 +166,31 @@ def monthly_status_from_history(companies: DataFrame, as_of: str = DEFAULT_AS_OF
     the month holding ``as_of``), from the month of the account's creation
     through ``as_of``'s month; months before the first version are left out.
     Every version expands to exactly the months it covers, so the output is
-    linear in the months and no version is paired with another's months.
-    MRR is 0 while inactive."""
-    asof = as_of_literal(as_of)
-    asof_month = F.trunc(F.to_date(asof), "month")
+    linear in the months and no version is paired with another's months."""
     versions = companies.dropDuplicates(["id", "updated_at"])
     w = Window.partitionBy("id").orderBy("updated_at")
-    v = (versions.withColumn("_valid_to", F.lead("updated_at").over(w))
-                 .withColumn("_created_month", F.trunc(F.to_date(
-                     F.min("created_at").over(Window.partitionBy("id"))), "month"))
-                 .filter(F.col("updated_at") <= asof))
-    start = F.greatest(F.trunc(F.to_date("updated_at"), "month"), F.col("_created_month"))
-    end = (F.when(F.col("_valid_to").isNull() | (F.col("_valid_to") > asof), asof_month)
-            .otherwise(F.add_months(F.trunc(F.to_date("_valid_to"), "month"), -1)))
-    v = v.withColumn("_start", start).withColumn("_end", end).filter(F.col("_start") <= F.col("_end"))
-    months = v.withColumn("snapshot_month",
-                          F.explode(F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH"))))
-    return months.select(
-        F.col("id").alias("company_id"), F.col("snapshot_month").cast("date"),
-        F.col("tier").alias("company_tier"), "is_active",
-        F.when(F.col("is_active"), F.col("mrr_usd")).otherwise(F.lit(0))
-         .cast("decimal(18,3)").alias("mrr_usd"))
+    intervals = versions.select(
+        F.col("id").alias("company_id"), F.col("tier").alias("company_tier"), "is_active",
+        "mrr_usd", F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(w).alias("valid_to"),
+        F.trunc(F.to_date(F.min("created_at").over(Window.partitionBy("id"))), "month")
+        .alias("_first_month"))
+    return expand_to_months(intervals, as_of)
+
+
+def monthly_status_from_snapshots(history: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One status row per account and month from stored type-2 history.
+
+    The history's validity intervals are expanded to month-end states from
+    the month of each account's first row. Because snapshot runs happen at
+    the start of each month, the state a run opens is the state at the end of
+    the month before, so this agrees with ``monthly_status_from_history`` on
+    completed months."""
+    first = F.trunc(F.to_date(F.min("valid_from").over(Window.partitionBy("company_id"))),
+                    "month")
+    return expand_to_months(
+        history.select("company_id", "company_tier", "is_active", "mrr_usd", "valid_from",
+                       "valid_to", first.alias("_first_month")), as_of)
 
 
 # Reference SQL (DuckDB), used by the tests: the final history of monthly

@@ -225,3 +225,15 @@ def test_reports_run_off_a_published_build(spark, duck_cache, folder, tmp_path):
                      analyses.INTERVENTION_LIST_SQL)
     plan = stored.dim_company._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_status_from_snapshot_history_agrees_on_completed_months(spark, folder, tmp_path):
+    from deskpulse.plans.snapshots import snapshot_companies
+    from deskpulse.sources.readers import read_source, source_path
+    companies = read_source(spark, source_path(folder, "companies"), "companies")
+    stored = snapshot_companies(spark, companies, str(tmp_path / "h"))
+    done = F.col("snapshot_month") < F.lit("2026-09-01").cast("date")
+    a = history.monthly_status_from_snapshots(stored, "2026-09-30 23:59:59.999999").filter(done)
+    b = history.monthly_status_from_history(companies, "2026-09-30 23:59:59.999999").filter(done)
+    got, want = set(rows_of_spark(a)), set(rows_of_spark(b))
+    assert want and got == want
