@@ -88,10 +88,13 @@ def serving_layout(df: DataFrame, time_col: str, key: str,
     file covers a narrow, sorted company range; Parquet min/max statistics
     then let readers skip files by company and time. The task count follows
     the estimated size of the input unless given."""
-    out = df.withColumn("ym", ym(time_col))
-    order = ["ym", "company_id", time_col, key]
+    # A seeded random spread breaks ties between rows equal in every sort key
+    # (exact repeats of a log row), so even a huge group of copies is split
+    # over tasks; it only orders rows that are otherwise tied.
+    out = df.withColumn("ym", ym(time_col)).withColumn("_spread", F.rand(17))
+    order = ["ym", "company_id", time_col, key, "_spread"]
     n = partitions or planned_partitions(df)
-    return out.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return out.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
 
 
 def write_serving_table(df: DataFrame, path: str, time_col: str, key: str,

@@ -213,3 +213,19 @@ def test_mask_pii_hashes_stored_value_as_is(spark):
                                    dict(id="u2", email=None)))
     got = dict(collect(staging.mask_pii(c), "customer_id", "email"))
     assert got == {"u1": hashlib.sha256(" Ada@X.test".encode()).hexdigest(), "u2": None}
+
+
+def test_mrr_copies_count_once_as_movements(spark):
+    # Three copies of an active month after an inactive one: active counts
+    # every copy, new only the first.
+    s = rows(spark, "company_monthly_status",
+             dict(snapshot_month=dt.date(2026, 1, 1), is_active=False, mrr_usd=Decimal(0)),
+             *[dict(snapshot_month=dt.date(2026, 2, 1), mrr_usd=Decimal(50))] * 3,
+             dict(snapshot_month=dt.date(2026, 3, 1), is_active=False, mrr_usd=Decimal(0)),
+             dict(snapshot_month=dt.date(2026, 3, 1), is_active=False, mrr_usd=Decimal(0)))
+    got = {r.snapshot_month: r for r in
+           revenue.fact_mrr_monthly(staging.stg_company_snapshots(s)).collect()}
+    feb, mar = got[dt.date(2026, 2, 1)], got[dt.date(2026, 3, 1)]
+    assert (feb.active_companies, feb.active_mrr, feb.new_companies, feb.new_mrr) == (
+        3, Decimal("150.000"), 1, Decimal("50.000"))
+    assert (mar.churned_companies, mar.churned_mrr) == (1, Decimal("50.000"))
