@@ -451,3 +451,8 @@ def agent_response_sla(spark: SparkSession, root: str) -> DataFrame:
     """Weekly share of each agent's threads answered within the tier's target."""
     from deskpulse.operators import sla
     return sla.agent_response_sla(models(spark, root).stg_threads)
+
+
+def tier_migrations(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts moving between tiers per month, with MRR before and after."""
+    return revenue.tier_migrations(models(spark, root).stg_company_snapshots)

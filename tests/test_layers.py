@@ -237,3 +237,23 @@ def test_status_from_snapshot_history_agrees_on_completed_months(spark, folder,
     b = history.monthly_status_from_history(companies, "2026-09-30 23:59:59.999999").filter(done)
     got, want = set(rows_of_spark(a)), set(rows_of_spark(b))
     assert want and got == want
+
+
+def test_tier_migrations_match_sql(spark, duck_cache, folder):
+    from deskpulse.operators import revenue
+    assert_same_rows(jobs.tier_migrations(spark, folder), duck_cache(folder),
+                     revenue.TIER_MIGRATIONS_SQL)
+
+
+def test_tier_move_is_counted_once_despite_copies(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from deskpulse.operators import revenue, staging
+    from tests.builders import rows
+    s = rows(spark, "company_monthly_status",
+             dict(snapshot_month=dt.date(2026, 1, 1), company_tier="starter", mrr_usd=Decimal(100)),
+             *[dict(snapshot_month=dt.date(2026, 2, 1), company_tier="pro",
+                    mrr_usd=Decimal(900))] * 2)
+    got = revenue.tier_migrations(staging.stg_company_snapshots(s)).collect()
+    assert [(r.from_tier, r.to_tier, r.accounts, r.mrr_change) for r in got] == [
+        ("starter", "pro", 1, Decimal("800.000"))]
