@@ -239,10 +239,14 @@ def test_status_from_snapshot_history_agrees_on_completed_months(spark, folder,
     assert want and got == want
 
 
-def test_tier_migrations_match_sql(spark, duck_cache, folder):
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.1"])
+def test_tier_migrations_match_sql(spark, duck_cache, name):
+    # These folders hold accounts whose delivered tier changes over time.
     from deskpulse.operators import revenue
-    assert_same_rows(jobs.tier_migrations(spark, folder), duck_cache(folder),
-                     revenue.TIER_MIGRATIONS_SQL)
+    path = data_dir(name)
+    got = jobs.tier_migrations(spark, path)
+    assert got.count() > 0
+    assert_same_rows(got, duck_cache(path), revenue.TIER_MIGRATIONS_SQL)
 
 
 def test_tier_move_is_counted_once_despite_copies(spark):
