@@ -56,15 +56,19 @@ def _write_partitions(df: DataFrame, path: str, time_col: str, key: str,
 
 def merge_latest_versions(batch: DataFrame, serving_path: str, key: str, time_col: str,
                           keep: Callable[[DataFrame], DataFrame] | None = None,
-                          state_path: str | None = None) -> None:
+                          state_path: str | None = None,
+                          fixed_partition_time: bool = False) -> None:
     """Fold shaped rows of one batch into a versioned serving table.
 
     ``batch`` holds shaped source rows (several versions per id allowed).
     The partitions touched are those of the batch's rows plus those holding
-    stored rows of the same ids (in case a version moved partition). The
-    list of touched months is small (months, not rows), so it is collected
-    to the driver to prune the read. The merged rows are checkpointed before
-    they overwrite files they were read from."""
+    stored rows of the same ids, in case a version moved partition; finding
+    the latter scans the stored id column. When every version of an id is
+    known to carry the same ``time_col`` (a thread's creation time, say),
+    ``fixed_partition_time`` skips that scan. The list of touched months is
+    small (months, not rows), so it is collected to the driver to prune the
+    read. The merged rows are checkpointed before they overwrite files they
+    were read from."""
     spark = batch.sparkSession
     if batch.isEmpty():
         return
@@ -72,7 +76,7 @@ def merge_latest_versions(batch: DataFrame, serving_path: str, key: str, time_co
     batch = batch.withColumn("ym", ym(time_col))
     touched_df = batch.select("ym")
     base = None
-    if _exists(spark, state):
+    if _exists(spark, state) and not fixed_partition_time:
         stored = read_serving_table(spark, state)
         moved = stored.join(batch.select(key).distinct(), key, "left_semi").select("ym")
         touched_df = touched_df.unionByName(moved)
@@ -113,24 +117,31 @@ def _run(query_builder, checkpoint_path: str, fn) -> StreamingQuery:
 
 
 def refresh_serving_threads(spark: SparkSession, source_dir: str, serving_path: str,
-                            checkpoint_path: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                            checkpoint_path: str, max_files_per_trigger: int = 1,
+                            fixed_partition_time: bool = False) -> StreamingQuery:
     """Fold newly arrived thread versions into the serving threads table; the
-    newest ``updated_at`` per thread wins whatever the arrival order."""
+    newest ``updated_at`` per thread wins whatever the arrival order. Set
+    ``fixed_partition_time`` when versions never change a thread's creation
+    time, to skip the per-batch scan of stored thread ids."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_latest_versions(shape_threads(batch), serving_path, "thread_id", "created_at")
+        merge_latest_versions(shape_threads(batch), serving_path, "thread_id", "created_at",
+                              fixed_partition_time=fixed_partition_time)
     return _run(_stream(spark, source_dir, "threads", max_files_per_trigger), checkpoint_path,
                 apply)
 
 
 def refresh_serving_customers(spark: SparkSession, source_dir: str, serving_path: str,
-                              checkpoint_path: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                              checkpoint_path: str, max_files_per_trigger: int = 1,
+                              fixed_partition_time: bool = False) -> StreamingQuery:
     """Fold newly arrived user versions into the serving customers table; a
-    newest version flagged as spam (or with a NULL flag) removes the user."""
+    newest version flagged as spam (or with a NULL flag) removes the user.
+    ``fixed_partition_time`` as for threads."""
     state_path = f"{checkpoint_path.rstrip('/')}/newest_versions"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         merge_latest_versions(shape_customers(batch), serving_path, "customer_id", "created_at",
-                              keep=not_spam, state_path=state_path)
+                              keep=not_spam, state_path=state_path,
+                              fixed_partition_time=fixed_partition_time)
     return _run(_stream(spark, source_dir, "customers", max_files_per_trigger),
                 f"{checkpoint_path.rstrip('/')}/stream", apply)
 

@@ -125,3 +125,26 @@ def test_breach_refresh_lands_each_row_once(spark, tmp_path):
     batch0 = spark.read.parquet(out).filter("arrival_batch = 0").drop("ym", "arrival_batch")
     serving.append_log_rows(batch0, 0, out, "breached_at", "breach_id")
     same(serving.read_serving_log(spark, out), want)
+
+
+def test_fixed_partition_time_gives_the_same_table(spark, threads, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
+    _land(spark, threads, landing, 3)
+    serving.refresh_serving_threads(spark, landing, out, ck, fixed_partition_time=True)
+    want = staging.stg_threads(threads).withColumn(
+        "ym", (F.year("created_at") * 100 + F.month("created_at")).cast("int"))
+    same(read_serving_table(spark, out), want)
+
+
+def test_a_version_that_moves_month_leaves_its_old_partition(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
+    rows(spark, "threads", dict(created_at=ts("2026-08-31 23:00:00"),
+                                updated_at=ts("2026-09-01 00:00:00"))
+         ).write.mode("append").parquet(landing)
+    serving.refresh_serving_threads(spark, landing, out, ck)
+    rows(spark, "threads", dict(created_at=ts("2026-09-01 01:00:00"),
+                                updated_at=ts("2026-09-02 00:00:00"))
+         ).write.mode("append").parquet(landing)
+    serving.refresh_serving_threads(spark, landing, out, ck)
+    got = [(r.thread_id, r.ym) for r in read_serving_table(spark, out).collect()]
+    assert got == [("t1", 202609)]
