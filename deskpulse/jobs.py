@@ -132,7 +132,7 @@ def slowest_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_customers_by_tier(spark: SparkSession, root: str) -> DataFrame:
-    return A.active_customers_by_tier(models(spark, root).dim_customer)
+    return A.active_customers_by_tier(models(spark, root).customer_health)
 
 
 def intervention_list(spark: SparkSession, root: str) -> DataFrame:
@@ -274,17 +274,17 @@ def metric_threads_breached(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_at_risk_customers(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).dim_customer, ["at_risk_customers"],
+    return metrics.metrics(models(spark, root).customer_health, ["at_risk_customers"],
                            ["company_tier"], "month")
 
 
 def metric_new_customer_acquisitions(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).dim_customer, ["new_customer_acquisitions"],
+    return metrics.metrics(models(spark, root).customer_health, ["new_customer_acquisitions"],
                            ["company_tier"], "month")
 
 
 def metric_active_churned_customers(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).dim_customer,
+    return metrics.metrics(models(spark, root).customer_health,
                            ["active_customer_count", "churned_customer_count"], ["company_tier"])
 
 

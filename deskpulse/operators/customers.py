@@ -51,42 +51,64 @@ def health_status(as_of: str, idle_days: int = 60, escalation_limit: int = 2,
              .otherwise("new"))
 
 
-def dim_customer(customers: DataFrame, companies: DataFrame, tenants: DataFrame,
-                 threads: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One row per current user with account, workspace, thread signals and health.
+THREAD_COUNTS = ("total_threads", "open_threads", "resolved_threads", "escalated_threads",
+                 "high_priority_threads")
+
+
+def customer_health(customers: DataFrame, companies: DataFrame, threads: DataFrame,
+                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every column of the customer dimension except the workspace's, plus
+    the user's own workspace reference as ``tenant_ref``.
 
-    Account and workspace ids come from the joined rows, so a dangling
-    reference gives NULLs; the tier is the account's current tier."""
+    Account roll-ups, the health mart and the customer metrics read this
+    instead of the dimension, so they never join workspaces they do not use.
+    Account ids come from the joined account row, so a dangling reference
+    gives NULLs; the tier is the account's current tier."""
     acct = companies.select(
         F.col("company_id").alias("_company_id"), "company_id", "company_name", "domain_name",
         "company_tier", "is_enterprise", "is_paying", "mrr_usd", "region",
         F.col("is_active").alias("company_is_active"))
-    ws = tenants.select(F.col("tenant_id").alias("_tenant_id"), "tenant_id", "tenant_name")
     users = customers.select(
         "customer_id", F.col("full_name").alias("customer_name"), "short_name", "email",
         "cohort_month", F.col("company_id").alias("_company_id"),
-        F.col("tenant_id").alias("_tenant_id"), F.col("status").alias("customer_status"),
+        F.col("tenant_id").alias("tenant_ref"), F.col("status").alias("customer_status"),
         "is_active", "is_churned", "created_at", "updated_at")
     signals = customer_thread_signals(threads)
     # The signals are already partitioned by user after their aggregation,
-    # so joining them first costs one shuffle of the users; accounts and
-    # workspaces follow and are broadcast whenever Spark measures them small.
+    # so joining them first costs one shuffle of the users; accounts follow
+    # and are broadcast whenever Spark measures them small.
     j = (users.join(signals, "customer_id", "left")
-              .join(acct, "_company_id", "left")
-              .join(ws, "_tenant_id", "left"))
-    counts = ["total_threads", "open_threads", "resolved_threads", "escalated_threads",
-              "high_priority_threads"]
-    j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in counts})
+              .join(acct, "_company_id", "left"))
+    j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in THREAD_COUNTS})
     return j.select(
         "customer_id", "customer_name", "short_name", "email", "cohort_month", "company_id",
         "company_name", "domain_name", "company_tier", "is_enterprise", "is_paying", "mrr_usd",
-        "region", "company_is_active", "tenant_id", "tenant_name", "customer_status",
-        "is_active", "is_churned", *counts,
+        "region", "company_is_active", "customer_status", "is_active", "is_churned",
+        *THREAD_COUNTS,
         "avg_first_response_time_mins", "avg_resolution_time_mins",
         "p90_first_response_time_mins", "p90_resolution_time_mins",
         "last_thread_at", "first_thread_at",
         health_status(as_of).alias("health_status"),
-        "created_at", "updated_at")
+        "created_at", "updated_at", "tenant_ref")
+
+
+def dim_customer(customers: DataFrame, companies: DataFrame, tenants: DataFrame,
+                 threads: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per current user with account, workspace, thread signals and health.
+
+    Workspace id and name come from the joined workspace row, so a dangling
+    reference gives NULLs."""
+    base = customer_health(customers, companies, threads, as_of)
+    ws = tenants.select(F.col("tenant_id").alias("tenant_ref"), "tenant_id", "tenant_name")
+    j = base.join(ws, "tenant_ref", "left")
+    return j.select(
+        "customer_id", "customer_name", "short_name", "email", "cohort_month", "company_id",
+        "company_name", "domain_name", "company_tier", "is_enterprise", "is_paying", "mrr_usd",
+        "region", "company_is_active", "tenant_id", "tenant_name", "customer_status",
+        "is_active", "is_churned", *THREAD_COUNTS,
+        "avg_first_response_time_mins", "avg_resolution_time_mins",
+        "p90_first_response_time_mins", "p90_resolution_time_mins",
+        "last_thread_at", "first_thread_at", "health_status", "created_at", "updated_at")
 
 
 def dim_company(companies: DataFrame, customers_dim: DataFrame, tenants: DataFrame,

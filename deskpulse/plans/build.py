@@ -98,6 +98,8 @@ def build_warehouse(spark: SparkSession, root: str, out: str,
     models = Models(sources, as_of)
     for group in GROUPS:
         publish_group(models, group, out)
+        if "dim_customer" in group:
+            models.customer_health = models.dim_customer
     spine = publish(time_spine(spark), "warehouse", "time_spine", out)
     models.time_spine = spine
     checked = {name: getattr(models, name) for name in WAREHOUSE + MARTS}

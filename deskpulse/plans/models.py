@@ -40,6 +40,7 @@ class Models:
         for group in GROUPS:
             for name in group:
                 setattr(models, name, spark.read.parquet(f"{out.rstrip('/')}/{layer_of(name)}/{name}"))
+        models.customer_health = models.dim_customer
         return models
 
     # staging
@@ -100,14 +101,21 @@ class Models:
         return customers.dim_customer(self.stg_customers, self.stg_companies, self.stg_tenants,
                                       self.stg_threads, self.as_of)
 
+    @cached_property
+    def customer_health(self) -> DataFrame:
+        """The customer dimension without the workspace join; a full build
+        points this at the stored dimension instead."""
+        return customers.customer_health(self.stg_customers, self.stg_companies,
+                                         self.stg_threads, self.as_of)
+
     @cached_property
     def dim_company(self) -> DataFrame:
-        return customers.dim_company(self.stg_companies, self.dim_customer, self.stg_tenants,
-                                     self.stg_threads, self.stg_sla_breaches)
+        return customers.dim_company(self.stg_companies, self.customer_health,
+                                     self.stg_tenants, self.stg_threads, self.stg_sla_breaches)
 
     @cached_property
     def mart_customer_health(self) -> DataFrame:
-        return customers.mart_customer_health(self.dim_customer)
+        return customers.mart_customer_health(self.customer_health)
 
     # SLA
     @cached_property
