@@ -3,12 +3,14 @@
 Every line and every paragraph is normalised to lower-cased words and compared
 with licence templates by the Dice coefficient over distinct word bigrams. Two
 sets can only reach a coefficient when their sizes are close, so most templates
-are ruled out by size before any bigram is compared.
+are ruled out by size before any bigram is compared. Texts without any of the
+bigrams that a match must have are not split at all.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,18 +57,23 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
-def words_of(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.split(plain, " ")
-
-
 def size_bounds(size: int, min_dice: float) -> tuple[float, float]:
     """Sizes that a set must have to reach ``min_dice`` with one of ``size``."""
     ratio = min_dice / (2 - min_dice)
     return size * ratio, size / ratio
 
 
+def anchors(grams: list[str], min_dice: float) -> set[str]:
+    """Bigrams of which a text must have one to reach ``min_dice`` with the template.
+
+    A match shares at least a known part of the template's bigrams, so one more
+    than it may lack can't all be missing. The longest are chosen, as these are
+    rarest in other texts.
+    """
+    lacking = int(len(grams) - size_bounds(len(grams), min_dice)[0])
+    return set(sorted(grams, key=len, reverse=True)[:lacking + 1])
+
+
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None,
                   min_dice: float = MIN_DICE) -> DataFrame:
     """Add ``licenses``, ``license`` and ``license_dice`` to the documents.
@@ -80,11 +87,19 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None
     bounds = [size_bounds(len(grams), min_dice) for _, grams in known]
     least, most = min(b[0] for b in bounds), max(b[1] for b in bounds)
 
-    text = F.coalesce("text", F.lit(""))
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
-    segments = F.concat(F.split(text, "\n"), paragraphs)
-    # Bigrams are one fewer than words at most, and repeats only shrink their number.
-    long_enough = F.filter(F.transform(segments, words_of), lambda w: F.size(w) > least)
+    # Words are runs of digits, a-z and characters beyond ASCII.
+    letters = r"0-9a-z\x{80}-\x{10FFFF}"
+    lower = F.lower(F.coalesce("text", F.lit("")))
+    possible = reduce(Column.__or__, [
+        F.col("__flat").contains(gram)
+        for gram in sorted(set().union(*[anchors(grams, min_dice) for _, grams in known]))])
+    plain = F.regexp_replace(lower, rf"[^{letters}\n]+", " ")
+    paragraphs = F.filter(F.split(plain, r"\n ?\n"), lambda p: p.contains("\n"))
+    segments = F.concat(F.split(plain, "\n"), F.transform(
+        paragraphs, lambda p: F.regexp_replace(p, r"[ \n]+", " ")))
+    # Words are one more than bigrams at least; repeats only lower the number of bigrams.
+    words = F.transform(segments, lambda s: F.split(F.trim(s), " "))
+    long_enough = F.filter(words, lambda w: F.size(w) > least)
 
     def bigrams(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words) - 1)
@@ -103,10 +118,13 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None
         return F.array(*[dice(name, grams_, *b)
                          for (name, grams_), b in zip(known, bounds, strict=True)])
 
-    found = F.filter(F.flatten(F.transform(candidates, best)), lambda m: m.isNotNull())
+    found = F.when(possible, F.filter(F.flatten(F.transform(candidates, best)),
+                                      lambda m: m.isNotNull()))
     return (documents.drop("licenses", "license", "license_dice")
+            .withColumn("__flat", F.regexp_replace(lower, f"[^{letters}]+", " "))
             .withColumn("__found", found)
-            .withColumns({"licenses": F.array_sort(F.array_distinct(F.col("__found.license"))),
+            .withColumns({"licenses": F.coalesce(F.array_sort(F.array_distinct("__found.license")),
+                                                 F.array().cast("array<string>")),
                           "license": F.array_max("__found")["license"],
                           "license_dice": F.array_max("__found")["dice"]})
-            .drop("__found"))
+            .drop("__flat", "__found"))

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -65,12 +67,23 @@ class WordTable:
         # The library returns nothing for an empty text, but a final space is a lone marker.
         self.lone_marker = [self.processor.piece_to_id(MARK)]
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """Ids of each text, put together from the ids of its words by position."""
         split = [marked_words(text) if text else [] for text in texts]
-        distinct = list(set(chain.from_iterable(split)))
-        table = dict(zip(distinct, self.processor.encode(distinct, num_threads=1), strict=True))
-        table[""] = self.lone_marker
-        return [list(chain.from_iterable(map(table.__getitem__, words))) for words in split]
+        order = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+        pieces = self.processor.encode(list(order), num_threads=1)
+        if "" in order:
+            pieces[order[""]] = self.lone_marker
+        table = np.fromiter(chain.from_iterable(pieces), np.int32)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        begins = np.cumsum(sizes) - sizes
+
+        words = np.fromiter(map(order.__getitem__, chain.from_iterable(split)), np.int64)
+        lengths = sizes[words]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = table[np.repeat(begins[words] - ends[:-1], lengths) + np.arange(ends[-1])]
+        texts_end = np.cumsum([0, *map(len, split)])
+        return pa.ListArray.from_arrays(pa.array(ends[texts_end], pa.int32()), pa.array(ids))
 
 
 def encode(documents: DataFrame, model: bytes, keep: list[str] | None = None) -> DataFrame:
@@ -82,7 +95,7 @@ def encode(documents: DataFrame, model: bytes, keep: list[str] | None = None) ->
 
     def start():
         table = WordTable(model)
-        return lambda texts: (pa.array(table.encode(texts.to_pylist()), pa.list_(pa.int32())),)
+        return lambda texts: (table.encode(texts.to_pylist()),)
 
     return add_columns(documents, ["text"], "piece_ids array<int>", start, keep)
 
@@ -91,7 +104,12 @@ def decode(encoded: DataFrame, model: bytes, keep: list[str] | None = None) -> D
     """Add ``decoded``, the text of ``piece_ids``; null ids give an empty text."""
     def start():
         processor = SentencePieceProcessor(model_proto=model)
-        return lambda ids: (processor.decode([x or [] for x in ids.to_pylist()]),)
+
+        def compute(ids: pa.ListArray):
+            flat = ids.flatten().to_numpy().tolist()
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
+            return (processor.decode([flat[a:b] for a, b in pairwise(ends)]),)
+        return compute
 
     return add_columns(encoded, ["piece_ids"], "decoded string", start, keep)
 

@@ -75,7 +75,7 @@ class AttentionModel:
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000,
-        steps: int = 600) -> AttentionModel | None:
+        steps: int = 300) -> AttentionModel | None:
     """Learn from at most ``max_rows`` labelled documents outside the held-out fold.
 
     Returns None where the sample lacks good or bad documents.
@@ -100,7 +100,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000,
         h = np.vstack([bags[i] for i in part])
         starts = np.cumsum([0, *(len(bags[i]) for i in part[:-1])])
         p, gate, valve, weight, mean, sizes = model.forward(h, starts)
-        miss = (p - y[part]) / len(part)
+        miss = ((p - y[part]) / len(part)).astype(np.float32)
         pull = (h @ model.score) * np.repeat(miss, sizes)
         energy = weight * (pull - np.repeat(np.add.reduceat(weight * pull, starts), sizes))
         back = energy[:, None] * model.attention

@@ -120,10 +120,11 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> NgramM
     if len(set(y[train])) < 2 or len(set(y[~train])) < 2:
         train[:] = True
     rest = ~train if not train.all() else train
+    seen = x[train]
 
     def slope(w):
-        miss = (sigmoid(x[train] @ w[:-1] + w[-1]) - y[train]) / train.sum()
-        return np.append(miss @ x[train] + 1e-4 * w[:-1], miss.sum())
+        miss = (sigmoid(seen @ w[:-1].astype(np.float32) + w[-1]) - y[train]) / train.sum()
+        return np.append(miss.astype(np.float32) @ seen + 1e-4 * w[:-1], miss.sum())
 
     weights = descend(slope, np.zeros(x.shape[1] + 1), steps=150, rate=0.3)
     raw = x[rest] @ weights[:-1] + weights[-1]

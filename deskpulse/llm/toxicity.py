@@ -1,9 +1,10 @@
-"""Toxicity severity by cumulative-link ordinal regression on sparse word features.
+"""Toxicity severity by cumulative-link ordinal regression on sparse text features.
 
 Severity has three grades: 0 not toxic, 1 toxic, 2 strongly toxic. One weight
-per word moves a document along a single scale, and two ordered thresholds cut
-the scale into grades. Labels only say toxic or not. A toxic document counts as
-grade 2 when its share of words that mark toxic documents is above the median.
+per word and word beginning moves a document along a single scale, and two
+ordered thresholds cut the scale into grades. Labels only say toxic or not. A
+toxic document counts as grade 2 when its share of words that mark toxic
+documents is above the median.
 """
 
 from __future__ import annotations
@@ -19,50 +20,76 @@ from deskpulse.llm.batches import add_columns
 from deskpulse.llm.learning import descend, labelled_sample, sigmoid
 
 WORD = re.compile(r"\w+")
-# A word becomes a feature when this share of the sampled texts has it. Rarer
-# words would mostly tell single texts and their copies apart.
-MIN_SHARE = 0.01
-# Words this many times likelier in toxic texts mark them.
+# Word beginnings of these lengths are features too: they stand for inflected and compound forms.
+BEGINNINGS = (4, 5, 6, 7)
+# A feature must occur in this share of the sampled texts. Rarer ones would
+# mostly tell single texts and their copies apart.
+MIN_SHARE = 0.005
+# A feature must be this many times likelier in toxic texts than in others.
+TELLING = 1.5
+# Features this many times likelier in toxic texts mark them.
 MARKING = 10.0
+# Shares of words are taken of this many words at least, so that one word can't condemn a line.
+LEAST_WORDS = 50
+MOST_WORDS_HELD = 500_000
 MIN_PROBABILITY = 0.5
 
 
+def parts(word: str) -> list[str]:
+    """The word, and its beginnings marked as such."""
+    return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
+
+
+class WordWeights(dict):
+    """Total weight of the features of each word met so far."""
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= MOST_WORDS_HELD:
+            self.clear()
+        self[word] = total = sum(self.weights.get(p, 0.0) for p in parts(word))
+        return total
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Weight of each word, and the ordered thresholds between the grades."""
+    """Weight of each feature, and the ordered thresholds between the grades."""
 
     weights: dict[str, float]
     thresholds: tuple[float, ...]
 
-    def at_least(self, counts: Counter[str]) -> np.ndarray:
+    def at_least(self, words: list[str], held: WordWeights) -> np.ndarray:
         """Probability of reaching grade 1, grade 2 and so on."""
-        s = sum(self.weights.get(w, 0.0) * np.log1p(n) for w, n in counts.items())
-        return sigmoid(s - np.array(self.thresholds))
+        scale = 100 / max(len(words), LEAST_WORDS)
+        return sigmoid(scale * sum(map(held.__getitem__, words)) - np.array(self.thresholds))
 
 
-def word_counts(text: str | None) -> Counter[str]:
-    return Counter(WORD.findall((text or "").lower()))
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
 
-def grades(toxic: np.ndarray, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Grade of each sampled text from its label and its share of marking words."""
+def grades(toxic: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Grade of each sampled text from its label and its share of marking features."""
     seen = x > 0
     share = [(seen[toxic == k].sum(0) + 0.5) / ((toxic == k).sum() + 1) for k in (0, 1)]
-    marking = share[1] / share[0] >= MARKING
-    rate = np.expm1(x[:, marking]).sum(1) / np.maximum(sizes, 1)
+    rate = x[:, share[1] / share[0] >= MARKING].sum(1)
     marked = (toxic == 1) & (rate > 0)
     middle = np.median(rate[marked]) if marked.any() else 0.0
     return toxic + ((toxic == 1) & (rate > middle)).astype(int)
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 8000) -> OrdinalModel | None:
+def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 6000) -> OrdinalModel | None:
     """Fit on at most ``max_rows`` labelled documents; equal texts count once.
 
-    Returns None where the sample lacks toxic or other documents.
+    Returns None where the sample lacks toxic or other documents, or features
+    that tell them apart.
     """
     def start():
         def compute(texts):
-            found = [word_counts(t) for t in texts.to_pylist()]
+            found = [Counter(words_of(t)) for t in texts.to_pylist()]
             return [list(c) for c in found], [list(c.values()) for c in found]
         return compute
 
@@ -72,15 +99,24 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Ordina
     toxic = (got["label"].to_numpy() > 0).astype(int)
     if len(set(toxic)) < 2:
         return None
-    spread = Counter(w for words in got["words"] for w in words)
-    names = sorted(w for w, n in spread.items() if n >= max(2, MIN_SHARE * len(got)))
+    spread = [Counter(), Counter()]
+    for words, label in zip(got["words"], toxic, strict=True):
+        spread[label].update({p for w in words for p in parts(w)})
+    sizes = np.bincount(toxic)
+    names = sorted(p for p, n in (spread[0] + spread[1]).items()
+                   if n >= max(2, MIN_SHARE * len(got))
+                   and (spread[1][p] + 1) / sizes[1] >= TELLING * (spread[0][p] + 1) / sizes[0])
+    if not names:
+        return None
     place = {w: i for i, w in enumerate(names)}
-    x = np.zeros((len(got), len(names)))
+    x = np.zeros((len(got), len(names)), np.float32)
     for row, (words, counts) in enumerate(zip(got["words"], got["counts"], strict=True)):
         for w, n in zip(words, counts, strict=True):
-            if w in place:
-                x[row, place[w]] = np.log1p(n)
-    y = grades(toxic, x, got["counts"].map(sum).to_numpy())
+            for p in parts(w):
+                if p in place:
+                    x[row, place[p]] += n
+        x[row] *= 100 / max(sum(counts), LEAST_WORDS)
+    y = grades(toxic, x)
     top = int(y.max())
 
     def cuts(flat):
@@ -88,7 +124,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Ordina
 
     def slope(flat):
         w, cut = flat[:-top], np.concatenate([[-np.inf], cuts(flat), [np.inf]])
-        s = x @ w
+        s = (x @ w.astype(np.float32)).astype(np.float64)
         below, up_to = sigmoid(cut[y] - s), sigmoid(cut[y + 1] - s)
         p = np.maximum(up_to - below, 1e-12)
         by_cut = np.zeros(top + 2)
@@ -98,7 +134,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Ordina
         # A later threshold is the first one plus positive gaps.
         tail = np.cumsum(inner[::-1])[::-1]
         gaps = tail[1:] * np.exp(flat[len(flat) - top + 1:])
-        return np.concatenate([(1 - up_to - below) @ x / -len(y) * -1 + 1e-3 * w,
+        return np.concatenate([(1 - up_to - below).astype(np.float32) @ x / len(y) + 1e-3 * w,
                                np.append(tail[0], gaps) / len(y)])
 
     flat = descend(slope, np.zeros(len(names) + top), steps=400, rate=0.1)
@@ -113,11 +149,13 @@ def grade(documents: DataFrame, model: OrdinalModel | None,
     ``expected_severity`` is the mean grade under the model, ``severity`` the
     highest grade that is likelier reached than not, ``toxic`` whether that is
     above 0. Null and empty texts have no words and are graded by the
-    thresholds alone. With no model (labels of one kind only) all is 0.
+    thresholds alone. Without a model all is 0.
     """
     def start():
+        held = WordWeights(model.weights if model else {})
+
         def compute(texts):
-            p = [model.at_least(word_counts(t)) if model else np.zeros(1)
+            p = [model.at_least(words_of(t), held) if model else np.zeros(1)
                  for t in texts.to_pylist()]
             level = [int((q >= MIN_PROBABILITY).sum()) for q in p]
             return ([float(q.sum()) for q in p], level, [float(q[0]) for q in p],
