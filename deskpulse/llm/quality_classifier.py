@@ -1,7 +1,7 @@
 """Document quality by attention-based multiple-instance learning.
 
 A document is a bag of passages, but only the document has a label. Every
-passage is encoded as hashed character trigrams. A gated attention layer weighs
+passage is encoded as hashed character trigrams and how varied they are. A gated attention layer weighs
 the passages, and the weighted mean of their encodings gives the score. Both
 layers are learned together from the document labels.
 """
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from deskpulse.llm.batches import add_columns, utf8
 from deskpulse.llm.learning import descend, fold, labelled_sample, sigmoid
 
-DIMS = 512
+BUCKETS = 512
+# Upper bounds of the classes of variety: distinct trigrams over all of a passage.
+VARIETY = (0.1, 0.2, 0.35)
+DIMS = BUCKETS + len(VARIETY) + 1
 GATES = 8
 PASSAGE_WORDS = 64
 MAX_PASSAGES = 64
@@ -26,7 +29,7 @@ MIN_SCORE = 0.3
 
 
 def encode(text: bytes) -> np.ndarray:
-    """One row per passage: square roots of the shares of hashed character trigrams.
+    """One row per passage: roots of the shares of hashed trigrams, and a class of variety.
 
     A passage has 64 words, or more where the text would exceed 64 passages, so
     that a whole text of any length is a bag of bounded size. A text under
@@ -40,10 +43,16 @@ def encode(text: bytes) -> np.ndarray:
     length = max(PASSAGE_WORDS, -(-(int(word[-1]) + 1) // MAX_PASSAGES))
     passage = word[1:] // length
     wide = raw.astype(np.int64)
-    grams = (wide[:-2] * 7919 + wide[1:-1] * 271 + wide[2:]) % DIMS
+    grams = (wide[:-2] * 7919 + wide[1:-1] * 271 + wide[2:]) % BUCKETS
     count = int(passage[-1]) + 1
-    table = np.bincount(passage * DIMS + grams, minlength=count * DIMS).reshape(count, DIMS)
-    return np.sqrt(table / np.maximum(table.sum(1, keepdims=True), 1)).astype(np.float32)
+    table = np.bincount(passage * BUCKETS + grams,
+                        minlength=count * BUCKETS).reshape(count, BUCKETS)
+    total = np.maximum(table.sum(1), 1)
+    out = np.zeros((count, DIMS), np.float32)
+    out[:, :BUCKETS] = np.sqrt(table / total[:, None])
+    variety = (table > 0).sum(1) / np.minimum(total, BUCKETS)
+    out[np.arange(count), BUCKETS + np.searchsorted(VARIETY, variety)] = 1
+    return out
 
 
 @dataclass(frozen=True)
