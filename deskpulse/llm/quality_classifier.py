@@ -90,7 +90,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000,
     Returns None where the sample lacks good or bad documents.
     """
     def start():
-        return lambda texts: ([encode(t).tobytes() for t in utf8(texts)],)
+        return lambda texts: ([encode(t).astype("<f2").tobytes() for t in utf8(texts)],)
 
     got = add_columns(labelled_sample(documents, labels, "quality", max_rows),
                       ["text"], "passages binary", start, keep=["doc_id", "label"]).toPandas()
@@ -98,7 +98,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000,
     y = (got["label"].to_numpy(np.float64) > 0).astype(np.float64)
     if len(set(y)) < 2:
         return None
-    bags = [np.frombuffer(b, np.float32).reshape(-1, DIMS) for b in got["passages"]]
+    bags = [np.frombuffer(b, "<f2").reshape(-1, DIMS) for b in got["passages"]]
     random = np.random.default_rng(7)
     order = random.permutation(len(bags))
     parts = cycle([order[i:i + 256] for i in range(0, len(order), 256)])
@@ -106,7 +106,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000,
     def slope(flat):
         part = next(parts)
         model = AttentionModel.unpack(flat.astype(np.float32))
-        h = np.vstack([bags[i] for i in part])
+        h = np.vstack([bags[i] for i in part]).astype(np.float32)
         starts = np.cumsum([0, *(len(bags[i]) for i in part[:-1])])
         p, gate, valve, weight, mean, sizes = model.forward(h, starts)
         miss = ((p - y[part]) / len(part)).astype(np.float32)

@@ -107,7 +107,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> NgramM
     Returns None where the sample lacks good or bad documents.
     """
     def start():
-        return lambda texts: ([measure(t)[1].astype("<f4").tobytes() for t in utf8(texts)],)
+        return lambda texts: ([measure(t)[1].astype("<f2").tobytes() for t in utf8(texts)],)
 
     got = add_columns(labelled_sample(documents, labels, "quality", max_rows),
                       ["text"], "features binary", start, keep=["doc_id", "label"]).toPandas()
@@ -115,7 +115,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> NgramM
     y = (got["label"].to_numpy(np.float64) > 0).astype(np.float64)
     if len(set(y)) < 2:
         return None
-    x = np.vstack([np.frombuffer(b, "<f4") for b in got["features"]])
+    x = np.vstack([np.frombuffer(b, "<f2") for b in got["features"]]).astype(np.float32)
     train = np.arange(len(y)) % 4 > 0
     if len(set(y[train])) < 2 or len(set(y[~train])) < 2:
         train[:] = True
