@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Python objects of one slice take several times its Arrow size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 Compute = Callable[..., Sequence]
 

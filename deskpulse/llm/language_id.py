@@ -66,7 +66,8 @@ def fit(documents: DataFrame, max_rows: int = 4000) -> TrigramModel:
 
 def visible_text(html: Column) -> Column:
     """The page's words: without head, scripts, styles, navigation, comments and tags."""
-    hidden = r"(?is)<!--.*?-->|<(head|script|style|nav|footer|noscript)\b.*?</\1\s*>"
+    hidden = (r"(?is)<!--.*?-->|<(script|style)\b.*?(?:</\1\s*>|\z)"
+              r"|<(head|nav|footer|noscript)\b.*?</\2\s*>")
     plain = F.regexp_replace(F.regexp_replace(html, hidden, " "), r"<[^>]*>|&#?\w+;", " ")
     return F.trim(F.regexp_replace(plain, r"\s+", " "))
 

@@ -81,7 +81,7 @@ def grades(toxic: np.ndarray, x: np.ndarray) -> np.ndarray:
     return toxic + ((toxic == 1) & (rate > middle)).astype(int)
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 6000) -> OrdinalModel | None:
+def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 3000) -> OrdinalModel | None:
     """Fit on at most ``max_rows`` labelled documents; equal texts count once.
 
     Returns None where the sample lacks toxic or other documents, or features
