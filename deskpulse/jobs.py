@@ -8,6 +8,8 @@ stored. Every job reads the whole source tables.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import DEFAULT_AS_OF
@@ -16,7 +18,7 @@ from deskpulse.plans import analyses as A
 from deskpulse.plans import build, company_queries, metrics
 from deskpulse.plans.models import Models
 from deskpulse.plans.snapshots import snapshot_companies
-from deskpulse.session import run_folder, use_utc
+from deskpulse.session import run_folder, stored_folder, use_utc
 from deskpulse.sources.readers import read_source, source_path
 from deskpulse.sources.sinks import write_serving_table, write_table
 
@@ -124,11 +126,11 @@ def mart_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 # Documented analyses
 def customers_at_risk(spark: SparkSession, root: str) -> DataFrame:
-    return A.customers_at_risk(models(spark, root).dim_customer)
+    return A.customers_at_risk(models(spark, root).customer_health)
 
 
 def slowest_customers(spark: SparkSession, root: str) -> DataFrame:
-    return A.slowest_customers(models(spark, root).dim_customer)
+    return A.slowest_customers(models(spark, root).customer_health)
 
 
 def active_customers_by_tier(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +320,10 @@ def metrics_request(spark: SparkSession, root: str, fact: str = "fact_threads",
                     where: str | None = "priority IN ('urgent', 'high')") -> DataFrame:
     """Answer one named-metric request. The default asks for weekly volume,
     resolution rate and first response time of urgent and high-priority
-    threads per channel and tier."""
+    threads per channel and tier. Accounts are only read when ``region`` is
+    asked for."""
+    if fact == "fact_threads" and "region" not in [*by, *re.findall(r"\w+", where or "")]:
+        fact = "thread_days"
     return metrics.metrics(getattr(models(spark, root), fact), list(names), list(by), grain, where)
 
 
@@ -398,10 +403,15 @@ def serving_export_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 # History
 def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly type-2 snapshot runs from 2023-02-01 to 2026-10-01."""
+    """Monthly type-2 snapshot runs from 2023-02-01 to 2026-10-01.
+
+    Every run is merged into the history that the run before it stored. The
+    history of a data folder has a fixed place, so after a stop the next call
+    goes on with the first run that isn't finished."""
     use_utc(spark)
     companies = read_source(spark, source_path(root, "companies"), "companies")
-    return snapshot_companies(spark, companies, run_folder(spark, "company_snapshot"))
+    return snapshot_companies(spark, companies, stored_folder(spark, "company_snapshot", root),
+                              one_job=False)
 
 
 def company_monthly_status_build(spark: SparkSession, root: str,
@@ -413,6 +423,11 @@ def company_monthly_status_build(spark: SparkSession, root: str,
     return write_table(status, f"{run_folder(spark, 'monthly_status')}/company_monthly_status")
 
 
+def expansion_contraction_mrr(spark: SparkSession, root: str) -> DataFrame:
+    """MRR gained and lost by accounts that stayed active in their tier."""
+    return revenue.expansion_contraction_mrr(models(spark, root).stg_company_snapshots)
+
+
 def revenue_from_history(spark: SparkSession, root: str) -> DataFrame:
     """The monthly MRR waterfall computed from version history."""
     status = company_monthly_status_build(spark, root)

@@ -49,9 +49,9 @@ def event_activity_daily(events: DataFrame) -> DataFrame:
 def event_response_times(events: DataFrame, threads: DataFrame) -> DataFrame:
     """Per current thread: when its creation event and first agent message
     occurred, the minutes between them, and the first response time the
-    platform reported. NULL where an event is missing."""
-    ev = unique_events(events)
-    first = (ev.groupBy("thread_id")
+    platform reported. NULL where an event is missing. Repeated events don't
+    change a minimum, so they stay in."""
+    first = (events.groupBy("thread_id")
                .agg(F.min(F.when(F.col("event_type") == "thread_created", F.col("occurred_at")))
                     .alias("created_event_at"),
                     F.min(F.when((F.col("event_type") == "message_sent")

@@ -111,16 +111,18 @@ def fact_thread_measures(fact: DataFrame) -> DataFrame:
                      *quantile_block()))
 
 
-def mart_support_monthly(fact: DataFrame) -> DataFrame:
+def mart_support_monthly(thread_days: DataFrame, companies: DataFrame) -> DataFrame:
     """Monthly volume, resolution rate and weighted speed per account.
 
     Means are sum over count of the underlying threads, never a mean of daily
-    means."""
+    means. Threads are summed up per account first, so an account with very
+    many threads brings one row per month and tier to the join with its name."""
     resolved = F.col("is_resolved")
     frt, ttr = F.col("first_response_time_mins"), F.col("resolution_time_mins")
     resolved_ttr = resolved & ttr.isNotNull()
-    g = (fact.groupBy(month_first_day("created_date").alias("report_month"), "company_id",
-                      "company_name", "company_tier", "region")
+    g = (thread_days
+             .groupBy(month_first_day("created_date").alias("report_month"), "company_id",
+                      "company_tier")
              .agg(F.count(F.lit(1)).alias("thread_volume"),
                   count_if(resolved).alias("threads_resolved"),
                   count_if(~resolved).alias("threads_open_eod"),
@@ -130,7 +132,8 @@ def mart_support_monthly(fact: DataFrame) -> DataFrame:
                   F.sum(frt).alias("_sum_frt"),
                   count_if(resolved_ttr).alias("ttr_threads_resolved"),
                   sum_if(resolved_ttr, ttr).alias("_sum_ttr"),
-                  F.sum("message_count").alias("_sum_messages")))
+                  F.sum("message_count").alias("_sum_messages"))
+             .join(companies.select("company_id", "company_name", "region"), "company_id", "left"))
     return g.select(
         "report_month", "company_id", "company_name", "company_tier", "region",
         "thread_volume", "threads_resolved", "threads_open_eod", "escalations",

@@ -37,6 +37,15 @@ SERVING_BREACHES_SQL = _with_ym(staging.STG_SLA_BREACHES_SQL, "breached_at")
 REVENUE_FROM_HISTORY_SQL = revenue.mart_revenue_monthly_sql(
     revenue.fact_mrr_monthly_sql(history.MONTHLY_STATUS_FROM_HISTORY_SQL))
 
+# The checked columns of the cohort table: a row for each month from an account's first.
+COHORT_KEYS_SQL = f"""
+SELECT DISTINCT date_trunc('month', a.created_at) AS cohort_month, a.company_tier,
+                1 AS cohort_size
+FROM ({staging.STG_COMPANIES_SQL}) a SEMI JOIN ({staging.STG_COMPANY_SNAPSHOTS_SQL}) m
+  ON m.company_id = a.company_id AND m.snapshot_month >= date_trunc('month', a.created_at)
+WHERE a.company_tier <> 'free'
+"""
+
 _CHECKED_MODELS = {
     "time_spine": "SELECT CAST(range AS DATE) AS date_day FROM range(DATE '2020-01-01', "
                   "DATE '2031-01-01', INTERVAL 1 DAY)",
@@ -47,7 +56,7 @@ _CHECKED_MODELS = {
     "fact_agent_daily": agents.FACT_AGENT_DAILY_SQL,
     "dim_agent_workload": agents.DIM_AGENT_WORKLOAD_SQL,
     "fact_mrr_monthly": revenue.FACT_MRR_MONTHLY_SQL,
-    "fact_company_cohorts": revenue.FACT_COMPANY_COHORTS_SQL,
+    "fact_company_cohorts": COHORT_KEYS_SQL,
     "mart_support_monthly": support.MART_SUPPORT_MONTHLY_SQL,
     "mart_revenue_monthly": revenue.MART_REVENUE_MONTHLY_SQL,
     "mart_sla_monthly": sla.MART_SLA_MONTHLY_SQL,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import DEFAULT_AS_OF
 from deskpulse.operators import agents, customers, revenue, sla, staging, support
-from deskpulse.sources.readers import read_sources
+from deskpulse.sources.readers import Sources
 
 
 class Models:
@@ -27,7 +27,7 @@ class Models:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> "Models":
-        return cls(read_sources(spark, root), as_of)
+        return cls(Sources(spark, root), as_of)
 
     @classmethod
     def from_published(cls, spark: SparkSession, root: str, out: str,
@@ -93,7 +93,7 @@ class Models:
 
     @cached_property
     def mart_support_monthly(self) -> DataFrame:
-        return support.mart_support_monthly(self.fact_threads)
+        return support.mart_support_monthly(self.thread_days, self.stg_companies)
 
     # customers and accounts
     @cached_property

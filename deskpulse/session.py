@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -69,3 +70,12 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the work root for one run of one job."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The same folder in every run for one job over one data folder.
+
+    It lies directly in the configured ``spark.checkpoint.dir``, as the
+    context's own checkpoint folder is a new one for every application."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or work_root(spark)
+    return f"{base.rstrip('/')}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

@@ -46,6 +46,18 @@ def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+class Sources(dict):
+    """The source tables of a data folder by name, each read on first use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__()
+        self.spark, self.root = spark, root
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = read_source(self.spark, source_path(self.root, name), name)
+        return self[name]
+
+
 def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export (CRLF or LF, ISO-8601 times with ``Z``,
     ``True``/``False`` booleans, empty fields as NULL) with the declared schema.

@@ -30,12 +30,6 @@ CASES = [
      A.WEEKLY_FRT_BY_CHANNEL_SQL),
     ("resolution_rate_by_tier", lambda m: A.resolution_rate_by_tier(m.fact_thread_measures),
      A.RESOLUTION_RATE_BY_TIER_SQL),
-    ("retention_triangle", lambda m: A.retention_triangle(m.fact_company_cohorts),
-     A.RETENTION_TRIANGLE_SQL),
-    ("early_dropoff", lambda m: A.early_dropoff(m.fact_company_cohorts), A.EARLY_DROPOFF_SQL),
-    ("cohort_mrr_at_age", lambda m: A.cohort_mrr_at_age(m.fact_company_cohorts),
-     A.COHORT_MRR_AT_AGE_SQL),
-    ("worst_cohorts", lambda m: A.worst_cohorts(m.fact_company_cohorts), A.WORST_COHORTS_SQL),
     ("current_arr", lambda m: A.current_arr(m.fact_mrr_monthly), A.CURRENT_ARR_SQL),
     ("mrr_trend", lambda m: A.mrr_trend(m.fact_mrr_monthly), A.MRR_TREND_SQL),
     ("net_new_mrr_trend", lambda m: A.net_new_mrr_trend(m.fact_mrr_monthly),

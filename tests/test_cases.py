@@ -185,6 +185,46 @@ def test_cohort_inactive_rows_carry_zero_mrr(spark):
     assert (row.cohort_size, row.logo_retention_pct, row.mrr_retention_pct) == (2, 50.0, 100.0)
 
 
+def test_cohort_retention_by_age(spark):
+    """Two accounts of one month: one churns after two months, the other halves its MRR."""
+    from deskpulse.plans import analyses as A
+    c = rows(spark, "companies", *[dict(id=i, tier="pro", created_at=ts("2024-01-09 10:00:00"))
+                                   for i in "ab"], dict(id="f", tier="free"))
+    months = [(1, 100, 300), (2, 100, 300), (3, 0, 300), (4, 0, 150)]
+    s = rows(spark, "company_monthly_status", *[
+        dict(company_id=i, snapshot_month=dt.date(2024, m, 1), company_tier="pro",
+             mrr_usd=Decimal(mrr), is_active=mrr > 0)
+        for m, *both in months for i, mrr in zip("ab", both, strict=True)])
+    cohorts = revenue.fact_company_cohorts(staging.stg_companies(c),
+                                           staging.stg_company_snapshots(s))
+    first = dt.date(2024, 1, 1)
+    assert [tuple(r) for r in A.retention_triangle(cohorts).collect()] == [
+        (first, 0, "pro", 100.0, 100.0), (first, 1, "pro", 100.0, 100.0),
+        (first, 2, "pro", 50.0, 100.0), (first, 3, "pro", 50.0, 100.0)]
+    assert [tuple(r) for r in A.early_dropoff(cohorts).collect()] == [(first, "pro", 100.0, 50.0)]
+    assert [tuple(r) for r in A.cohort_mrr_at_age(cohorts, 3).collect()] == [
+        (first, "pro", Decimal(150), Decimal(0), 100.0)]
+    assert [tuple(r)[:3] for r in A.worst_cohorts(cohorts).collect()] == [
+        (first, dt.date(2024, 4, 1), "pro")]
+
+
+def test_mrr_movements_add_up(spark):
+    """Opening MRR plus all movements is closing MRR; repeats change nothing."""
+    mrr = {"up": (100, 150), "down": (90, 50), "new": (0, 70), "gone": (60, 0), "same": (10, 10)}
+    made = [dict(company_id=i, snapshot_month=dt.date(2026, m, 1), company_tier="pro",
+                 mrr_usd=Decimal(v), is_active=v > 0)
+            for i, both in mrr.items() for m, v in enumerate(both, 1)]
+    s = staging.stg_company_snapshots(rows(spark, "company_monthly_status", *made))
+    moved = {r.snapshot_month.month: r for r in revenue.expansion_contraction_mrr(s).collect()}
+    total = {r.snapshot_month.month: r for r in revenue.fact_mrr_monthly(s).collect()}
+    assert tuple(moved[1])[2:] == (0, 0, 0, 0)
+    assert tuple(moved[2])[2:] == (1, 50, 1, 40)
+    assert (total[1].active_mrr + total[2].net_new_mrr + moved[2].expansion_mrr
+            - moved[2].contraction_mrr) == total[2].active_mrr
+    again = staging.stg_company_snapshots(rows(spark, "company_monthly_status", *made, *made[:5]))
+    assert sorted(revenue.expansion_contraction_mrr(again).collect()) == sorted(moved.values())
+
+
 def test_start_and_end_of_period_churn_rates(spark):
     from deskpulse.plans.metrics import metrics
     mrr = spark.createDataFrame(

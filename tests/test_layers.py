@@ -261,3 +261,25 @@ def test_tier_move_is_counted_once_despite_copies(spark):
     got = revenue.tier_migrations(staging.stg_company_snapshots(s)).collect()
     assert [(r.from_tier, r.to_tier, r.accounts, r.mrr_change) for r in got] == [
         ("starter", "pro", 1, Decimal("800.000"))]
+
+
+def test_snapshot_job_goes_on_after_a_stop(spark):
+    from deskpulse.plans.snapshots import finished_runs, snapshot_companies
+    from deskpulse.session import stored_folder
+    from deskpulse.sources.readers import read_source, source_path
+
+    root = data_dir("sf0.001")
+    store, runs = stored_folder(spark, "company_snapshot", root), history.monthly_runs()
+    companies = read_source(spark, source_path(root, "companies"), "companies")
+    snapshot_companies(spark, companies, store, runs[:40], one_job=False)
+    before = finished_runs(spark, store)
+    assert sorted(before) == runs[:40]
+    jobs.company_snapshot(spark, root)
+    after = finished_runs(spark, store)
+    assert sorted(after) == runs and before.items() <= after.items()
+
+
+def test_a_model_opens_only_its_own_sources(spark, tmp_path):
+    source = data_dir("sf0.001")
+    (tmp_path / "companies.parquet").symlink_to(f"{source}/companies.parquet")
+    assert Models.from_folder(spark, str(tmp_path)).stg_companies.count() > 0

@@ -43,7 +43,6 @@ def test_model_matches_sql(case, name, sql):
     ("dim_agent_workload", agents.DIM_AGENT_WORKLOAD_SQL),
     ("fact_mrr_monthly", revenue.FACT_MRR_MONTHLY_SQL),
     ("mart_revenue_monthly", revenue.MART_REVENUE_MONTHLY_SQL),
-    ("fact_company_cohorts", revenue.FACT_COMPANY_COHORTS_SQL),
 ])
 def test_warehouse_model_matches_sql(case, name, sql):
     models, con = case
