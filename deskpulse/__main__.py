@@ -13,7 +13,7 @@ import sys
 
 from deskpulse import jobs
 
-EXCLUDED = {"models"}
+EXCLUDED = {"models", "with_stored", "accounts"}
 
 
 def available() -> dict:

@@ -20,7 +20,7 @@ from deskpulse.plans.models import Models
 from deskpulse.plans.snapshots import snapshot_companies
 from deskpulse.session import run_folder, stored_folder, use_utc
 from deskpulse.sources.readers import read_source, source_path
-from deskpulse.sources.sinks import write_serving_table, write_table
+from deskpulse.sources.sinks import LISTED, write_serving_table, write_table
 
 
 def models(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Models:
@@ -28,6 +28,32 @@ def models(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Models
     return Models.from_folder(spark, root, as_of)
 
 
+def with_stored(m: Models, spark: SparkSession, **tables: tuple[str, ...]) -> Models:
+    """The models with some staged tables (and only the columns named) written
+    to the work folder first.
+
+    Spark splits a very large account in a join only if the other side is a
+    plain scan, and a table that two parts of a model read is staged once."""
+    folder = run_folder(spark, "staged")
+    for name, columns in tables.items():
+        staged = getattr(m, name)
+        setattr(m, name, write_table(staged.select(*columns) if columns else staged,
+                                     f"{folder}/{name}"))
+    return m
+
+
+# What account roll-ups and user health read of a thread.
+SIGNAL_COLUMNS = ("thread_id", "customer_id", "company_id", "is_resolved", "is_escalated",
+                  "is_high_priority", "first_response_time_mins", "resolution_time_mins",
+                  "created_at")
+
+
+def accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The account dimension; threads and accounts, which it reads twice, are staged once."""
+    return with_stored(models(spark, root), spark, stg_companies=(),
+                       stg_threads=SIGNAL_COLUMNS).dim_company
+
+
 # Staging
 def stg_companies(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root).stg_companies
@@ -69,11 +95,11 @@ def mask_customer_pii(spark: SparkSession, root: str) -> DataFrame:
 
 # Warehouse and marts
 def fact_threads(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).fact_threads
+    return with_stored(models(spark, root), spark, stg_companies=()).fact_threads
 
 
 def dim_thread(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).dim_thread
+    return with_stored(models(spark, root), spark, stg_companies=()).dim_thread
 
 
 def fact_thread_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -81,11 +107,11 @@ def fact_thread_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).dim_customer
+    return with_stored(models(spark, root), spark, stg_companies=()).dim_customer
 
 
 def dim_company(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).dim_company
+    return accounts(spark, root)
 
 
 def fact_sla_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -138,23 +164,24 @@ def active_customers_by_tier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intervention_list(spark: SparkSession, root: str) -> DataFrame:
-    return A.intervention_list(models(spark, root).dim_company)
+    return A.intervention_list(accounts(spark, root))
 
 
 def account_overview(spark: SparkSession, root: str) -> DataFrame:
-    return A.account_overview(models(spark, root).dim_company)
+    return A.account_overview(accounts(spark, root))
 
 
 def account_speed(spark: SparkSession, root: str) -> DataFrame:
-    return A.account_speed(models(spark, root).dim_company)
+    return A.account_speed(accounts(spark, root))
 
 
 def revenue_at_risk(spark: SparkSession, root: str) -> DataFrame:
-    return A.revenue_at_risk(models(spark, root).dim_company)
+    return A.revenue_at_risk(accounts(spark, root))
 
 
 def open_priority_threads(spark: SparkSession, root: str) -> DataFrame:
-    return A.open_priority_threads(models(spark, root).thread_detail)
+    m = with_stored(models(spark, root), spark, stg_companies=())
+    return A.open_priority_threads(m.thread_detail)
 
 
 def resolution_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -391,8 +418,11 @@ def serving_export_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def serving_export_customers(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'serving')}/customers"
-    return write_serving_table(models(spark, root).stg_customers, path, "created_at",
-                               "customer_id")
+    newest = staging.latest_by_key(staging.shape_customers(models(spark, root).sources["customers"]),
+                                   "customer_id", "updated_at")
+    # Users flagged as spam are stored unlisted, so that a refresh can go on from here.
+    return write_serving_table(newest.withColumn(LISTED, staging.known_clean()), path,
+                               "created_at", "customer_id")
 
 
 def serving_export_breaches(spark: SparkSession, root: str) -> DataFrame:

@@ -79,9 +79,10 @@ def dim_agent_workload(agent_daily: DataFrame) -> DataFrame:
     """One row per agent id and name: all-time totals, weighted speed, the
     rolling values of the agent's latest day and a workload class.
 
-    The latest day is found per agent id with ``max_by`` in the same
-    aggregation pass, so no self-join is needed; when an id has two names on
-    its latest day, the row that closes that day's window wins."""
+    Agent days are read once: each id and name keeps its totals and its latest
+    day, and the id's latest is picked among its few names. When an id has two
+    names on its latest day, the row that closes that day's window wins."""
+    order = F.struct("activity_date", F.col("agent_name").isNull(), "agent_name")
     totals = (agent_daily.groupBy("agent_id", "agent_name")
               .agg(F.sum("threads_assigned").alias("total_threads"),
                    F.sum("threads_open_eod").alias("open_threads"),
@@ -97,15 +98,12 @@ def dim_agent_workload(agent_daily: DataFrame) -> DataFrame:
                    F.sum("chat_threads").alias("chat_threads"),
                    F.sum("api_threads").alias("api_threads"),
                    F.sum("sla_breaches").alias("sla_breaches"),
-                   F.sum("companies_breached").alias("companies_breached_on_sla")))
-    order = F.struct("activity_date", F.col("agent_name").isNull(), "agent_name")
-    latest = (agent_daily.groupBy("agent_id")
-              .agg(F.max("activity_date").alias("last_active_date"),
-                   F.max_by(F.struct(F.col("rolling_7d_threads_assigned").alias("t"),
-                                     F.col("rolling_7d_avg_frt_mins").alias("f")), order)
-                   .alias("_latest")))
-    j = totals.join(latest, "agent_id", "left")
-    return j.select(
+                   F.sum("companies_breached").alias("companies_breached_on_sla"),
+                   F.max(F.struct(order.alias("day"),
+                                  F.col("rolling_7d_threads_assigned").alias("t"),
+                                  F.col("rolling_7d_avg_frt_mins").alias("f"))).alias("_last")))
+    latest = F.max("_last").over(Window.partitionBy("agent_id"))
+    return totals.withColumn("_latest", latest).select(
         "agent_id", "agent_name", "total_threads", "open_threads", "resolved_threads",
         "escalated_threads", "open_high_priority",
         r1(ratio("_sum_frt", "_n_frt")).alias("avg_frt_mins"),
@@ -114,7 +112,8 @@ def dim_agent_workload(agent_daily: DataFrame) -> DataFrame:
         "companies_breached_on_sla",
         F.col("_latest.t").alias("last_7d_threads"),
         F.col("_latest.f").alias("last_7d_avg_frt_mins"),
-        workload_status().alias("workload_status"), "last_active_date")
+        workload_status().alias("workload_status"),
+        F.col("_latest.day.activity_date").alias("last_active_date"))
 
 
 # Reference SQL (DuckDB), used by the tests.

@@ -21,8 +21,11 @@ ACTIVITY_TYPES = {
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """The staged log with exact repeats (rows sharing an event id) collapsed."""
-    return events.dropDuplicates(["event_id"])
+    """The staged log with exact repeats (rows sharing an event id) collapsed.
+
+    Repeats belong to the same thread, so rows are sent to their thread's
+    partition once. Sums per thread then need no further shuffle."""
+    return events.repartition("thread_id").dropDuplicates(["thread_id", "event_id"])
 
 
 def event_activity_daily(events: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def event_activity_daily(events: DataFrame) -> DataFrame:
 
     Events are first reduced to one row per account, day and thread, so the
     number of active threads is a plain count and the largest account's
-    events are combined map-side before any shuffle."""
+    events are spread over its threads."""
     ev = unique_events(events)
     et = F.col("event_type")
     per_thread = (ev.groupBy("company_id", F.to_date("occurred_at").alias("activity_date"),
@@ -100,8 +103,8 @@ def agent_event_activity(events: DataFrame) -> DataFrame:
     threads touched and counts per event type.
 
     As for account activity, events are first reduced per agent, day and
-    thread, so the busiest agents are combined map-side."""
-    ev = unique_events(events).filter(F.col("actor_type") == "user")
+    thread, so the busiest agents are spread over their threads."""
+    ev = unique_events(events.filter(F.col("actor_type") == "user"))
     et = F.col("event_type")
     per_thread = (ev.groupBy(F.col("actor_id").alias("agent_id"),
                              F.to_date("occurred_at").alias("activity_date"), "thread_id")

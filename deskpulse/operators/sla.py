@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.exprs import count_if, mean_of_tenths, pct, r1
@@ -19,6 +19,12 @@ BREACH_COLUMNS = (
     "assigned_agent_id", "assigned_agent_name", "breached_at")
 
 
+def target_minutes(targets: Mapping[str, int] = FIRST_RESPONSE_TARGETS) -> Column:
+    """The first-response target of a thread's tier; NULL where it has none."""
+    return F.coalesce(*[F.when(F.col("company_tier") == tier, F.lit(int(minutes)))
+                        for tier, minutes in targets.items()])
+
+
 def detect_sla_breaches(threads: DataFrame,
                         targets: Mapping[str, int] = FIRST_RESPONSE_TARGETS) -> DataFrame:
     """One first-response breach per staged thread whose FRT is strictly above
@@ -27,13 +33,8 @@ def detect_sla_breaches(threads: DataFrame,
     The targets become a ``CASE`` expression evaluated row by row, so the job
     is a single filtered scan with no join. The breach id is derived from the
     thread id and SLA type, so reruns give the same ids."""
-    tier = F.col("company_tier")
-    target = None
-    for name, minutes in targets.items():
-        target = (F.when(tier == name, F.lit(int(minutes))) if target is None
-                  else target.when(tier == name, F.lit(int(minutes))))
     frt = F.col("first_response_time_mins")
-    return (threads.withColumn("target_minutes", target.cast("int"))
+    return (threads.withColumn("target_minutes", target_minutes(targets))
                    .filter(frt > F.col("target_minutes"))
                    .select(F.sha2(F.concat_ws(":", F.col("thread_id"),
                                               F.lit("first_response_time")), 256)
@@ -165,14 +166,13 @@ def breach_reconciliation(threads: DataFrame, breaches: DataFrame,
     for it. Reported breaches of threads that are not in the staged threads
     are left out. The reported side is reduced to distinct thread ids before
     it is joined, so repeated rows cannot multiply threads."""
-    derived_ids = detect_sla_breaches(threads, targets).select(
-        "thread_id", F.lit(True).alias("_derived"))
     reported = (breaches.filter(F.col("sla_type") == "first_response_time")
                         .select("thread_id").distinct().withColumn("_reported", F.lit(True)))
-    t = (threads.select("thread_id", "company_id", "created_month")
-                .join(derived_ids, "thread_id", "left").join(reported, "thread_id", "left"))
-    d = F.coalesce(F.col("_derived"), F.lit(False))
-    r = F.coalesce(F.col("_reported"), F.lit(False))
+    late = F.col("first_response_time_mins") > target_minutes(targets)
+    t = (threads.select("thread_id", "company_id", "created_month",
+                        F.coalesce(late, F.lit(False)).alias("_derived"))
+                .join(reported, "thread_id", "left"))
+    d, r = F.col("_derived"), F.coalesce(F.col("_reported"), F.lit(False))
     return (t.groupBy("company_id", F.to_date("created_month").alias("month"))
              .agg(F.count(F.lit(1)).alias("threads"),
                   count_if(d).alias("derived_breaches"),
@@ -209,11 +209,7 @@ def agent_response_sla(threads: DataFrame,
 
     Threads are reduced straight to agent-weeks, so the busiest agents are
     combined map-side before the shuffle."""
-    tier, frt = F.col("company_tier"), F.col("first_response_time_mins")
-    target = None
-    for name, minutes in targets.items():
-        target = (F.when(tier == name, F.lit(int(minutes))) if target is None
-                  else target.when(tier == name, F.lit(int(minutes))))
+    frt, target = F.col("first_response_time_mins"), target_minutes(targets)
     with_target = frt.isNotNull() & target.isNotNull()
     g = (threads.filter(F.col("assigned_agent_id").isNotNull())
                 .groupBy(F.col("assigned_agent_id").alias("agent_id"),

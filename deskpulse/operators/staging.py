@@ -67,6 +67,11 @@ def shape_customers(customers: DataFrame) -> DataFrame:
         "created_at", "updated_at", month_start("created_at").alias("cohort_month"))
 
 
+def known_clean() -> Column:
+    """Whether a user's spam flag is exactly false; never NULL."""
+    return F.coalesce(~F.col("is_spam"), F.lit(False))
+
+
 def not_spam(df: DataFrame) -> DataFrame:
     """Keep users whose spam flag is exactly false (true or NULL drops them)."""
     return df.filter(F.col("is_spam") == F.lit(False))

@@ -173,10 +173,10 @@ def worst_cohorts(cohorts: DataFrame, min_age: int = 3) -> DataFrame:
 def current_arr(mrr: DataFrame) -> DataFrame:
     """ARR and active accounts per tier in the latest month of the table.
 
-    The latest month is a one-row aggregate joined back by value, which Spark
-    broadcasts: its size is one row whatever the input."""
-    latest = mrr.agg(F.max("snapshot_month").alias("snapshot_month"))
-    return (mrr.join(F.broadcast(latest), "snapshot_month")
+    The table has one row per month and tier, so the window over all of it
+    is small whatever the number of accounts."""
+    latest = F.max("snapshot_month").over(Window.partitionBy())
+    return (mrr.withColumn("_latest", latest).filter("snapshot_month = _latest")
             .select("company_tier", (F.col("active_mrr") * 12).cast("decimal(38,3)").alias("arr_usd"),
                     "active_companies")
             .orderBy(F.col("arr_usd").desc(), F.col("company_tier").asc_nulls_last()))

@@ -3,6 +3,9 @@
 Every layer is written before the next one reads it, so each model starts
 from stored tables instead of re-running its inputs' lineage, and the
 quality checks run over exactly what was published.
+
+A build writes to a folder of its own and becomes the current one when it is
+complete. Readers of the output folder never see a build in progress.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from deskpulse import DEFAULT_AS_OF
 from deskpulse.operators.quality import quality_report
 from deskpulse.plans.models import Models
-from deskpulse.sources.readers import read_sources, time_spine
+from deskpulse.sources import versions
+from deskpulse.sources.readers import Sources, read_sources, time_spine
 from deskpulse.sources.schemas import SOURCE_NAMES
 from deskpulse.sources.sinks import publish, write_table
 
@@ -30,6 +34,7 @@ WAREHOUSE = WAREHOUSE_BASE + WAREHOUSE_DERIVED
 MARTS = ("mart_support_monthly", "mart_customer_health", "mart_sla_monthly",
          "mart_revenue_monthly")
 GROUPS = (STAGING, WAREHOUSE_BASE, WAREHOUSE_DERIVED + MARTS)
+PUBLISHED = frozenset(name for group in GROUPS for name in group)
 
 
 def layer_of(name: str) -> str:
@@ -72,10 +77,12 @@ def load_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
     a changed type fails the job), write each unchanged as a raw table under
     ``out/raw`` and report the rows read per table."""
     sources = read_sources(spark, root)
+    build = versions.new_folder()
     with ThreadPoolExecutor(max_workers=4) as pool:
-        stored = {name: pool.submit(write_table, df, f"{out.rstrip('/')}/raw/{name}")
+        stored = {name: pool.submit(write_table, df, f"{out}/data/{build}/raw/{name}")
                   for name, df in sources.items()}
     raw = {name: future.result() for name, future in stored.items()}
+    versions.commit(spark, out, {"build": build})
     for name, df in raw.items():
         df.createOrReplaceTempView(name)
     return _row_counts({name: raw[name] for name in SOURCE_NAMES})
@@ -85,29 +92,60 @@ def stage_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Build the seven staging tables, write each in full under
     ``out/staging`` and report the rows per staged table."""
     models = Models.from_folder(spark, root)
-    publish_group(models, STAGING, out)
+    build = versions.new_folder()
+    publish_group(models, STAGING, f"{out}/data/{build}")
+    versions.commit(spark, out, {"build": build})
     return _row_counts({name: getattr(models, name) for name in STAGING})
 
 
 def build_warehouse(spark: SparkSession, root: str, out: str,
                     as_of: str = DEFAULT_AS_OF) -> tuple[Models, DataFrame]:
     """Build and publish every layer; return the stored models and the quality report."""
+    build = versions.new_folder()
+    folder = f"{out}/data/{build}"
     sources = read_sources(spark, root)
     for name, df in sources.items():
         publish(df, "raw", name)
     models = Models(sources, as_of)
     for group in GROUPS:
-        publish_group(models, group, out)
+        publish_group(models, group, folder)
         if "dim_customer" in group:
             models.customer_health = models.dim_customer
-    spine = publish(time_spine(spark), "warehouse", "time_spine", out)
+    spine = publish(time_spine(spark), "warehouse", "time_spine", folder)
     models.time_spine = spine
     checked = {name: getattr(models, name) for name in WAREHOUSE + MARTS}
     checked["time_spine"] = spine
-    report = write_table(quality_report(checked), f"{out.rstrip('/')}/quality/quality_report")
+    report = write_table(quality_report(checked), f"{folder}/quality/quality_report")
+    versions.commit(spark, out, {"build": build, "as_of": as_of})
     return models, report
 
 
+class StoredModels(Models):
+    """Models of a finished build in ``folder``; each table is opened on first use."""
+
+    def __init__(self, sources: Sources, as_of: str, folder: str):
+        super().__init__(sources, as_of)
+        self.folder = folder
+
+    def __getattribute__(self, name: str):
+        if name == "customer_health":
+            name = "dim_customer"
+        if name in PUBLISHED and name not in self.__dict__:
+            path = f"{self.folder}/{layer_of(name)}/{name}"
+            self.__dict__[name] = self.sources.spark.read.parquet(path)
+        return super().__getattribute__(name)
+
+
+def published_models(spark: SparkSession, root: str, out: str) -> Models:
+    """The current build under ``out``, so that reports read stored tables
+    instead of building them again. Models that a build doesn't store come
+    from the sources in ``root``."""
+    state = versions.current(spark, out)
+    if state is None:
+        raise FileNotFoundError(f"no finished build at {out}")
+    return StoredModels(Sources(spark, root), state["as_of"], f"{out}/data/{state['build']}")
+
+
 def warehouse_build(spark: SparkSession, root: str, out: str,
                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Full build; returns one row per published table with its layer, row

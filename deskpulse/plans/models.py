@@ -29,20 +29,6 @@ class Models:
     def from_folder(cls, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> "Models":
         return cls(Sources(spark, root), as_of)
 
-    @classmethod
-    def from_published(cls, spark: SparkSession, root: str, out: str,
-                       as_of: str = DEFAULT_AS_OF) -> "Models":
-        """Models read back from a finished build under ``out``, so reports
-        run off stored tables instead of rebuilding them. ``as_of`` must be
-        the one the build used."""
-        from deskpulse.plans.build import GROUPS, layer_of
-        models = cls.from_folder(spark, root, as_of)
-        for group in GROUPS:
-            for name in group:
-                setattr(models, name, spark.read.parquet(f"{out.rstrip('/')}/{layer_of(name)}/{name}"))
-        models.customer_health = models.dim_customer
-        return models
-
     # staging
     @cached_property
     def stg_companies(self) -> DataFrame:

@@ -1,29 +1,28 @@
-"""Writers: warehouse tables, serving tables and atomic replacement."""
+"""Writers: warehouse tables and versioned serving tables."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskpulse.functions.exprs import ym
+from deskpulse.sources import versions
 
 # Layers published as views (nothing computed) and as stored tables.
 VIEW_LAYERS = ("raw", "staging")
 TABLE_LAYERS = ("staging", "warehouse", "mart")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in full (replacing earlier output, never appending) and
-    return it read back, so later steps start from the stored copy instead of
-    recomputing its lineage."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a folder that doesn't exist yet and return it read
+    back, so later steps start from the stored copy instead of recomputing its
+    lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
@@ -37,50 +36,26 @@ def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> Da
     return out
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def replace_atomically(df_writer_fn, spark: SparkSession, path: str) -> str | None:
-    """Write a new version next to ``path`` and swap it in with renames.
-
-    Readers see either the old table or the new one. The replaced version is
-    moved aside (its new location is returned), never deleted here."""
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df_writer_fn(staging)
-    fs, target, jvm = _fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    previous = None
-    if fs.exists(target):
-        previous = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
-        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous)):
-            raise OSError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        raise OSError(f"could not move {staging} to {path}")
-    return previous
-
-
 # Target bytes per write task and rows per file for serving tables.
 TARGET_TASK_BYTES = 256 * 1024 * 1024
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Partition column of rows that a serving table stores but doesn't show.
+LISTED = "listed"
+
 
 def planned_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
     """Tasks needed for ``df`` at about ``target_bytes`` each, from Catalyst's
-    size estimate of the plan, and at least the cluster's parallelism."""
-    spark = df.sparkSession
-    floor = spark.sparkContext.defaultParallelism
+    size estimate of the plan."""
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size >= 1 << 62:
         # No estimate (Spark reports an unbounded size): use the shuffle setting.
-        return max(floor, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(floor, -(-size // target_bytes))
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-size // target_bytes))
 
 
-def serving_layout(df: DataFrame, time_col: str, key: str,
-                   partitions: int | None = None) -> DataFrame:
+def serving_layout(df: DataFrame, time_col: str, key: str, partitions: int | None = None,
+                   partition_by: Sequence[str] = ("ym",)) -> DataFrame:
     """Add the ``ym`` partition key and lay rows out for serving reads.
 
     Rows are range-partitioned on (ym, company_id, time, key) and sorted
@@ -92,25 +67,60 @@ def serving_layout(df: DataFrame, time_col: str, key: str,
     # (exact repeats of a log row), so even a huge group of copies is split
     # over tasks; it only orders rows that are otherwise tied.
     out = df.withColumn("ym", ym(time_col)).withColumn("_spread", F.rand(17))
-    order = ["ym", "company_id", time_col, key, "_spread"]
+    order = [*partition_by, "company_id", time_col, key, "_spread"]
     n = partitions or planned_partitions(df)
     return out.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
 
 
+def write_months(df: DataFrame, path: str, time_col: str, key: str,
+                 partitions: int | None = None) -> tuple[str, list[str], str]:
+    """Write rows to a new folder of a serving table, which no reader sees
+    before a commit. Returns the folder, the months in it and the schema."""
+    partition_by = ["ym", LISTED] if LISTED in df.columns else ["ym"]
+    laid = serving_layout(df, time_col, key, partitions, partition_by)
+    folder = versions.new_folder()
+    target = f"{path}/data/version={folder}"
+    (laid.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(*partition_by).parquet(target))
+    months = [name[len("ym="):] for name in versions.children(df.sparkSession, target)
+              if name.startswith("ym=")]
+    return folder, months, laid.schema.json()
+
+
+def read_months(spark: SparkSession, path: str, state: dict,
+                months: Iterable[str] | None = None) -> DataFrame:
+    """Every stored row of some months (by default all) of one version."""
+    schema = StructType.fromJson(json.loads(state["schema"]))
+    wanted = state["months"] if months is None else months
+    folders = [f"{path}/data/version={folder}/ym={month}"
+               for month in sorted(wanted) for folder in state["months"][month]]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", f"{path}/data")
+                 .parquet(*folders).select(*schema.names))
+
+
 def write_serving_table(df: DataFrame, path: str, time_col: str, key: str,
                         partitions: int | None = None) -> DataFrame:
     """Write a serving table partitioned by ``ym`` and sorted by company,
-    time and key within partitions, replacing any earlier table atomically;
+    time and key within partitions, replacing any earlier table at once;
     return the rows as stored."""
-    laid = serving_layout(df, time_col, key, partitions)
-    replace_atomically(lambda p: laid.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-                       .partitionBy("ym").parquet(p), df.sparkSession, path)
+    path = path.rstrip("/")
+    folder, months, schema = write_months(df, path, time_col, key, partitions)
+    # Batches that a refresh stream already applied stay marked, so that
+    # replaying one doesn't add its rows to the new table.
+    applied = (versions.current(df.sparkSession, path) or {}).get("applied", {})
+    versions.commit(df.sparkSession, path, {"schema": schema, "applied": applied,
+                                            "months": {m: [folder] for m in months}})
     return read_serving_table(df.sparkSession, path)
 
 
 def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a serving table; ``ym`` is recovered as an integer column and
-    filters on it prune whole partitions."""
-    df = spark.read.parquet(path)
-    hidden = [c for c in df.columns if c.startswith("_")]
-    return df.drop(*hidden).withColumn("ym", F.col("ym").cast("int"))
+    """The current version of a serving table. Filters on ``ym`` prune whole
+    partitions. A reader keeps the version it started with."""
+    path = path.rstrip("/")
+    state = versions.current(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"no serving table at {path}")
+    df = read_months(spark, path, state)
+    return df.filter(LISTED).drop(LISTED) if LISTED in df.columns else df

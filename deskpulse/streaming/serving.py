@@ -5,158 +5,148 @@ Structured Streaming query reads them with a checkpoint, and every
 micro-batch is merged into the serving table with ``foreachBatch``:
 
 * threads and customers are versioned: the batch's rows and the stored rows
-  of the ``ym`` partitions they touch are reduced to the newest version per
-  id, and only those partitions are rewritten (dynamic partition overwrite).
-  Replaying a batch gives the same partitions, so a restart after a failure
-  is safe. Customers keep a companion table of newest versions, spam
-  included, so that a late clean version never revives a user already
-  flagged as spam.
-* breaches are a log: each batch lands in its own ``arrival_batch``
-  sub-partition inside the ``ym`` partition of each row, written with
-  dynamic overwrite, so a replayed batch replaces its own files and no row
-  lands twice.
+  of the months they touch are reduced to the newest version per id, and only
+  those months are written anew. Customers flagged as spam stay stored but
+  unlisted, so that a late clean version never revives them.
+* breaches are a log: each batch adds a folder to the months of its rows, and
+  a month with many folders is written as one again.
+
+The commit that makes a batch's folders current also records the batch. A stop
+at any point leaves the table as it was before the batch or after it, and a
+replayed batch that was already applied changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.functions.exprs import ym
-from deskpulse.operators.staging import (latest_by_key, not_spam, shape_customers, shape_threads,
-                                         stg_sla_breaches)
+from deskpulse.operators.staging import (known_clean, latest_by_key, shape_customers,
+                                         shape_threads, stg_sla_breaches)
+from deskpulse.sources import versions
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
-from deskpulse.sources.sinks import MAX_RECORDS_PER_FILE, read_serving_table, serving_layout
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _write_partitions(df: DataFrame, path: str, time_col: str, key: str,
-                      touched: list[int], partition_cols=("ym",)) -> None:
-    """Rewrite exactly the ``touched`` ym partitions of ``path`` with ``df``."""
-    spark = df.sparkSession
-    laid = serving_layout(df, time_col, key)
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-         .partitionBy(*partition_cols).parquet(path))
-    present = {r.ym for r in df.select(ym(time_col).alias("ym")).distinct().collect()}
-    empty = spark.createDataFrame([], df.schema)
-    for value in sorted(set(touched) - present):
-        # A partition whose last row went away still has to be replaced.
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/ym={value}")
-
-
-def merge_latest_versions(batch: DataFrame, serving_path: str, key: str, time_col: str,
-                          keep: Callable[[DataFrame], DataFrame] | None = None,
-                          state_path: str | None = None,
-                          fixed_partition_time: bool = False) -> None:
-    """Fold shaped rows of one batch into a versioned serving table.
+from deskpulse.sources.sinks import LISTED, read_months, write_months
 
-    ``batch`` holds shaped source rows (several versions per id allowed).
-    The partitions touched are those of the batch's rows plus those holding
-    stored rows of the same ids, in case a version moved partition; finding
-    the latter scans the stored id column. When every version of an id is
-    known to carry the same ``time_col`` (a thread's creation time, say),
-    ``fixed_partition_time`` skips that scan. The list of touched months is
-    small (months, not rows), so it is collected to the driver to prune the
-    read. The merged rows are checkpointed before they overwrite files they
-    were read from."""
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    state = state_path or serving_path
-    batch = batch.withColumn("ym", ym(time_col))
-    touched_df = batch.select("ym")
-    base = None
-    if _exists(spark, state) and not fixed_partition_time:
-        stored = read_serving_table(spark, state)
-        moved = stored.join(batch.select(key).distinct(), key, "left_semi").select("ym")
-        touched_df = touched_df.unionByName(moved)
-    touched = sorted(r.ym for r in touched_df.distinct().collect())
-    if _exists(spark, state):
-        base = read_serving_table(spark, state).filter(F.col("ym").isin(touched))
-    candidates = batch if base is None else base.unionByName(batch.select(*base.columns))
-    newest = latest_by_key(candidates, key, "updated_at").drop("ym").checkpoint(eager=True)
-    if state_path is not None:
-        _write_partitions(newest, state_path, time_col, key, touched)
-    visible = newest if keep is None else keep(newest)
-    _write_partitions(visible, serving_path, time_col, key, touched)
-
-
-def append_log_rows(batch: DataFrame, epoch_id: int, serving_path: str, time_col: str,
-                    key: str) -> None:
-    """Land one batch of log rows exactly once, in the ym partition of each row."""
-    if batch.isEmpty():
-        return
-    laid = serving_layout(batch, time_col, key).withColumn("arrival_batch", F.lit(int(epoch_id)))
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-         .partitionBy("ym", "arrival_batch").parquet(serving_path))
+# Source bytes per micro-batch (a larger single file is a batch of its own).
+BATCH_BYTES = 64 * 1024 ** 3
+# Folders that a month of a log may have before a batch joins them.
+MAX_FOLDERS = 8
 
+NEW_TABLE = {"schema": None, "months": {}, "applied": {}}
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
-def _stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int):
-    return (spark.readStream.schema(SOURCE_SCHEMAS[name])
-                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                 .parquet(source_dir))
 
+def _months_of(df: DataFrame) -> set[str]:
+    """The months in the ``ym`` column, as partition names. Months are few,
+    however many rows there are."""
+    return {NO_MONTH if r.ym is None else str(r.ym) for r in df.select("ym").distinct().collect()}
 
-def _run(query_builder, checkpoint_path: str, fn) -> StreamingQuery:
-    q = (query_builder.writeStream.foreachBatch(fn)
-                      .option("checkpointLocation", checkpoint_path)
-                      .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+
+def _commit(spark: SparkSession, path: str, state: dict, months: dict, schema: str,
+            stream: str, epoch: int) -> None:
+    versions.commit(spark, path, {"schema": schema, "months": months,
+                                  "applied": state["applied"] | {stream: epoch}})
+
+
+def merge_latest_versions(batch: DataFrame, epoch: int, stream: str, path: str, key: str,
+                          time_col: str, listed: Column | None = None) -> None:
+    """Fold shaped rows of one batch into a versioned serving table.
+
+    ``batch`` holds shaped source rows (several versions per id allowed) and
+    ``listed`` says which newest versions readers see. Months touched are those
+    of the batch's rows and those with stored rows of the same ids, in case a
+    version moved to another month: that reads the id column of the other months."""
+    spark, path = batch.sparkSession, path.rstrip("/")
+    state = versions.current(spark, path) or NEW_TABLE
+    if state["applied"].get(stream, -1) >= epoch or batch.isEmpty():
+        return
+    if state["months"] and (listed is None) == (f'"{LISTED}"' in state["schema"]):
+        raise ValueError(f"the table at {path} marks listed rows differently")
+    touched = _months_of(batch.select(ym(time_col).alias("ym")))
+    others = set(state["months"]) - touched
+    if others:
+        stored = read_months(spark, path, state, others).select(key, "ym")
+        touched |= _months_of(stored.join(batch.select(key), key, "left_semi"))
+    rows = batch
+    if touched & set(state["months"]):
+        stored = read_months(spark, path, state, touched & set(state["months"]))
+        rows = stored.select(*batch.columns).unionByName(batch)
+    newest = latest_by_key(rows, key, "updated_at")
+    if listed is not None:
+        newest = newest.withColumn(LISTED, listed)
+    folder, written, schema = write_months(newest, path, time_col, key)
+    months = {m: f for m, f in state["months"].items() if m not in touched}
+    _commit(spark, path, state, months | {m: [folder] for m in written}, schema, stream, epoch)
+
+
+def append_log_rows(batch: DataFrame, epoch: int, stream: str, path: str, time_col: str,
+                    key: str) -> None:
+    """Land one batch of log rows exactly once, in the month of each row."""
+    spark, path = batch.sparkSession, path.rstrip("/")
+    state = versions.current(spark, path) or NEW_TABLE
+    if state["applied"].get(stream, -1) >= epoch or batch.isEmpty():
+        return
+    months = state["months"]
+    full = {m for m in _months_of(batch.select(ym(time_col).alias("ym")))
+            if len(months.get(m, [])) >= MAX_FOLDERS}
+    rows = batch
+    if full:
+        rows = read_months(spark, path, state, full).select(*batch.columns).unionByName(batch)
+    folder, written, schema = write_months(rows, path, time_col, key)
+    added = {m: [folder] if m in full else [*months.get(m, []), folder] for m in written}
+    _commit(spark, path, state, months | added, schema, stream, epoch)
+
+
+def _refresh(spark: SparkSession, source_dir: str, name: str, checkpoint_path: str,
+             batch_bytes: int, apply) -> StreamingQuery:
+    """Run ``apply(batch, epoch, stream)`` on everything that has arrived. The
+    stream's id is the one that its checkpoint keeps, so a new checkpoint
+    counts as a new stream."""
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        stream = json.loads(versions.read_text(spark, f"{checkpoint_path}/metadata"))["id"]
+        apply(batch, epoch, stream)
+
+    arrived = (spark.readStream.schema(SOURCE_SCHEMAS[name])
+                    .option("maxBytesPerTrigger", batch_bytes).parquet(source_dir))
+    query = (arrived.writeStream.foreachBatch(on_batch)
+                    .option("checkpointLocation", checkpoint_path)
+                    .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
 
 
 def refresh_serving_threads(spark: SparkSession, source_dir: str, serving_path: str,
-                            checkpoint_path: str, max_files_per_trigger: int = 1,
-                            fixed_partition_time: bool = False) -> StreamingQuery:
+                            checkpoint_path: str,
+                            batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Fold newly arrived thread versions into the serving threads table; the
-    newest ``updated_at`` per thread wins whatever the arrival order. Set
-    ``fixed_partition_time`` when versions never change a thread's creation
-    time, to skip the per-batch scan of stored thread ids."""
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_latest_versions(shape_threads(batch), serving_path, "thread_id", "created_at",
-                              fixed_partition_time=fixed_partition_time)
-    return _run(_stream(spark, source_dir, "threads", max_files_per_trigger), checkpoint_path,
-                apply)
+    newest ``updated_at`` per thread wins whatever the arrival order."""
+    def apply(batch: DataFrame, epoch: int, stream: str) -> None:
+        merge_latest_versions(shape_threads(batch), epoch, stream, serving_path, "thread_id",
+                              "created_at")
+    return _refresh(spark, source_dir, "threads", checkpoint_path, batch_bytes, apply)
 
 
 def refresh_serving_customers(spark: SparkSession, source_dir: str, serving_path: str,
-                              checkpoint_path: str, max_files_per_trigger: int = 1,
-                              fixed_partition_time: bool = False) -> StreamingQuery:
+                              checkpoint_path: str,
+                              batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Fold newly arrived user versions into the serving customers table; a
-    newest version flagged as spam (or with a NULL flag) removes the user.
-    ``fixed_partition_time`` as for threads."""
-    state_path = f"{checkpoint_path.rstrip('/')}/newest_versions"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_latest_versions(shape_customers(batch), serving_path, "customer_id", "created_at",
-                              keep=not_spam, state_path=state_path,
-                              fixed_partition_time=fixed_partition_time)
-    return _run(_stream(spark, source_dir, "customers", max_files_per_trigger),
-                f"{checkpoint_path.rstrip('/')}/stream", apply)
+    newest version flagged as spam (or with a NULL flag) removes the user."""
+    def apply(batch: DataFrame, epoch: int, stream: str) -> None:
+        merge_latest_versions(shape_customers(batch), epoch, stream, serving_path, "customer_id",
+                              "created_at", listed=known_clean())
+    return _refresh(spark, source_dir, "customers", checkpoint_path, batch_bytes, apply)
 
 
 def refresh_serving_breaches(spark: SparkSession, source_dir: str, serving_path: str,
-                             checkpoint_path: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                             checkpoint_path: str,
+                             batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Append newly arrived breach rows to the serving breaches table, each
-    source row exactly once, late rows in the partition of their own time."""
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        append_log_rows(stg_sla_breaches(batch), epoch_id, serving_path, "breached_at",
+    source row exactly once, late rows in the month of their own time."""
+    def apply(batch: DataFrame, epoch: int, stream: str) -> None:
+        append_log_rows(stg_sla_breaches(batch), epoch, stream, serving_path, "breached_at",
                         "breach_id")
-    return _run(_stream(spark, source_dir, "sla_breaches", max_files_per_trigger),
-                checkpoint_path, apply)
-
-
-def read_serving_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a log-style serving table without its arrival-batch bookkeeping."""
-    return read_serving_table(spark, path).drop("arrival_batch")
+    return _refresh(spark, source_dir, "sla_breaches", checkpoint_path, batch_bytes, apply)

@@ -217,14 +217,19 @@ def test_scd2_merge_insert_update_repeat_delete(spark):
 
 def test_reports_run_off_a_published_build(spark, duck_cache, folder, tmp_path):
     from deskpulse.plans import analyses
-    from deskpulse.plans.build import build_warehouse
+    from deskpulse.plans.build import build_warehouse, published_models
     out = str(tmp_path / "wh")
     build_warehouse(spark, folder, out)
-    stored = Models.from_published(spark, folder, out)
+    stored = published_models(spark, folder, out)
     assert_same_rows(analyses.intervention_list(stored.dim_company), duck_cache(folder),
                      analyses.INTERVENTION_LIST_SQL)
     plan = stored.dim_company._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+    # A second build replaces the first when it is complete; readers keep theirs.
+    build_warehouse(spark, folder, out)
+    again = published_models(spark, folder, out)
+    assert again.folder != stored.folder
+    assert again.dim_company.count() == stored.dim_company.count()
 
 
 def test_status_from_snapshot_history_agrees_on_completed_months(spark, folder, tmp_path):

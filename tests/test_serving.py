@@ -1,4 +1,4 @@
-"""Serving tables: layout, atomic replacement, partition pruning and the
+"""Serving tables: layout, replacement at once, partition pruning and the
 incremental refresh streams (restart, replay, late rows, spam)."""
 
 import glob
@@ -6,12 +6,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from deskpulse.operators import staging
 from deskpulse.plans import company_queries
+from deskpulse.sources import versions
 from deskpulse.sources.readers import read_source, source_path
-from deskpulse.sources.sinks import read_serving_table, write_serving_table
+from deskpulse.sources.sinks import LISTED, read_serving_table, write_serving_table
 from deskpulse.streaming import serving
 from tests.builders import rows, ts
 from tests.conftest import _sort_key, data_dir, rows_of_spark
@@ -33,22 +35,57 @@ def test_export_layout(spark, threads, tmp_path):
     stored = write_serving_table(staging.stg_threads(threads), path, "created_at", "thread_id")
     same(stored, staging.stg_threads(threads).withColumn(
         "ym", (F.year("created_at") * 100 + F.month("created_at")).cast("int")))
-    parts = sorted(os.path.basename(p) for p in glob.glob(f"{path}/ym=*"))
+    parts = sorted(os.path.basename(p) for p in glob.glob(f"{path}/data/*/ym=*"))
     assert parts and all(p.startswith("ym=") for p in parts)
-    for f in glob.glob(f"{path}/ym=*/*.parquet"):
+    for f in glob.glob(f"{path}/data/*/ym=*/*.parquet"):
         t = pq.read_table(f, columns=["company_id", "created_at", "thread_id"]).to_pylist()
         keys = [(r["company_id"] is not None, r["company_id"] or "", r["created_at"],
                  r["thread_id"]) for r in t]
         assert keys == sorted(keys), f"{f} is not sorted by company, time and id"
 
 
-def test_export_replaces_table_atomically(spark, threads, tmp_path):
+class Stopped(Exception):
+    pass
+
+
+def stop_at(monkeypatch, step):
+    """Make the next write end as if the job had been stopped there."""
+    commit, write = versions.commit, serving.write_months
+
+    def stopped(*args):
+        monkeypatch.undo()
+        if step == "after the commit":
+            commit(*args)
+        raise Stopped
+
+    def half_written(*args):
+        monkeypatch.undo()
+        write(*args)
+        raise Stopped
+    if step == "after the data":
+        monkeypatch.setattr(serving, "write_months", half_written)
+    else:
+        monkeypatch.setattr(versions, "commit", stopped)
+
+
+STEPS = ("after the data", "before the commit", "after the commit")
+
+
+def test_readers_find_the_old_table_until_the_new_one_is_whole(spark, threads, tmp_path,
+                                                               monkeypatch):
     path = str(tmp_path / "threads")
-    first = staging.stg_threads(threads).limit(10)
-    write_serving_table(first, path, "created_at", "thread_id")
-    second = write_serving_table(staging.stg_threads(threads), path, "created_at", "thread_id")
-    assert second.count() == staging.stg_threads(threads).count()
-    assert glob.glob(f"{path}.replaced-*"), "the replaced version is kept aside"
+    old = staging.stg_threads(threads).limit(10)
+    before = write_serving_table(old, path, "created_at", "thread_id")
+    stop_at(monkeypatch, "before the commit")
+    with pytest.raises(Stopped):
+        write_serving_table(staging.stg_threads(threads), path, "created_at", "thread_id")
+    assert read_serving_table(spark, path).count() == 10
+    after = write_serving_table(staging.stg_threads(threads), path, "created_at", "thread_id")
+    assert after.count() == staging.stg_threads(threads).count()
+    assert before.count() == 10, "a reader keeps the version it started with"
+    # The stopped write's folder is in no version; the first table still is.
+    assert len(versions.unused_folders(spark, path)) == 1
+    assert len(versions.unused_folders(spark, path, keep=1)) == 2
 
 
 def test_company_query_prunes_serving_partitions(spark, threads, tmp_path):
@@ -76,11 +113,70 @@ def test_thread_refresh_equals_export_after_restart_and_replay(spark, threads, t
     want = staging.stg_threads(threads).withColumn(
         "ym", (F.year("created_at") * 100 + F.month("created_at")).cast("int"))
     same(read_serving_table(spark, out), want)
-    # Replaying already applied rows changes nothing.
-    serving.merge_latest_versions(staging.shape_threads(rest), out, "thread_id", "created_at")
+    # The same rows from another stream change nothing either.
+    serving.merge_latest_versions(staging.shape_threads(rest), 0, "again", out, "thread_id",
+                                  "created_at")
     same(read_serving_table(spark, out), want)
 
 
+REFRESHES = {
+    "threads": (serving.refresh_serving_threads, staging.stg_threads, "created_at"),
+    "customers": (serving.refresh_serving_customers, staging.stg_customers, "created_at"),
+    "sla_breaches": (serving.refresh_serving_breaches, staging.stg_sla_breaches, "breached_at"),
+}
+
+
+@pytest.mark.parametrize("step", STEPS)
+@pytest.mark.parametrize("name", REFRESHES)
+def test_a_stopped_refresh_goes_on_without_loss_or_repeats(spark, tmp_path, monkeypatch, name,
+                                                           step):
+    refresh, stage, time_col = REFRESHES[name]
+    source = read_source(spark, source_path(data_dir("odd"), name), name)
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
+    source.repartition(2, F.xxhash64(*source.columns)).write.parquet(landing)
+    refresh(spark, landing, out, ck)
+    source.limit(0).write.mode("append").parquet(landing)
+    more = source.filter(F.xxhash64(*source.columns) % 3 == 0)
+    more.write.mode("append").parquet(landing)
+    stop_at(monkeypatch, step)
+    with pytest.raises(StreamingQueryException):
+        refresh(spark, landing, out, ck)
+    refresh(spark, landing, out, ck)
+    arrived = source.unionByName(more)
+    same(read_serving_table(spark, out), stage(arrived).withColumn(
+        "ym", (F.year(time_col) * 100 + F.month(time_col)).cast("int")))
+
+
+def test_many_small_files_arrive_in_one_batch(spark, threads, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
+    threads.repartition(50).write.parquet(landing)
+    query = serving.refresh_serving_threads(spark, landing, out, ck)
+    assert query.lastProgress["batchId"] == 0
+    files = glob.glob(f"{out}/data/*/ym=*/*.parquet")
+    assert len(files) == len(glob.glob(f"{out}/data/*/ym=*"))
+
+
+def test_months_with_many_batches_are_written_as_one_again(spark, tmp_path):
+    out = str(tmp_path / "serving")
+    one = staging.stg_sla_breaches(rows(spark, "sla_breaches", {}))
+    for epoch in range(serving.MAX_FOLDERS + 2):
+        serving.append_log_rows(one, epoch, "log", out, "breached_at", "breach_id")
+    assert read_serving_table(spark, out).count() == serving.MAX_FOLDERS + 2
+    assert [len(f) for f in versions.current(spark, out)["months"].values()] == [2]
+
+
+def test_refresh_goes_on_from_an_exported_customer_table(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
+    flagged = rows(spark, "customers", dict(id="u1"),
+                   dict(id="u2", is_spam=True, updated_at=ts("2024-05-01 00:00:00")))
+    newest = staging.shape_customers(flagged).withColumn(LISTED, staging.known_clean())
+    write_serving_table(newest, out, "created_at", "customer_id")
+    rows(spark, "customers", dict(id="u2", updated_at=ts("2024-04-01 00:00:00"))
+         ).write.parquet(landing)
+    serving.refresh_serving_customers(spark, landing, out, ck)
+    assert [r.customer_id for r in read_serving_table(spark, out).collect()] == ["u1"]
+
+
 def test_late_older_version_does_not_replace_newer(spark, tmp_path):
     landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
     new = rows(spark, "threads", dict(status="done", updated_at=ts("2026-09-03 00:00:00")))
@@ -117,23 +213,10 @@ def test_breach_refresh_lands_each_row_once(spark, tmp_path):
     _land(spark, breaches, landing, 3)
     serving.refresh_serving_breaches(spark, landing, out, ck)
     serving.refresh_serving_breaches(spark, landing, out, ck)
-    got = serving.read_serving_log(spark, out)
+    got = read_serving_table(spark, out)
     want = staging.stg_sla_breaches(breaches).withColumn(
         "ym", (F.year("breached_at") * 100 + F.month("breached_at")).cast("int"))
     same(got, want)
-    # Replaying batch 0 replaces its own files instead of adding rows.
-    batch0 = spark.read.parquet(out).filter("arrival_batch = 0").drop("ym", "arrival_batch")
-    serving.append_log_rows(batch0, 0, out, "breached_at", "breach_id")
-    same(serving.read_serving_log(spark, out), want)
-
-
-def test_fixed_partition_time_gives_the_same_table(spark, threads, tmp_path):
-    landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
-    _land(spark, threads, landing, 3)
-    serving.refresh_serving_threads(spark, landing, out, ck, fixed_partition_time=True)
-    want = staging.stg_threads(threads).withColumn(
-        "ym", (F.year("created_at") * 100 + F.month("created_at")).cast("int"))
-    same(read_serving_table(spark, out), want)
 
 
 def test_a_version_that_moves_month_leaves_its_old_partition(spark, tmp_path):
