@@ -3,8 +3,10 @@ rows are made up for the test."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from deskpulse import jobs
 from deskpulse.plans.models import Models
 from tests.builders import sources
 
@@ -42,3 +44,35 @@ def test_hot_account_keeps_every_thread(spark):
         assert agents["a_hot"] == 300 and sum(agents.values()) == 900
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [jobs.fact_threads, jobs.dim_customer])
+def test_largest_account_is_split_in_the_join(spark, tmp_path, job):
+    """Thresholds are lowered so that a few thousand rows count as very large."""
+    root = str(tmp_path)
+    made = sources(spark, companies=[dict(id=f"c{i}") for i in range(50)], tenants=[{}],
+                   customers=[{}], threads=[{}])
+    number = F.col("id").cast("string")
+    account = F.when(F.col("id") % 3 == 0, "c0").otherwise(
+        F.concat(F.lit("c"), (F.col("id") % 50).cast("string")))
+    for name in ("companies", "tenants"):
+        made[name].write.parquet(f"{root}/{name}.parquet")
+    for name in ("threads", "customers"):
+        row = made[name].drop("id", "company_id")
+        (spark.range(0, 60000, 1, 8).withColumn("company_id", account).withColumn("id", number)
+              .join(F.broadcast(row)).select(*made[name].columns)
+              .write.parquet(f"{root}/{name}.parquet"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        joined = job(spark, root)
+        assert len(joined.collect()) == 60000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
