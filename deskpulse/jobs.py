@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import DEFAULT_AS_OF
-from deskpulse.operators import history, quality, revenue, staging, support
+from deskpulse.operators import customers, history, quality, revenue, staging, support
 from deskpulse.plans import analyses as A
 from deskpulse.plans import build, company_queries, metrics
 from deskpulse.plans.models import Models
@@ -354,6 +354,18 @@ def metrics_request(spark: SparkSession, root: str, fact: str = "fact_threads",
     return metrics.metrics(getattr(models(spark, root), fact), list(names), list(by), grain, where)
 
 
+def business_review(spark: SparkSession, root: str) -> DataFrame:
+    """Support load, SLA breaches, new users and revenue side by side, per
+    month and account tier."""
+    m = models(spark, root)
+    facts = {"threads": m.thread_days, "sla": m.fact_sla_performance,
+             "customers": m.customer_health, "mrr": m.fact_mrr_monthly}
+    return metrics.combined_metrics(
+        facts, ["thread_volume", "resolution_rate", "avg_first_response_time", "sla_breach_count",
+                "new_customer_acquisitions", "active_mrr", "net_new_mrr"],
+        ["company_tier"], "month")
+
+
 # Per-account queries
 def thread_metrics_api(spark: SparkSession, root: str) -> DataFrame:
     return company_queries.thread_metrics(models(spark, root).stg_threads)
@@ -432,6 +444,13 @@ def serving_export_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 
 # History
+def customer_health_history(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end health of every user, to follow users at risk over time."""
+    sources = models(spark, root).sources
+    return customers.customer_health_history(staging.shape_customers(sources["customers"]),
+                                             staging.shape_threads(sources["threads"]))
+
+
 def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Monthly type-2 snapshot runs from 2023-02-01 to 2026-10-01.
 

@@ -3,13 +3,15 @@ dimension and the health mart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse import DEFAULT_AS_OF
 from deskpulse.functions.exprs import (as_of_literal, count_if, exact_quantile, mean_of_tenths,
                                        pct, r1)
-from deskpulse.operators.staging import (STG_COMPANIES_SQL, STG_CUSTOMERS_SQL,
+from deskpulse.operators.staging import (latest_by_key, not_spam, STG_COMPANIES_SQL, STG_CUSTOMERS_SQL,
                                          STG_SLA_BREACHES_SQL, STG_TENANTS_SQL, STG_THREADS_SQL)
 
 HEALTH_STATUSES = ("churned", "at_risk", "needs_attention", "idle", "healthy", "new")
@@ -36,13 +38,14 @@ def customer_thread_signals(threads: DataFrame) -> DataFrame:
                         F.min("created_at").alias("first_thread_at")))
 
 
-def health_status(as_of: str, idle_days: int = 60, escalation_limit: int = 2,
+def health_status(as_of: str | Column, idle_days: int = 60, escalation_limit: int = 2,
                   open_limit: int = 5):
     """Six-way health, first match wins: churned, at_risk (more than
     ``escalation_limit`` escalations), needs_attention (more than ``open_limit``
     open threads), idle (last thread before ``as_of - idle_days``), healthy
     (active), otherwise new."""
-    cutoff = as_of_literal(as_of) - F.expr(f"INTERVAL {int(idle_days)} DAYS")
+    now = as_of_literal(as_of) if isinstance(as_of, str) else as_of
+    cutoff = now - F.expr(f"INTERVAL {int(idle_days)} DAYS")
     return (F.when(F.col("is_churned"), "churned")
              .when(F.col("escalated_threads") > escalation_limit, "at_risk")
              .when(F.col("open_threads") > open_limit, "needs_attention")
@@ -92,6 +95,66 @@ def customer_health(customers: DataFrame, companies: DataFrame, threads: DataFra
         "created_at", "updated_at", "tenant_ref")
 
 
+def customer_health_history(customers: DataFrame, threads: DataFrame,
+                            as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Health of every current user at the end of each month, from the user's
+    first month to the last one that ended by ``as_of``.
+
+    Both inputs are shaped rows with all their versions. A version counts from
+    its ``updated_at`` until the next one. It adds its open and escalated
+    threads in the first month and takes them off in the second, so the history
+    is a running sum over a user's months and no version is repeated for the
+    months it lasts. Before a user's first version, that version's status holds."""
+    def month(time) -> Column:
+        return F.trunc(F.to_date(time), "month")
+
+    last = F.add_months(month(as_of_literal(as_of)), -1)
+    first = month(F.coalesce("created_at", "updated_at"))
+    months = (not_spam(latest_by_key(customers, "customer_id", "updated_at"))
+              .filter(first <= last)
+              .select("customer_id", "company_id",
+                      F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                      F.lit(True).alias("shown")))
+    statuses = customers.select(
+        "customer_id", month("updated_at").alias("month"),
+        F.struct("updated_at", "is_churned", "is_active").alias("status"))
+    versions = Window.partitionBy("thread_id").orderBy(F.col("updated_at").asc_nulls_first())
+    since = F.coalesce("updated_at", "created_at", F.lit(dt.datetime(1970, 1, 1)))
+
+    def change(time, sign: int, thread_at: Column) -> Column:
+        return F.struct(month(time).alias("month"),
+                        (sign * (~F.col("is_resolved")).cast("int")).alias("open"),
+                        (sign * F.col("is_escalated").cast("int")).alias("escalated"),
+                        thread_at.alias("thread_at"))
+
+    changes = (threads.dropDuplicates(["thread_id", "updated_at"])
+               .withColumn("_next", F.lead("updated_at").over(versions))
+               .select("customer_id", F.inline(F.array(
+                   change(since, 1, F.col("created_at")),
+                   change("_next", -1, F.lit(None).cast("timestamp")))))
+               # The newest version has no end.
+               .filter(F.col("month").isNotNull()))
+    monthly = (months.unionByName(statuses, True).unionByName(changes, True)
+               .groupBy("customer_id", "month")
+               .agg(F.max("shown").alias("shown"), F.max("company_id").alias("company_id"),
+                    F.sum("open").alias("open"), F.sum("escalated").alias("escalated"),
+                    F.max("thread_at").alias("thread_at"), F.max("status").alias("newest"),
+                    F.min("status").alias("oldest")))
+    user = Window.partitionBy("customer_id")
+    so_far = user.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    status = F.coalesce(F.max("newest").over(so_far), F.min("oldest").over(user))
+    return (monthly.select(
+                "customer_id", "company_id", "month", "shown", status.alias("status"),
+                F.coalesce(F.sum("open").over(so_far), F.lit(0)).alias("open_threads"),
+                F.coalesce(F.sum("escalated").over(so_far), F.lit(0)).alias("escalated_threads"),
+                F.max("thread_at").over(so_far).alias("last_thread_at"))
+            .filter("shown")
+            .select("customer_id", "company_id", "month", "status.is_active", "status.is_churned",
+                    "open_threads", "escalated_threads", "last_thread_at")
+            .withColumn("health_status",
+                        health_status(F.add_months("month", 1).cast("timestamp"))))
+
+
 def dim_customer(customers: DataFrame, companies: DataFrame, tenants: DataFrame,
                  threads: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per current user with account, workspace, thread signals and health.

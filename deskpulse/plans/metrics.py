@@ -10,8 +10,9 @@ answered with a single ``groupBy().agg()``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,6 +145,22 @@ def metrics(fact: DataFrame, names: Sequence[str], by: Sequence[str] = (),
     return g.select(*([grain] if grain else []), *by, *outputs)
 
 
+def combined_metrics(facts: Mapping[str, DataFrame], names: Sequence[str],
+                     by: Sequence[str] = (), grain: str | None = None) -> DataFrame:
+    """Metrics of several models side by side, for dimensions and a grain that
+    all of them have. ``facts`` holds the fact of each model by its name.
+
+    Every fact is aggregated first; only those small results meet. Periods and
+    dimension values that one model lacks are kept, with NULL for its metrics."""
+    keys = [*([grain] if grain else []), *by]
+    parts = []
+    for model in dict.fromkeys(model_of(n).name for n in names):
+        own = [n for n in names if model_of(n).name == model]
+        parts.append(metrics(facts[model], own, by, grain))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy(*keys).agg(*[F.max(n).alias(n) for n in names])
+
+
 def metric_sql(fact_sql: str, time_column: str, grain: str | None, by: Sequence[str],
                outputs: Sequence[tuple[str, str]], where: str | None = None) -> str:
     """Reference SQL (DuckDB) for one metric request, used by the tests."""

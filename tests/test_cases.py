@@ -5,9 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from deskpulse import jobs
 from deskpulse.operators import agents, quality, revenue, sla, staging
+from deskpulse.operators.customers import customer_health_history
+from deskpulse.plans.metrics import combined_metrics
 from deskpulse.plans.models import Models
 from tests.builders import rows, sources, ts
+from tests.conftest import data_dir
 
 
 def collect(df, *cols):
@@ -269,3 +273,48 @@ def test_mrr_copies_count_once_as_movements(spark):
     assert (feb.active_companies, feb.active_mrr, feb.new_companies, feb.new_mrr) == (
         3, Decimal("150.000"), 1, Decimal("50.000"))
     assert (mar.churned_companies, mar.churned_mrr) == (1, Decimal("50.000"))
+
+
+def test_health_history_follows_thread_and_user_versions(spark):
+    day = "2026-{} 00:00:00".format
+    threads = rows(spark, "threads", *[
+        dict(id=f"t{i}", status=status, is_escalated=True, created_at=ts(day("06-10")),
+             updated_at=ts(day(changed)))
+        for i in range(3) for status, changed in (("todo", "06-10"), ("todo", "06-10"),
+                                                  ("done", "08-02"))])
+    threads = threads.unionByName(rows(
+        spark, "threads", dict(id="moved", customer_id="u1", status="todo", is_escalated=False,
+                               created_at=ts(day("07-01")), updated_at=ts(day("07-01"))),
+        dict(id="moved", customer_id="u2", status="todo", is_escalated=False,
+             created_at=ts(day("07-01")), updated_at=ts(day("09-01")))))
+    users = rows(spark, "customers",
+                 dict(id="u1", created_at=ts(day("05-20")), updated_at=ts(day("06-01"))),
+                 dict(id="u1", created_at=ts(day("05-20")), updated_at=ts(day("09-30")),
+                      status="churned"))
+    got = customer_health_history(staging.shape_customers(users), staging.shape_threads(threads))
+    assert [(str(r.month)[:7], r.open_threads, r.escalated_threads, r.health_status)
+            for r in got.orderBy("month").collect()] == [
+        ("2026-05", 0, 0, "healthy"), ("2026-06", 3, 3, "at_risk"), ("2026-07", 4, 3, "at_risk"),
+        ("2026-08", 1, 3, "at_risk"), ("2026-09", 0, 3, "churned")]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_last_month_of_health_history_is_the_current_health(spark, name):
+    got = jobs.customer_health_history(spark, data_dir(name)).filter("month = '2026-09-01'")
+    want = jobs.dim_customer(spark, data_dir(name)).filter("created_at < '2026-10-01'")
+    columns = ["customer_id", "open_threads", "escalated_threads", "last_thread_at",
+               "health_status"]
+    assert want.count() > 0
+    assert got.select(columns).exceptAll(want.select(columns)).count() == 0
+    assert want.select(columns).exceptAll(got.select(columns)).count() == 0
+
+
+def test_metrics_of_several_models_side_by_side(spark):
+    m = Models(sources(spark, threads=[dict(id="t1"), dict(id="t2")], companies=[{}],
+                       company_monthly_status=[dict(snapshot_month=dt.date(2026, 9, 1)),
+                                               dict(snapshot_month=dt.date(2026, 8, 1))]))
+    got = combined_metrics({"threads": m.thread_days, "mrr": m.fact_mrr_monthly},
+                           ["active_mrr", "thread_volume"], grain="month")
+    assert [(str(r.month), float(r.active_mrr), r.thread_volume)
+            for r in got.orderBy("month").collect()] == [
+        ("2026-08-01", 100.0, None), ("2026-09-01", 100.0, 2)]
