@@ -8,6 +8,8 @@ again, so a lost executor costs no more than the stage at hand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,29 +18,40 @@ from deskpulse.llm.jobs import read
 from deskpulse.session import run_folder
 
 
+def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame],
+               condition: str) -> DataFrame:
+    """The documents that meet ``condition`` on the columns that ``judge`` adds.
+
+    Meanwhile other columns have neutral names, so that none is overwritten by
+    an added one.
+    """
+    plain = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    judged = judge(docs.select(*[F.col(f"`{c}`").alias(name) for c, name in plain.items()]))
+    return judged.where(condition).select(*[F.col(name).alias(c) for c, name in plain.items()])
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = quality_rules.fit(docs, read(spark, folder, "labels"))
-    judged = quality_rules.judge(docs, model)
-    return judged.where("kept").select(docs.columns)
+    return keep_where(docs, lambda d: quality_rules.judge(d, model), "kept")
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier expects to be bad."""
     model = quality_classifier.fit(docs, read(spark, folder, "labels"))
-    return quality_classifier.score(docs, model).where("predicted = 1").select(docs.columns)
+    return keep_where(docs, lambda d: quality_classifier.score(d, model), "predicted = 1")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate class."""
-    found = near_duplicates.find_near_duplicates(spark, docs)
-    return docs.join(found.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep the first document of each near-duplicate class, and one of repeated rows."""
+    return near_duplicates.keep_one_of_each(spark, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain passages of benchmark items."""
-    found = decontaminate.find_passages(spark, docs, read(spark, folder, "benchmark"))
-    return found.where(F.size("hit_items") == 0).select(docs.columns)
+    benchmark = read(spark, folder, "benchmark")
+    return keep_where(docs, lambda d: decontaminate.find_passages(spark, d, benchmark),
+                      "size(hit_items) = 0")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from deskpulse.llm.batches import add_columns, sorted_groups, utf8
 from deskpulse.llm.components import connected_components
@@ -201,20 +202,13 @@ def verified_links(groups: DataFrame, threshold: float) -> DataFrame:
     return groups.mapInArrow(run, "id long, texts long, documents long, root long")
 
 
-def find_near_duplicates(spark: SparkSession, documents: DataFrame,
-                         threshold: float = THRESHOLD) -> DataFrame:
-    """The near-duplicate class and the number of links of every document.
+def _content(text: str) -> Column:
+    """A digest that stands for the whole text."""
+    return F.unhex(F.sha2(text, 256))
 
-    Two texts are linked when their sets of five-word shingles have a Jaccard
-    coefficient of at least ``threshold`` (0.8; lower ones need more bands).
-    Returns ``doc_id``, ``class_id`` (the smallest id among all documents that
-    links and equal texts connect), ``copy_of`` (the smallest id with the same
-    text), ``n_links`` (linked texts that differ from this one) and
-    ``n_partners`` (other documents linked to this one, equal texts included).
-    Texts without words, null and empty ones among them, stand alone. Rows with
-    a null id are dropped, as no result could name them; repeated rows are
-    returned as often as they came.
-    """
+
+def _classified(spark: SparkSession, documents: DataFrame, threshold: float) -> DataFrame:
+    """The result of ``find_near_duplicates`` with the digest of each text."""
     folder = run_folder(spark, "near-duplicates")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -230,7 +224,7 @@ def find_near_duplicates(spark: SparkSession, documents: DataFrame,
 
     rows = (documents.where("doc_id is not null")
             .select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                    F.unhex(F.sha2("text", 256)).alias("content")))
+                    _content("text").alias("content")))
     signed = stored(add_columns(rows, ["text"], "size int, signature binary", start,
                                 keep=["doc_id", "content"]), "signatures")
     texts = stored(
@@ -280,7 +274,43 @@ def find_near_duplicates(spark: SparkSession, documents: DataFrame,
         "classes")
     none = F.lit(0).cast("long")
     return (signed.select("doc_id", "content").join(known, "content", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+            .select("doc_id", "content", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("copy_of", "doc_id").alias("copy_of"),
                     F.coalesce("n_links", none).alias("n_links"),
                     F.coalesce("n_partners", none).alias("n_partners")))
+
+
+def find_near_duplicates(spark: SparkSession, documents: DataFrame,
+                         threshold: float = THRESHOLD) -> DataFrame:
+    """The near-duplicate class and the number of links of every document.
+
+    Two texts are linked when their sets of five-word shingles have a Jaccard
+    coefficient of at least ``threshold`` (0.8; lower ones need more bands).
+    Returns ``doc_id``, ``class_id`` (the smallest id among all documents that
+    links and equal texts connect), ``copy_of`` (the smallest id with the same
+    text), ``n_links`` (linked texts that differ from this one) and
+    ``n_partners`` (other documents linked to this one, equal texts included).
+    Texts without words, null and empty ones among them, stand alone. Rows with
+    a null id are dropped, as no result could name them; repeated rows are
+    returned as often as they came.
+    """
+    return _classified(spark, documents, threshold).drop("content")
+
+
+def keep_one_of_each(spark: SparkSession, documents: DataFrame,
+                     threshold: float = THRESHOLD) -> DataFrame:
+    """The documents without near duplicates: of each class the one with the smallest id stays.
+
+    Of rows with the same id and text, one stays, also where the id is null.
+    Texts without words and rows with a null id are in no class. All columns
+    are returned as they came.
+    """
+    keys = ["__id", "__content"]
+    surplus = (_classified(spark, documents, threshold).where("doc_id != class_id")
+               .select(F.col("doc_id").alias("__id"), F.col("content").alias("__content")))
+    first = Window.partitionBy(*keys).orderBy(*keys)
+    return (documents.withColumns({"__id": F.col("doc_id").cast("long"),
+                                   "__content": _content("text")})
+            .join(surplus, keys, "left_anti")
+            .withColumn("__row", F.row_number().over(first)).where("__row = 1")
+            .select(*[F.col(f"`{c}`") for c in documents.columns]))

@@ -32,7 +32,9 @@ MARKING = 10.0
 # Shares of words are taken of this many words at least, so that one word can't condemn a line.
 LEAST_WORDS = 50
 MOST_WORDS_HELD = 500_000
-MIN_PROBABILITY = 0.5
+# A missed toxic text costs more than a second look at a clean one, so a text is
+# flagged before its toxicity is likelier than not.
+FLAGGED_FROM = 0.3
 
 
 def parts(word: str) -> list[str]:
@@ -147,9 +149,9 @@ def grade(documents: DataFrame, model: OrdinalModel | None,
     """Add ``expected_severity``, ``severity`` (0 to 2), ``toxic_probability`` and ``toxic``.
 
     ``expected_severity`` is the mean grade under the model, ``severity`` the
-    highest grade that is likelier reached than not, ``toxic`` whether that is
-    above 0. Null and empty texts have no words and are graded by the
-    thresholds alone. Without a model all is 0.
+    highest grade that is likelier reached than not, ``toxic`` whether the
+    probability of grade 1 or more is at least 0.3. Null and empty texts have no
+    words and are graded by the thresholds alone. Without a model all is 0.
     """
     def start():
         held = WordWeights(model.weights if model else {})
@@ -157,9 +159,9 @@ def grade(documents: DataFrame, model: OrdinalModel | None,
         def compute(texts):
             p = [model.at_least(words_of(t), held) if model else np.zeros(1)
                  for t in texts.to_pylist()]
-            level = [int((q >= MIN_PROBABILITY).sum()) for q in p]
+            level = [int((q >= 0.5).sum()) for q in p]
             return ([float(q.sum()) for q in p], level, [float(q[0]) for q in p],
-                    [k > 0 for k in level])
+                    [bool(q[0] >= FLAGGED_FROM) for q in p])
         return compute
 
     return add_columns(documents, ["text"], "expected_severity double, severity int, "

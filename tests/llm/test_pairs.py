@@ -77,3 +77,32 @@ def test_stages_keep_columns_and_clean_documents(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
     assert set(kept.columns) == set(docs.columns)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(30))
+
+
+def test_repeated_rows_and_ids_leave_one_document_each(spark):
+    word = lambda r: "".join(r.choice("abcdefghij") for _ in range(5))
+    a, b, c = (" ".join(word(random.Random(k * 1000 + i)) for i in range(60)) for k in range(3))
+    rows = [(5, a), (5, a), (5, b), (3, b), (None, c), (None, c), (7, None), (7, None), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("text", "doc_id")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(
+        [(5, a), (3, b), (None, c), (7, None), (8, None), (9, "")], key=repr)
+
+
+def test_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
+    r = random.Random(6)
+    word = lambda: "".join(r.choice("abcdefghij") for _ in range(5))
+    columns = ["kept", "Predicted", "hit_items", "n_words", "content"]
+    leak = " ".join(word() for _ in range(20))
+    rows = [(i, " ".join(word() for _ in range(60)) + (" " + leak if i == 3 else ""), *columns)
+            for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *columns])
+    folder = str(tmp_path)
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    assert docs.columns == ["doc_id", "text", *columns]
+    assert sorted(map(tuple, docs.collect())) == [row for row in rows if row[0] != 3]
