@@ -13,7 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import DEFAULT_AS_OF
-from deskpulse.operators import customers, history, quality, revenue, staging, support
+from deskpulse.operators import (agents, customers, history, quality, revenue, staging,
+                                 support)
 from deskpulse.plans import analyses as A
 from deskpulse.plans import build, company_queries, metrics
 from deskpulse.plans.models import Models
@@ -354,16 +355,27 @@ def metrics_request(spark: SparkSession, root: str, fact: str = "fact_threads",
     return metrics.metrics(getattr(models(spark, root), fact), list(names), list(by), grain, where)
 
 
+def metrics_across_facts(spark: SparkSession, root: str,
+                         names: tuple[str, ...] = (
+                             "thread_volume", "resolution_rate", "avg_first_response_time",
+                             "sla_breach_count", "new_customer_acquisitions", "active_mrr",
+                             "net_new_mrr", "logo_churn_rate"),
+                         by: tuple[str, ...] = ("company_tier",), grain: str = "month") -> DataFrame:
+    """Any named metrics of several facts side by side, by dimensions and a
+    grain that all of them have; others are refused."""
+    m = models(spark, root)
+    facts = {"threads": m.thread_days if "region" not in by else m.fact_threads,
+             "sla": m.fact_sla_performance, "customers": m.customer_health,
+             "mrr": m.fact_mrr_monthly}
+    return metrics.combined_metrics(facts, names, by, grain)
+
+
 def business_review(spark: SparkSession, root: str) -> DataFrame:
     """Support load, SLA breaches, new users and revenue side by side, per
     month and account tier."""
-    m = models(spark, root)
-    facts = {"threads": m.thread_days, "sla": m.fact_sla_performance,
-             "customers": m.customer_health, "mrr": m.fact_mrr_monthly}
-    return metrics.combined_metrics(
-        facts, ["thread_volume", "resolution_rate", "avg_first_response_time", "sla_breach_count",
-                "new_customer_acquisitions", "active_mrr", "net_new_mrr"],
-        ["company_tier"], "month")
+    return metrics_across_facts(spark, root, (
+        "thread_volume", "resolution_rate", "avg_first_response_time", "sla_breach_count",
+        "new_customer_acquisitions", "active_mrr", "net_new_mrr"))
 
 
 # Per-account queries
@@ -407,6 +419,13 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def relationship_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every table once, then count broken references between them."""
+    m = models(spark, root)
+    build.publish_group(m, build.STAGING, run_folder(spark, "relationships"))
+    return quality.relationship_report({name: getattr(m, name) for name in build.STAGING})
+
+
 # Builds and publication
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
@@ -472,6 +491,18 @@ def company_monthly_status_build(spark: SparkSession, root: str,
     return write_table(status, f"{run_folder(spark, 'monthly_status')}/company_monthly_status")
 
 
+def cohort_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How much of its MRR at signup each cohort still pays."""
+    m = models(spark, root)
+    return revenue.cohort_revenue_retention(m.stg_companies, m.stg_company_snapshots)
+
+
+def agent_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Open threads per agent at the end of each day."""
+    return agents.agent_backlog_daily(
+        staging.shape_threads(models(spark, root).sources["threads"]))
+
+
 def expansion_contraction_mrr(spark: SparkSession, root: str) -> DataFrame:
     """MRR gained and lost by accounts that stayed active in their tier."""
     return revenue.expansion_contraction_mrr(models(spark, root).stg_company_snapshots)

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.exprs import count_if, monday, month_first_day, r1, ratio
+from deskpulse import DEFAULT_AS_OF
+from deskpulse.functions.exprs import as_of_literal, count_if, monday, month_first_day, r1, ratio
 from deskpulse.operators.staging import STG_SLA_BREACHES_SQL, STG_THREADS_SQL
 from deskpulse.operators.support import quantile_block, speed_block
 
@@ -68,6 +69,40 @@ def fact_agent_daily(threads: DataFrame, breaches: DataFrame, window_rows: int =
         .alias("rolling_7d_avg_ttr_mins"))
 
 
+def agent_backlog_daily(versions: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open threads per agent at the end of every UTC day, from thread versions.
+
+    ``versions`` holds every staged version of the threads. The newest version
+    of a day gives the thread's state at its end; before its first version a
+    thread counts as open. Each version becomes one span of days. Equal spans
+    of an agent are summed before they are spread over their days, so the work
+    doesn't grow with threads times days."""
+    last_day = F.date_sub(F.to_date(as_of_literal(as_of)), 1)
+    w = Window.partitionBy("thread_id").orderBy(F.col("updated_at").asc_nulls_last())
+    created, updated = F.to_date("created_at"), F.to_date("updated_at")
+
+    def span(cond, start, until):
+        end = F.least(F.coalesce(F.date_sub(until, 1), last_day), last_day)
+        return F.when(cond, F.struct(start.alias("start"), end.alias("end")))
+
+    spans = (versions.select("thread_id", "assigned_agent_id", "is_resolved", "is_high_priority",
+                             "created_at", "updated_at")
+             .withColumns({"_first": F.row_number().over(w) == 1,
+                           "_next": F.to_date(F.lead("updated_at").over(w))})
+             .withColumn("span", F.explode(F.array(
+                 span(F.col("_first"), created, updated),
+                 span(~F.coalesce("is_resolved", F.lit(False)), F.when(updated.isNotNull(), F.greatest(created, updated)),
+                      F.col("_next")))))
+             .filter(F.col("span.start") <= F.col("span.end"))
+             .groupBy(F.col("assigned_agent_id").alias("agent_id"), "span")
+             .agg(F.count(F.lit(1)).alias("n"), count_if(F.col("is_high_priority")).alias("high"),
+                  F.min("created_at").alias("oldest")))
+    return (spans.withColumn("activity_date", F.explode(F.sequence("span.start", "span.end")))
+            .groupBy("activity_date", "agent_id")
+            .agg(F.sum("n").alias("open_threads"), F.sum("high").alias("high_priority_open"),
+                 F.min("oldest").alias("oldest_created_at")))
+
+
 def workload_status(open_threads: str = "open_threads"):
     """Workload class by open threads: overloaded > 20, busy > 12, normal > 5, else light."""
     o = F.col(open_threads)
@@ -204,3 +239,20 @@ SELECT t.agent_id, t.agent_name, total_threads, open_threads, resolved_threads,
        last_active_date
 FROM t LEFT JOIN l ON t.agent_id = l.agent_id
 """
+
+# The state of every thread on every day, one by one.
+AGENT_BACKLOG_DAILY_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(created_at) AS DATE), DATE '2026-09-30',
+                                     INTERVAL 1 DAY)) AS DATE) AS d FROM threads),
+states AS (
+  SELECT d, t.*, updated_at < d + INTERVAL 1 DAY AS known
+  FROM days JOIN threads t ON created_at < d + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY d, id ORDER BY known DESC,
+    CASE WHEN known THEN updated_at END DESC, updated_at) = 1)
+SELECT d AS activity_date, assigned_agent_id AS agent_id, count(*) AS open_threads,
+       count(*) FILTER (WHERE priority IN ('urgent', 'high')) AS high_priority_open,
+       min(created_at) AS oldest_created_at
+FROM states WHERE NOT known OR status IS DISTINCT FROM 'done'
+GROUP BY 1, 2
+"""

@@ -33,6 +33,50 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
               .agg(F.count(F.lit(1)).alias("n")))
 
 
+# Key column of each staged table that others refer to, and who refers to it by that column.
+REFERENCES = {
+    "stg_companies": ("company_id", ("stg_tenants", "stg_customers", "stg_threads",
+                                     "stg_thread_events", "stg_sla_breaches",
+                                     "stg_company_snapshots")),
+    "stg_tenants": ("tenant_id", ("stg_customers", "stg_threads")),
+    "stg_customers": ("customer_id", ("stg_threads", "stg_thread_events", "stg_sla_breaches")),
+    "stg_threads": ("thread_id", ("stg_thread_events", "stg_sla_breaches")),
+}
+
+
+def relationship_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per reference between staged tables: rows, NULLs and orphans.
+
+    Every table is read once and reduced to its distinct references with their
+    row counts. Only those meet the parents' keys, in one join for all
+    references, so a key that owns many rows is no heavier than others."""
+    columns: dict[str, list] = {}
+    for parent, (key, children) in REFERENCES.items():
+        for child in children:
+            columns.setdefault(child, []).append((key, parent))
+    names = ["model", "column_name", "parent_model"]
+    spark = tables["stg_companies"].sparkSession
+    every = spark.createDataFrame([(m, c, p) for m, refs in columns.items() for c, p in refs],
+                                  ", ".join(f"{n} string" for n in names))
+    found = reduce(DataFrame.unionByName, [
+        tables[model].select(F.inline(F.array(*[
+            F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
+                     F.lit(p).alias("parent_model"), F.col(c).alias("value")) for c, p in refs])))
+        .groupBy(*names, "value").agg(F.count(F.lit(1)).alias("n")) for model, refs in columns.items()])
+    keys = reduce(DataFrame.unionByName, [
+        tables[parent].filter(F.col(key).isNotNull())
+        .select(F.lit(parent).alias("parent_model"), F.col(key).alias("value"), F.lit(True).alias("known"))
+        for parent, (key, _) in REFERENCES.items()])
+    null, orphan = F.col("value").isNull(), F.col("value").isNotNull() & F.col("known").isNull()
+    counts = (found.join(keys, ["parent_model", "value"], "left").groupBy(*names)
+              .agg(F.sum("n").alias("row_count"), F.sum(F.when(null, F.col("n"))).alias("null_rows"),
+                   F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+                   F.count(F.when(orphan, 1)).alias("orphan_keys")))
+    return every.join(counts, names, "left").select(*names, *[
+        F.coalesce(c, F.lit(0)).alias(c)
+        for c in ("row_count", "null_rows", "orphan_rows", "orphan_keys")])
+
+
 @dataclass(frozen=True)
 class Check:
     model: str
