@@ -20,7 +20,7 @@ from deskpulse import DEFAULT_AS_OF
 from deskpulse.operators.quality import quality_report
 from deskpulse.plans.models import Models
 from deskpulse.sources import versions
-from deskpulse.sources.readers import Sources, read_sources, time_spine
+from deskpulse.sources.readers import Sources, read_csv_source, read_sources, time_spine
 from deskpulse.sources.schemas import SOURCE_NAMES
 from deskpulse.sources.sinks import publish, write_table
 
@@ -76,7 +76,13 @@ def load_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Read the seven sources with their declared schemas (a missing column or
     a changed type fails the job), write each unchanged as a raw table under
     ``out/raw`` and report the rows read per table."""
-    sources = read_sources(spark, root)
+    raw = store_raw(spark, read_sources(spark, root), out)
+    return _row_counts({name: raw[name] for name in SOURCE_NAMES})
+
+
+def store_raw(spark: SparkSession, sources: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Write each source unchanged under ``out/raw``, all as one version, and
+    return the stored tables, which are also registered as views."""
     build = versions.new_folder()
     with ThreadPoolExecutor(max_workers=4) as pool:
         stored = {name: pool.submit(write_table, df, f"{out}/data/{build}/raw/{name}")
@@ -85,7 +91,21 @@ def load_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
     versions.commit(spark, out, {"build": build})
     for name, df in raw.items():
         df.createOrReplaceTempView(name)
-    return _row_counts({name: raw[name] for name in SOURCE_NAMES})
+    return raw
+
+
+def load_csv_sources(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load the seven sources from ``<root>/<name>.csv`` (a file or a folder of
+    files) into raw tables; return rows and filled values per column."""
+    raw = store_raw(spark, {name: read_csv_source(spark, f"{root}/{name}.csv", name)
+                            for name in SOURCE_NAMES}, out)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(f"_{c}") for c in df.columns])
+        .select("row_count", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_{c}").alias("filled_count"))
+            for c in df.columns])))
+        .select(F.lit(name).alias("table_name"), "column_name", "row_count", "filled_count")
+        for name, df in raw.items()])
 
 
 def stage_sources(spark: SparkSession, root: str, out: str) -> DataFrame:

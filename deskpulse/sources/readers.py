@@ -61,10 +61,16 @@ class Sources(dict):
 def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export (CRLF or LF, ISO-8601 times with ``Z``,
     ``True``/``False`` booleans, empty fields as NULL) with the declared schema.
-    Malformed rows fail the read."""
+    Texts may hold quotes (doubled), commas, backslashes, line breaks and outer
+    blanks. A header that differs from the declared columns or a value of
+    another type fails the read. ``path`` may be a folder of files; each file
+    is read by one task, as quoted line breaks leave no safe place to split."""
     use_utc(spark)
     return (spark.read.schema(SOURCE_SCHEMAS[name])
             .option("header", True)
+            .option("enforceSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
             .option("dateFormat", "yyyy-MM-dd")

@@ -76,6 +76,16 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert got.mrr_usd == 500 and str(got.created_at) == "2024-01-05 08:00:00"
 
 
+@pytest.mark.parametrize("text", [
+    "id,name,tier,domain_name,region,is_active,mrr_usd,created_at\r\nc1,A,pro,,,True,5,2024-01-05T08:00:00Z\r\n",
+    "id,name,tier,domain_name,region,is_active,mrr_usd,created_at,updated_at\r\n"
+    "c1,A,pro,,,True,five,2024-01-05T08:00:00Z,2024-02-01T00:00:00.5Z\r\n"])
+def test_csv_with_missing_column_or_wrong_type_fails(spark, tmp_path, text):
+    (tmp_path / "companies.csv").write_text(text)
+    with pytest.raises(Exception, match="(?i)csv|malformed"):
+        read_csv_source(spark, str(tmp_path / "companies.csv"), "companies").collect()
+
+
 def test_time_spine_covers_both_ends(spark):
     spine = time_spine(spark)
     assert spine.count() == 4018
