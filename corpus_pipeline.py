@@ -37,8 +37,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier expects to be bad."""
-    model = quality_classifier.fit(docs, read(spark, folder, "labels"))
+    """Drop documents that the quality classifier expects to be bad.
+
+    It learns from the whole documents table, as the rules leave few bad examples.
+    """
+    model = quality_classifier.fit(read(spark, folder, "documents"), read(spark, folder, "labels"))
     return keep_where(docs, lambda d: quality_classifier.score(d, model), "predicted = 1")
 
 

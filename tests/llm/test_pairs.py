@@ -99,6 +99,7 @@ def test_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
             for i in range(20)]
     docs = spark.createDataFrame(rows, ["doc_id", "text", *columns])
     folder = str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(
         f"{folder}/benchmark.parquet")
@@ -106,3 +107,22 @@ def test_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
         docs = stage(spark, docs, folder)
     assert docs.columns == ["doc_id", "text", *columns]
     assert sorted(map(tuple, docs.collect())) == [row for row in rows if row[0] != 3]
+
+
+def test_classifier_stage_drops_bad_documents_that_the_rules_keep(spark, tmp_path):
+    r = random.Random(8)
+    text = lambda letters, n: " ".join("".join(r.choice(letters) for _ in range(5)) for _ in range(n))
+    mixed = lambda good, bad: text("abcdefghij", 64 * good) + " " + text("qrstuvwxyz", 64 * bad)
+    # Bad texts have passages of other letters; in the last one it is a small part of the text.
+    rows = [(i, mixed(4, 0) if i % 2 else mixed(3 - i // 2 % 3, 1 + i // 2 % 3)) for i in range(400)]
+    rows.append((1000, mixed(15, 1)))
+    folder = str(tmp_path)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet")
+    ruled = corpus_pipeline.apply_quality_rules(spark, docs, folder)
+    good = set(range(1, 400, 2))
+    assert {row.doc_id for row in ruled.collect()} == good | {1000}
+    kept = corpus_pipeline.classify_quality(spark, ruled, folder)
+    assert {row.doc_id for row in kept.collect()} == good
