@@ -1,15 +1,18 @@
 """Licence notices in documents, found by likeness to known notices.
 
-Every line and every paragraph is normalised to lower-cased words and compared
-with licence templates by the Dice coefficient over distinct word bigrams. Two
-sets can only reach a coefficient when their sizes are close, so most templates
-are ruled out by size before any bigram is compared. Texts without any of the
-bigrams that a match must have are not split at all.
+A notice may stand anywhere in a text, also among other words or across lines.
+Words are lower-cased, and a part of a text is compared with a licence template
+by the Dice coefficient over distinct word bigrams. Parts begin and end where
+runs of the template's bigrams do, as other edges only lower the coefficient.
+Of parts that overlap, the one that agrees most with its template counts. Texts
+without any of the bigrams that a match must have are not split at all.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +20,10 @@ from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
-# Customary notices, by SPDX identifier.
+# Customary notices, by SPDX identifier. Words in brackets must occur in a match.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not '
+    ("Apache-2.0", "Licensed under the Apache License, Version [2].0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version [2].0 (the "License"); you may not '
                    "use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -52,8 +55,13 @@ TEMPLATES = [
 ]
 
 
+def template_words(text: str) -> list[str]:
+    """Lower-cased words, with "v2" and "v. 2" written as "version 2"."""
+    return re.findall(r"[^\W_]+", re.sub(r"\bv[ .]*(?=\d)", "version ", text.lower()))
+
+
 def template_bigrams(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
@@ -68,63 +76,115 @@ def anchors(grams: list[str], min_dice: float) -> set[str]:
 
     A match shares at least a known part of the template's bigrams, so one more
     than it may lack can't all be missing. The longest are chosen, as these are
-    rarest in other texts.
+    rarest in other texts, and those with "version" last, as it has other spellings.
     """
     lacking = int(len(grams) - size_bounds(len(grams), min_dice)[0])
-    return set(sorted(grams, key=len, reverse=True)[:lacking + 1])
+    return set(sorted(grams, key=lambda g: ("version" in g, -len(g)))[:lacking + 1])
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where lambdas refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _notices(tokens: Column, templates: Column, grams_of_all: list[str], min_dice: float) -> Column:
+    """The best matches that don't overlap, among words of which the last of a line ends in \\n."""
+    ends_line = lambda part: F.transform(part, lambda t: t.endswith("\n"))
+
+    def matches(words: Column, grams: Column, hits: Column, t: Column) -> Column:
+        def windows(at: Column) -> Column:
+            numbered = F.transform(at, lambda p, k: F.struct(p.alias("p"), k.alias("k")))
+            starts = F.filter(numbered, lambda x: (x["k"] == 0) | (
+                F.get(at, x["k"] - 1) != x["p"] - 1))
+            ends = F.filter(numbered, lambda x: (x["k"] == F.size(at) - 1) | (
+                F.get(at, x["k"] + 1) != x["p"] + 1))
+            return _with(ends, lambda ends: F.flatten(F.transform(starts, lambda a, run: F.transform(
+                F.filter(F.slice(ends, run + 1, t["most"]), lambda b: (
+                    b["k"] - a["k"] + 1 >= t["least"]) & (b["p"] - a["p"] < t["most"])),
+                lambda b: F.struct(a["p"].alias("start"), b["p"].alias("end"))))))
+
+        def compare(w: Column) -> Column:
+            length = w["end"] - w["start"] + 1
+            # A part shorter than the template takes in the words beside it, up to the
+            # ends of its line or sentence.
+            lacking = F.greatest(t["size"] - length, F.lit(0))
+            before = ends_line(F.reverse(F.slice(tokens, F.greatest(w["start"] - lacking, F.lit(0)) + 1,
+                                                 F.least(lacking, w["start"]))))
+            after = ends_line(F.slice(tokens, w["end"] + 2, lacking))
+            room = lambda part: F.coalesce(F.nullif(F.array_position(part, True), F.lit(0)) - 1,
+                                           F.size(part)).cast("int")
+            found = F.array_distinct(F.slice(grams, w["start"] + 1, length))
+            shared = F.size(F.array_intersect(found, t["grams"]))
+            size = F.greatest(F.size(found), F.least(t["size"], F.size(found) + room(before)
+                                                     + room(after)))
+            complete = F.size(F.array_except(
+                t["required"], F.slice(words, w["start"] + 1, length + 1))) == 0
+            return F.struct((2 * shared - size).alias("agreed"),
+                            F.when(complete, 2.0 * shared / (size + t["size"])).alias("dice"),
+                            t["license"].alias("license"), w["start"].alias("start"),
+                            w["end"].alias("end"))
+
+        own = F.transform(F.filter(hits, lambda h: F.array_contains(t["grams"], h["gram"])),
+                          lambda h: h["at"])
+        return F.filter(F.transform(_with(own, windows), compare), lambda m: m["dice"] >= min_dice)
+
+    def best(found: Column) -> Column:
+        apart = lambda kept, m: ~F.exists(kept, lambda k: (k["start"] <= m["end"])
+                                          & (m["start"] <= k["end"]))
+        return F.aggregate(F.reverse(F.array_sort(found)), F.slice(found, 1, 0),
+                           lambda kept, m: F.when(apart(kept, m), F.concat(kept, F.array(m)))
+                           .otherwise(kept))
+
+    def search(words: Column) -> Column:
+        pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
+                           lambda a, b: F.concat_ws(" ", a, b))
+        return _with(pairs, lambda grams: _with(
+            F.filter(F.transform(grams, lambda g, i: F.struct(i.alias("at"), g.alias("gram"))),
+                     lambda h: h["gram"].isin(grams_of_all)),
+            lambda hits: _with(F.flatten(F.transform(
+                templates, lambda t: matches(words, grams, hits, t))), best)))
+
+    return _with(F.transform(tokens, lambda t: F.translate(t, "\n", "")), search)
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None,
                   min_dice: float = MIN_DICE) -> DataFrame:
     """Add ``licenses``, ``license`` and ``license_dice`` to the documents.
 
-    ``licenses`` lists each licence that a line or paragraph matches, in order
-    of name. ``license`` is the one with the highest coefficient; of equal ones
-    the last by name. Texts that match none, and null or empty ones, have an
-    empty list and nulls. Existing columns of these names are replaced.
+    ``licenses`` lists the licence of each notice in the text, in order of name.
+    ``license`` is the one with the highest coefficient; of equal ones the last
+    by name. Texts that match none, and null or empty ones, have an empty list
+    and nulls. Existing columns of these names are replaced.
     """
-    known = [(name, template_bigrams(text)) for name, text in templates or TEMPLATES]
-    bounds = [size_bounds(len(grams), min_dice) for _, grams in known]
-    least, most = min(b[0] for b in bounds), max(b[1] for b in bounds)
+    known = [(name, template_bigrams(text), text) for name, text in templates or TEMPLATES]
+
+    def described(name: str, grams: list[str], text: str) -> Column:
+        least, most = size_bounds(len(grams), min_dice)
+        required = template_words(" ".join(re.findall(r"\[(.*?)\]", text)))
+        return F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, grams)).alias("grams"),
+                        F.array(*map(F.lit, required)).cast("array<string>").alias("required"),
+                        F.lit(len(grams)).alias("size"),
+                        F.lit(math.ceil(least - 1e-9)).alias("least"),
+                        F.lit(2 * math.ceil(most)).alias("most"))
 
     # Words are runs of digits, a-z and characters beyond ASCII.
     letters = r"0-9a-z\x{80}-\x{10FFFF}"
     lower = F.lower(F.coalesce("text", F.lit("")))
     possible = reduce(Column.__or__, [
         F.col("__flat").contains(gram)
-        for gram in sorted(set().union(*[anchors(grams, min_dice) for _, grams in known]))])
-    plain = F.regexp_replace(lower, rf"[^{letters}\n]+", " ")
-    paragraphs = F.filter(F.split(plain, r"\n ?\n"), lambda p: p.contains("\n"))
-    segments = F.concat(F.split(plain, "\n"), F.transform(
-        paragraphs, lambda p: F.regexp_replace(p, r"[ \n]+", " ")))
-    # Words are one more than bigrams at least; repeats only lower the number of bigrams.
-    words = F.transform(segments, lambda s: F.split(F.trim(s), " "))
-    long_enough = F.filter(words, lambda w: F.size(w) > least)
-
-    def bigrams(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words) - 1)
-        return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), following,
-                                           lambda a, b: F.concat_ws(" ", a, b)))
-
-    candidates = F.filter(F.transform(long_enough, bigrams),
-                          lambda g: F.size(g).between(least, most))
-
-    def best(grams: Column) -> Column:
-        def dice(name: str, template: list[str], low: float, high: float) -> Column:
-            shared = F.size(F.array_intersect(grams, F.array(*map(F.lit, template))))
-            value = 2.0 * shared / (F.size(grams) + len(template))
-            return F.when(F.size(grams).between(low, high) & (value >= min_dice),
-                          F.struct(value.alias("dice"), F.lit(name).alias("license")))
-        return F.array(*[dice(name, grams_, *b)
-                         for (name, grams_), b in zip(known, bounds, strict=True)])
-
-    found = F.when(possible, F.filter(F.flatten(F.transform(candidates, best)),
-                                      lambda m: m.isNotNull()))
+        for gram in sorted(set().union(*[anchors(grams, min_dice) for _, grams, _ in known]))])
+    spelled = F.regexp_replace(lower, rf"(?<![{letters}])v[ .]*(?=[0-9])", "version ")
+    lines = F.regexp_replace(spelled, r"[.!?:;](?=\s)", "\n")
+    plain = F.regexp_replace(F.regexp_replace(lines, rf"[^{letters}\n]+", " "), r" ?\n[ \n]*", "\n ")
+    tokens = F.split(F.concat(F.regexp_replace(plain, r"^[ \n]+|[ \n]+$", ""), F.lit("\n")), " ")
+    found = F.when(possible, _with(tokens, lambda t: _notices(
+        t, F.array(*[described(*k) for k in known]),
+        sorted(set().union(*[grams for _, grams, _ in known])), min_dice)))
+    best = F.array_max(F.transform("__found", lambda m: F.struct(m["dice"], m["license"])))
     return (documents.drop("licenses", "license", "license_dice")
             .withColumn("__flat", F.regexp_replace(lower, f"[^{letters}]+", " "))
             .withColumn("__found", found)
             .withColumns({"licenses": F.coalesce(F.array_sort(F.array_distinct("__found.license")),
                                                  F.array().cast("array<string>")),
-                          "license": F.array_max("__found")["license"],
-                          "license_dice": F.array_max("__found")["dice"]})
+                          "license": best["license"], "license_dice": best["dice"]})
             .drop("__flat", "__found"))

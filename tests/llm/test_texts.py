@@ -200,6 +200,18 @@ def test_licences_are_found_by_likeness(spark):
     assert all(found[i].licenses == [] and found[i].license is None for i in range(len(ODD)))
 
 
+def test_licences_are_found_among_other_words(spark):
+    apache = next(t for n, t in licenses.TEMPLATES if n == "Apache-2.0" and len(t) > 100)
+    texts = ["Copyright 2020 Jane Doe. Released under the MIT License.",
+             prose(1, 300) + " released under the MIT License " + prose(2, 300),
+             prose(3, 40) + " " + apache.replace("file", "nice file") + " " + prose(4, 40),
+             prose(5, 9) + " licensed under\nCC BY-SA 4.0 and released under the MIT License",
+             prose(6, 40) + " released under the MIT licence " + prose(7, 40)]
+    found = by_id(licenses.find_licenses(table(spark, texts)))
+    assert [found[i].licenses for i in range(len(texts))] == [
+        ["MIT"], ["MIT"], ["Apache-2.0"], ["CC-BY-SA-4.0", "MIT"], []]
+
+
 def test_page_language_uses_all_evidence(spark):
     words = {"en": ("the", "house", "with", "water"), "de": ("das", "haus", "mit", "wasser")}
     docs = spark.createDataFrame([(i, prose(i, 80, words[k]), k) for i in range(60)
