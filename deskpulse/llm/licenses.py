@@ -20,6 +20,13 @@ from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:")
+_BSD_2 = (f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this "
+          "list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+          "reproduce the above copyright notice, this list of conditions and the following "
+          "disclaimer in the documentation and/or other materials provided with the distribution.")
+
 # Customary notices, by SPDX identifier. Words in brackets must occur in a match.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version [2].0."),
@@ -33,26 +40,34 @@ TEMPLATES = [
             "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
             "permit persons to whom the Software is furnished to do so, subject to the following "
             "conditions:"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later "
-                "version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its "
+                     "contributors may be used to [endorse] or promote products derived from this "
+                     "software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
-                "v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
-                  "License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                     "International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-                     "International License."),
+                "v. [2].0."),
 ]
+# The last of each has no version, which allows any.
+for _name, _kind, _versions in [
+        ("GPL", "General", {"2.0": "[2]", "3.0": "[3]", "1.0-or-later": None}),
+        ("LGPL", "Lesser General", {"2.1": "[2.1]", "3.0": "[3]", "2.0-or-later": None}),
+        ("AGPL", "Affero General", {"3.0": "[3]", "1.0-or-later": None})]:
+    for _version, _words in _versions.items():
+        TEMPLATES.append((f"{_name}-{_version}", f"This work is licensed under the GNU {_kind} Public "
+                          f"License{f', version {_words}' if _words else ''}."))
+        if _words:
+            TEMPLATES.append((f"{_name}-{_version}", "This program is free software: you can "
+                              "redistribute it and/or modify it under the terms of the GNU "
+                              f"{_kind} Public License as published by the Free Software Foundation, "
+                              f"either version {_words} of the License, or (at your option) any later "
+                              "version."))
+for _name, _kind in [("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-ND", "-NoDerivatives"),
+                     ("BY-NC", "-NonCommercial"), ("BY-NC-SA", "-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "-NonCommercial-NoDerivatives")]:
+    TEMPLATES += [(f"CC-{_name}-4.0", f"Licensed under CC {_name} [4].0."),
+                  (f"CC-{_name}-4.0", "This work is licensed under a Creative Commons "
+                                      f"Attribution{_kind} [4].0 International License.")]
 
 
 def template_words(text: str) -> list[str]:

@@ -212,6 +212,16 @@ def test_licences_are_found_among_other_words(spark):
         ["MIT"], ["MIT"], ["Apache-2.0"], ["CC-BY-SA-4.0", "MIT"], []]
 
 
+def test_each_notice_gives_its_own_licence_only(spark):
+    gnu = "Note: this work is licensed under the GNU {} Public License"
+    more = [("GPL-3.0", gnu.format("General") + " v3"), ("GPL-2.0", gnu.format("General") + ", v. 2.0"),
+            ("GPL-1.0-or-later", gnu.format("General"))]
+    cases = [*licenses.TEMPLATES, *more]
+    found = by_id(licenses.find_licenses(table(
+        spark, [prose(i, 20) + " " + text + " " + prose(i, 20) for i, (_, text) in enumerate(cases)])))
+    assert [found[i].licenses for i in range(len(cases))] == [[name] for name, _ in cases]
+
+
 def test_page_language_uses_all_evidence(spark):
     words = {"en": ("the", "house", "with", "water"), "de": ("das", "haus", "mit", "wasser")}
     docs = spark.createDataFrame([(i, prose(i, 80, words[k]), k) for i in range(60)
