@@ -54,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents that contain passages of benchmark items."""
     benchmark = read(spark, folder, "benchmark")
     return keep_where(docs, lambda d: decontaminate.find_passages(spark, d, benchmark),
-                      "size(hit_items) = 0")
+                      "size(hit_spans) = 0")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -42,14 +42,16 @@ class Patterns:
         self.shift: dict[tuple[bytes, ...], int] = {}
         self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[int]]] = {}
 
-    def add(self, pattern: tuple[bytes, ...], item: int) -> None:
+    def add(self, pattern: tuple[bytes, ...], item: int | None) -> None:
         for end in range(self.block, self.length + 1):
             pair = pattern[end - self.block:end]
             self.shift[pair] = min(self.shift.get(pair, self.jump), self.length - end)
-        self.buckets.setdefault(pattern[-self.block:], {}).setdefault(pattern, set()).add(item)
+        items = self.buckets.setdefault(pattern[-self.block:], {}).setdefault(pattern, set())
+        if item is not None:
+            items.add(item)
 
     def search(self, text: list[bytes]) -> Iterator[tuple[int, set[int]]]:
-        """Start and items of each occurrence, from left to right."""
+        """Start and items of each occurrence, from left to right; items without id are not named."""
         shift, jump, length, block = self.shift, self.jump, self.length, self.block
         end, n = length, len(text)
         while end <= n:
@@ -57,13 +59,13 @@ class Patterns:
             step = shift.get(pair, jump)
             if step == 0:
                 found = self.buckets[pair].get(tuple(text[end - length:end]))
-                if found:
+                if found is not None:
                     yield end - length, found
                 step = 1
             end += step
 
 
-def compile_patterns(items: list[tuple[int, bytes]]) -> list[Patterns]:
+def compile_patterns(items: list[tuple[int | None, bytes]]) -> list[Patterns]:
     """One search per pattern length: ten words, and the lengths of shorter items."""
     by_length: dict[int, Patterns] = {}
     for item, text in items:
@@ -75,10 +77,10 @@ def compile_patterns(items: list[tuple[int, bytes]]) -> list[Patterns]:
     return list(by_length.values())
 
 
-def item_blocks(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[int, bytes]]]:
+def item_blocks(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[int | None, bytes]]]:
     """The items in blocks of bounded size, fetched one partition at a time."""
     block, held = [], 0
-    rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+    rows = benchmark.where("text is not null").select("item_id", "text")
     for item, text in rows.toLocalIterator():
         data = text.encode()
         block.append((item, data))
@@ -108,8 +110,9 @@ def find_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFram
     ``hit_spans`` are the parts of a text, as [start, end) in words, covered by
     benchmark windows, and ``hit_items`` the sorted ids of the items that the
     windows come from. An item of fewer than ten words is one window. Items
-    without words, text or id are never found, equal items all are. Null and
-    empty texts have no words and no hits.
+    without words or text are never found, equal items all are. Words of items
+    without id count as hit, but ``hit_items`` can't name these. Null and empty
+    texts have no words and no hits.
 
     Benchmarks are small next to a corpus. One larger than ``max_words`` is
     searched in several passes with a written table between them, so that a
@@ -117,7 +120,7 @@ def find_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFram
     """
     added = "n_words long, hit_spans array<array<int>>, hit_items array<long>"
 
-    def search(df: DataFrame, block: list[tuple[int, bytes]], first: bool) -> DataFrame:
+    def search(df: DataFrame, block: list[tuple[int | None, bytes]], first: bool) -> DataFrame:
         shared = spark.sparkContext.broadcast(block)
 
         def start():

@@ -126,3 +126,12 @@ def test_classifier_stage_drops_bad_documents_that_the_rules_keep(spark, tmp_pat
     assert {row.doc_id for row in ruled.collect()} == good | {1000}
     kept = corpus_pipeline.classify_quality(spark, ruled, folder)
     assert {row.doc_id for row in kept.collect()} == good
+
+
+def test_passages_of_benchmark_items_without_id_are_dropped(spark, tmp_path):
+    leak = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(None, leak)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"so {leak} twelve"), (2, "so it is")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [2]

@@ -115,7 +115,7 @@ def test_benchmark_passages_equal_a_plain_search(spark, max_words):
     items = [(1, prose(50, 30)), (2, prose(51, 12)), (3, "Only four words here"), (4, None),
              (5, "..."), (6, prose(50, 30)), (None, prose(52, 20))]
     texts = [*ODD, prose(7, 50) + " " + items[0][1].upper().replace(" ", ", ")[20:] + prose(8, 9),
-             "x only FOUR words: here only four words here", items[1][1], prose(9, 400)]
+             "x only FOUR words: here only four words here", items[1][1], prose(9, 400), "x " + items[-1][1]]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
                                  re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -124,13 +124,13 @@ def test_benchmark_passages_equal_a_plain_search(spark, max_words):
     for i, text in enumerate(texts):
         words, hit, which = split(text), set(), set()
         for item, passage in items:
-            pattern = split(passage) if item else []
+            pattern = split(passage)
             n = min(10, len(pattern))
             for a in range(len(pattern) - n + 1 if n else 0):
                 for b in range(len(words) - n + 1):
                     if words[b:b + n] == pattern[a:a + n]:
                         hit |= set(range(b, b + n))
-                        which.add(item)
+                        which |= {item} - {None}
         digest = hashlib.sha256(",".join(sorted(map(str, which))).encode()).hexdigest()
         assert tuple(found[i]) == (i, len(words), len(hit), len(which), digest, bool(hit))
 
