@@ -208,7 +208,12 @@ def _content(text: str) -> Column:
 
 
 def _classified(spark: SparkSession, documents: DataFrame, threshold: float) -> DataFrame:
-    """The result of ``find_near_duplicates`` with the digest of each text."""
+    """The result of ``find_near_duplicates`` with the digest of each text.
+
+    ``class_content`` is the digest of the text that stands for the class. Texts
+    are told apart by a number made from their digest, as one id may come with
+    several texts.
+    """
     folder = run_folder(spark, "near-duplicates")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -231,8 +236,8 @@ def _classified(spark: SparkSession, documents: DataFrame, threshold: float) ->
         signed.where("size > 0").groupBy("content")
         .agg(F.min(F.struct("doc_id", "size", "signature")).alias("first"),
              F.count_distinct("doc_id").alias("copies"))
-        .select("content", F.col("first.doc_id").alias("id"), "first.size", "first.signature",
-                "copies"), "texts")
+        .select("content", F.xxhash64("content").alias("id"), "first.doc_id", "first.size",
+                "first.signature", "copies"), "texts")
 
     # A bucket needs two texts, and of buckets with the same texts one is enough.
     width = 4 * BAND_VALUES
@@ -250,31 +255,35 @@ def _classified(spark: SparkSession, documents: DataFrame, threshold: float) ->
     candidates = connected_components(spark, candidate_links(
         _tiles(buckets, "bucket", F.ceil(F.col("members") / BLOCK_TEXTS)), threshold))
 
-    grouped = stored(candidates.join(texts.select("id", "content", "size", "copies"), "id"),
-                     "candidates")
+    grouped = stored(candidates.join(texts.select("id", "doc_id", "content", "size", "copies"),
+                                     "id"), "candidates")
     blocks = stored(grouped.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS),
         F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("needed")), "blocks")
     members = (grouped.join(blocks, "component")
-               .select("id", "content", "component", "copies", "needed")
-               .join(rows.select(F.col("doc_id").alias("id"), "content", "text"),
-                     ["id", "content"]).drop("content"))
+               .select("id", "doc_id", "content", "component", "copies", "needed")
+               .join(rows, ["doc_id", "content"]).drop("doc_id", "content"))
     links = stored(verified_links(_tiles(members, "component", F.col("needed")), threshold),
                    "links")
 
-    classes = connected_components(spark, links.select(F.col("id").alias("a"),
-                                                       F.col("root").alias("b")))
+    classes = stored(connected_components(spark, links.select(
+        F.col("id").alias("a"), F.col("root").alias("b"))), "components")
+    heads = stored(classes.join(texts.select("id", "doc_id", "content"), "id").groupBy("component")
+                   .agg(F.min(F.struct("doc_id", "content")).alias("head")), "heads")
+    classes = classes.join(heads, "component").select("id", "head")
     counts = links.groupBy("id").agg(F.sum("texts").alias("texts"),
                                      F.sum("documents").alias("documents"))
     known = stored(
-        texts.select("content", "id", "copies").join(classes, "id", "left").join(counts, "id", "left")
-        .select("content", F.coalesce("component", "id").alias("class_id"),
-                F.col("id").alias("copy_of"), F.coalesce("texts", F.lit(0)).alias("n_links"),
+        texts.join(classes, "id", "left").join(counts, "id", "left")
+        .select("content", F.coalesce("head.doc_id", "doc_id").alias("class_id"),
+                F.coalesce("head.content", "content").alias("class_content"),
+                F.col("doc_id").alias("copy_of"), F.coalesce("texts", F.lit(0)).alias("n_links"),
                 (F.coalesce("documents", F.lit(0)) + F.col("copies") - 1).alias("n_partners")),
         "classes")
     none = F.lit(0).cast("long")
     return (signed.select("doc_id", "content").join(known, "content", "left")
-            .select("doc_id", "content", F.coalesce("class_id", "doc_id").alias("class_id"),
+            .select("doc_id", "content", "class_content",
+                    F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("copy_of", "doc_id").alias("copy_of"),
                     F.coalesce("n_links", none).alias("n_links"),
                     F.coalesce("n_partners", none).alias("n_partners")))
@@ -294,7 +303,7 @@ def find_near_duplicates(spark: SparkSession, documents: DataFrame,
     a null id are dropped, as no result could name them; repeated rows are
     returned as often as they came.
     """
-    return _classified(spark, documents, threshold).drop("content")
+    return _classified(spark, documents, threshold).drop("content", "class_content")
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame,
@@ -306,7 +315,8 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame,
     are returned as they came.
     """
     keys = ["__id", "__content"]
-    surplus = (_classified(spark, documents, threshold).where("doc_id != class_id")
+    surplus = (_classified(spark, documents, threshold)
+               .where("doc_id != class_id or content != class_content")
                .select(F.col("doc_id").alias("__id"), F.col("content").alias("__content")))
     first = Window.partitionBy(*keys).orderBy(*keys)
     return (documents.withColumns({"__id": F.col("doc_id").cast("long"),

@@ -135,3 +135,15 @@ def test_passages_of_benchmark_items_without_id_are_dropped(spark, tmp_path):
     docs = spark.createDataFrame([(1, f"so {leak} twelve"), (2, "so it is")], "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert [row.doc_id for row in kept.collect()] == [2]
+
+
+def test_near_copies_of_texts_that_share_an_id_are_found(spark):
+    word = lambda r: "".join(r.choice("abcdefghij") for _ in range(5))
+    a, b, c = (" ".join(word(random.Random(k * 1000 + i)) for i in range(60)) for k in range(3))
+    rows = [(5, a), (5, b), (6, a + " more"), (7, b + " more"), (8, c), (8, c + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(spark, docs).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [
+        (5, 5, 1), (5, 5, 1), (6, 5, 1), (7, 5, 1), (8, 8, 1), (8, 8, 1)]
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(spark, docs).collect()]
+    assert len(kept) == 3 and {(5, a), (5, b)} < set(kept)
