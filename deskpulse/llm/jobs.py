@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.llm import (decontaminate, language_id, licenses, near_duplicates, pieces,
-                           quality_classifier, quality_rules, sharding, toxicity, warc)
+from deskpulse.llm import (decontaminate, language_id, licenses, near_duplicates, phrases, pieces,
+                           quality_classifier, quality_rules, sharding, toxicity, url_filters,
+                           vector_codes, warc)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -78,3 +79,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     model = toxicity.fit(documents, read(spark, folder, "labels"))
     return toxicity.grade(documents, model, keep=["doc_id"])
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of every language in the documents."""
+    return phrases.find_phrases(spark, read(spark, folder, "documents"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code and error of every usable vector, by codebooks learned from all of them."""
+    return vector_codes.compress(spark, read(spark, folder, "embeddings"))
+
+
+def page_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep every web page, judged by its address."""
+    return url_filters.filter_pages(spark, read(spark, folder, "pages"))
