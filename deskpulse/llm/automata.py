@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -24,8 +25,8 @@ def sorted_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     that dictionary. Number 0 is the empty word."""
     coded = pa.concat_arrays([pa.array([b""], pa.binary()), words]).dictionary_encode()
     order = pc.array_sort_indices(coded.dictionary).to_numpy()
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
     return rank[coded.indices.to_numpy()[1:]], coded.dictionary.take(pa.array(order))
 
 
@@ -47,7 +48,7 @@ class Automaton:
     @classmethod
     def build(cls, words: pa.Array, paths: np.ndarray, counts: np.ndarray) -> Automaton:
         """Sort sequences and add up the counts of equal ones."""
-        base, depth = len(words), paths.shape[1]
+        base, depth = np.int64(len(words)), paths.shape[1]
         # Two word numbers fit one sort key.
         keys = [paths[:, i] * base + paths[:, i + 1] if i + 1 < depth else paths[:, i]
                 for i in range(0, depth, 2)]
@@ -56,16 +57,40 @@ class Automaton:
         starts = np.flatnonzero(_changes(paths)[:, -1])
         return cls(words, paths[starts], np.add.reduceat(counts[order], starts))
 
+    @classmethod
+    def of_text(cls, words: pa.Array, groups: np.ndarray, text: np.ndarray) -> Automaton:
+        """Count the sequences of a group and up to four words that start at each word.
+
+        ``text`` holds word numbers with 0 where a sequence ends, and ``groups``
+        the word number of each position's group. A sequence is two pairs of
+        words, so its sort key is made of two pairs' ranks.
+        """
+        base = np.int64(len(words))
+        after = np.append(text[1:], 0)
+        ranks, pairs = pd.factorize(np.append(0, np.where(text > 0, text * base + after, 0)),
+                                    sort=True)
+        first, second = ranks[1:], np.where(after > 0, np.append(ranks[3:], [0, 0])[:len(text)], 0)
+        names, group = np.unique(groups, return_inverse=True)
+        keys = np.sort(((group * len(pairs) + first) * len(pairs) + second)[text > 0])
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        rest, second = np.divmod(keys[starts], len(pairs))
+        group, first = np.divmod(rest, len(pairs))
+        paths = np.empty((len(starts), 5), np.int32)
+        paths[:, 0] = names[group]
+        paths[:, 1], paths[:, 2] = np.divmod(pairs[first], base)
+        paths[:, 3], paths[:, 4] = np.divmod(pairs[second], base)
+        return cls(words, paths, np.diff(np.append(starts, len(keys))))
+
     def cut(self, borders: Sequence[tuple[bytes, ...]]) -> Iterator[tuple[int, Automaton]]:
         """The parts between sorted borders that aren't empty, with their numbers."""
         at = [0, *(self._place(b) for b in borders), len(self.paths)]
+        rank = np.zeros(len(self.words), np.int32)
         for number, (start, end) in enumerate(zip(at[:-1], at[1:])):
             if start < end:
-                used, paths = np.unique(self.paths[start:end], return_inverse=True)
-                if used[0]:
-                    used, paths = np.append(0, used), paths + 1
-                yield number, Automaton(self.words.take(pa.array(used)),
-                                        paths.reshape(-1, self.paths.shape[1]),
+                paths = self.paths[start:end]
+                used = np.union1d(paths, [0])
+                rank[used] = np.arange(len(used))
+                yield number, Automaton(self.words.take(pa.array(used)), rank[paths],
                                         self.counts[start:end])
 
     def path(self, row: int) -> tuple[bytes, ...]:
@@ -83,13 +108,12 @@ class Automaton:
 
     def dump(self) -> bytes:
         """Only the levels' states: words shared with the sequence before take no room."""
-        new = _changes(self.paths)
+        states = [np.flatnonzero(new) for new in _changes(self.paths).T]
         levels = []
-        for level in range(self.paths.shape[1]):
-            states = np.flatnonzero(new[:, level])
-            below = (np.add.reduceat(new[:, level + 1].astype(np.int64), states)
-                     if level + 1 < self.paths.shape[1] else self.counts)
-            levels.append([_small(self.paths[states, level]), _small(below)])
+        for level, (at, following) in enumerate(zip(states, [*states[1:], None])):
+            below = (self.counts if following is None else
+                     np.diff(np.searchsorted(following, np.append(at, len(self.paths)))))
+            levels.append([_small(self.paths[at, level]), _small(below)])
         return zlib.compress(pickle.dumps((self.words.to_pylist(), levels), 5), 1)
 
     @classmethod
@@ -98,7 +122,7 @@ class Automaton:
         paths, below = [], None
         for labels, following in levels:
             paths = [np.repeat(p, below) for p in paths] if below is not None else paths
-            paths.append(labels.astype(np.int64))
+            paths.append(labels.astype(np.int32))
             below = following
         return cls(pa.array(words, pa.binary()), np.stack(paths, 1), below.astype(np.int64))
 
@@ -109,7 +133,7 @@ class Automaton:
             return automata[0]
         numbers, words = sorted_words(pa.concat_arrays([a.words for a in automata]))
         first = np.cumsum([0, *(len(a.words) for a in automata)])
-        paths = np.concatenate([numbers[a.paths + start] for a, start in zip(automata, first)])
+        paths = np.concatenate([numbers[start:][a.paths] for a, start in zip(automata, first)])
         return cls.build(words, paths, np.concatenate([a.counts for a in automata]))
 
     def beginnings(self, wanted: Callable[[int, np.ndarray], np.ndarray]

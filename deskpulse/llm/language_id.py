@@ -20,15 +20,16 @@ from deskpulse.llm.learning import labelled_sample
 from deskpulse.session import run_folder
 
 BUCKETS = 2048
-# Neighbouring trigrams are far from independent: a text counts as this many at most.
-MOST_TRIGRAMS = 40
+# Neighbouring trigrams are far from independent, so each counts for one of these shares.
+TRIGRAM_SHARES = (1.0, 0.5, 0.2, 0.1, 0.05, 0.02, 0.01)
 # Pages' worth of belief in the level above: all pages for a domain, the domain for a host.
 PRIOR_PAGES = 4.0
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Log-probabilities of hashed character trigrams, one row per language."""
+    """Log-probabilities of hashed character trigrams, one row per language,
+    scaled by what one trigram counts for."""
 
     languages: tuple[str, ...]
     table: np.ndarray
@@ -46,22 +47,36 @@ def trigrams(text: bytes) -> np.ndarray:
 def fit(documents: DataFrame, max_rows: int = 4000) -> TrigramModel:
     """Count trigrams in at most ``max_rows`` documents with a known ``lang``.
 
-    Raises ValueError where no document has one.
+    Half of the sample tells which share of a trigram's evidence makes the
+    other half's languages likeliest. Without any known language the model has none.
     """
     def start():
         return lambda texts: ([trigrams(t).astype("<i4").tobytes() for t in utf8(texts)],)
 
     known = documents.select("doc_id", "lang")
     got = add_columns(labelled_sample(documents, known, "lang", max_rows), ["text"],
-                      "grams binary", start, keep=["label"]).toPandas()
-    if got.empty:
-        raise ValueError("no document has a known language")
+                      "grams binary", start, keep=["doc_id", "label"]).toPandas().sort_values("doc_id")
     languages = tuple(sorted(set(got["label"])))
-    counts = np.zeros((len(languages), BUCKETS))
-    for label, grams in zip(got["label"], got["grams"], strict=True):
-        counts[languages.index(label)] += np.frombuffer(grams, "<i4")
-    counts += 0.5
-    return TrigramModel(languages, np.log(counts / counts.sum(1, keepdims=True)))
+    if not languages:
+        return TrigramModel((), np.zeros((0, BUCKETS)))
+    of = np.searchsorted(languages, got["label"])
+    grams = np.frombuffer(b"".join(got["grams"]), "<i4").reshape(-1, BUCKETS)
+
+    def table(rows):
+        counts = np.full((len(languages), BUCKETS), 0.5)
+        np.add.at(counts, of[rows], grams[rows])
+        return np.log(counts / counts.sum(1, keepdims=True))
+
+    # Half of each text's trigrams would be too alike to the other half: whole texts are held back.
+    rows = np.arange(len(got))
+    scores = grams[rows % 2 == 1] @ table(rows[rows % 2 == 0]).T
+    scores -= scores.max(1, keepdims=True, initial=-np.inf)
+    own = scores[np.arange(len(scores)), of[rows % 2 == 1]]
+
+    def fit_of(share):
+        return (share * own - np.log(np.exp(share * scores).sum(1))).sum()
+
+    return TrigramModel(languages, table(rows) * max(TRIGRAM_SHARES, key=fit_of))
 
 
 def visible_text(html: Column) -> Column:
@@ -90,16 +105,22 @@ def identify_languages(spark: SparkSession, pages: DataFrame, model: TrigramMode
     language), ``text_language`` (by the text alone, null without text),
     ``language`` and ``probability``. A page without text is judged by the
     other evidence; of equally likely languages the first by name wins. A
-    page's own text doesn't count towards its host's prior.
+    page's own text doesn't count towards its host's prior. Repeated pages are
+    judged each, and no pages give no rows. A model without languages leaves
+    only what the markup declares, without a probability.
     """
+    if not model.languages:
+        declared = F.nullif("declared", F.lit(""))
+        return address_parts(pages.select("page_id", "url", "html")).select(
+            "page_id", "host", declared.alias("declared"),
+            F.lit(None).cast("string").alias("text_language"), declared.alias("language"),
+            F.lit(None).cast("double").alias("probability"))
     names, folder = model.languages, run_folder(spark, "language-id")
     count = range(len(names))
 
     def start():
         def compute(texts):
-            grams = np.array([trigrams(t) for t in utf8(texts)])
-            n = grams.sum(1, keepdims=True)
-            return (list(grams @ model.table.T / np.maximum(n, 1) * np.minimum(n, MOST_TRIGRAMS)),)
+            return (list(np.array([trigrams(t) for t in utf8(texts)]) @ model.table.T),)
         return compute
 
     def softmax(scores: list[Column]) -> list[Column]:

@@ -227,15 +227,16 @@ def _classified(spark: SparkSession, documents: DataFrame, threshold: float) ->
                     [minhash(s).tobytes() if len(s) else None for s in sets])
         return compute
 
-    rows = (documents.where("doc_id is not null")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                    _content("text").alias("content")))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                            _content("text").alias("content"))
+    no_id = F.isnull("doc_id")
     signed = stored(add_columns(rows, ["text"], "size int, signature binary", start,
                                 keep=["doc_id", "content"]), "signatures")
     texts = stored(
         signed.where("size > 0").groupBy("content")
-        .agg(F.min(F.struct("doc_id", "size", "signature")).alias("first"),
-             F.count_distinct("doc_id").alias("copies"))
+        .agg(F.min(F.struct(no_id, "doc_id", "size", "signature")).alias("first"),
+             # All rows of a text without an id count as one document.
+             (F.count_distinct("doc_id") + F.max(no_id.cast("int"))).alias("copies"))
         .select("content", F.xxhash64("content").alias("id"), "first.doc_id", "first.size",
                 "first.signature", "copies"), "texts")
 
@@ -261,15 +262,17 @@ def _classified(spark: SparkSession, documents: DataFrame, threshold: float) ->
         F.ceil(F.count("*") / BLOCK_TEXTS),
         F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("needed")), "blocks")
     members = (grouped.join(blocks, "component")
-               .select("id", "doc_id", "content", "component", "copies", "needed")
-               .join(rows, ["doc_id", "content"]).drop("doc_id", "content"))
+               .select("id", F.col("doc_id").alias("first_id"), F.col("content").alias("first"),
+                       "component", "copies", "needed")
+               .join(rows, F.expr("content = first and doc_id <=> first_id"))
+               .drop("doc_id", "content", "first_id", "first"))
     links = stored(verified_links(_tiles(members, "component", F.col("needed")), threshold),
                    "links")
 
     classes = stored(connected_components(spark, links.select(
         F.col("id").alias("a"), F.col("root").alias("b"))), "components")
     heads = stored(classes.join(texts.select("id", "doc_id", "content"), "id").groupBy("component")
-                   .agg(F.min(F.struct("doc_id", "content")).alias("head")), "heads")
+                   .agg(F.min(F.struct(no_id, "doc_id", "content")).alias("head")), "heads")
     classes = classes.join(heads, "component").select("id", "head")
     counts = links.groupBy("id").agg(F.sum("texts").alias("texts"),
                                      F.sum("documents").alias("documents"))
@@ -282,7 +285,7 @@ def _classified(spark: SparkSession, documents: DataFrame, threshold: float) ->
         "classes")
     none = F.lit(0).cast("long")
     return (signed.select("doc_id", "content").join(known, "content", "left")
-            .select("doc_id", "content", "class_content",
+            .select("doc_id", "content", F.coalesce("class_content", "content").alias("class_content"),
                     F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("copy_of", "doc_id").alias("copy_of"),
                     F.coalesce("n_links", none).alias("n_links"),
@@ -300,8 +303,8 @@ def find_near_duplicates(spark: SparkSession, documents: DataFrame,
     text), ``n_links`` (linked texts that differ from this one) and
     ``n_partners`` (other documents linked to this one, equal texts included).
     Texts without words, null and empty ones among them, stand alone. Rows with
-    a null id are dropped, as no result could name them; repeated rows are
-    returned as often as they came.
+    a null id take part like others, but name a class only if none of its rows has
+    an id. Repeated rows are returned as often as they came.
     """
     return _classified(spark, documents, threshold).drop("content", "class_content")
 
@@ -310,17 +313,17 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame,
                      threshold: float = THRESHOLD) -> DataFrame:
     """The documents without near duplicates: of each class the one with the smallest id stays.
 
-    Of rows with the same id and text, one stays, also where the id is null.
-    Texts without words and rows with a null id are in no class. All columns
-    are returned as they came.
+    A row with a null id stays only if its class has no other. Of rows with the
+    same id and text, one stays. Texts without words are in no class. All
+    columns are returned as they came.
     """
     keys = ["__id", "__content"]
     surplus = (_classified(spark, documents, threshold)
-               .where("doc_id != class_id or content != class_content")
-               .select(F.col("doc_id").alias("__id"), F.col("content").alias("__content")))
+               .where("not (doc_id <=> class_id and content <=> class_content)")
+               .select(F.col("doc_id").alias("__surplus"), F.col("content").alias("__of")))
     first = Window.partitionBy(*keys).orderBy(*keys)
     return (documents.withColumns({"__id": F.col("doc_id").cast("long"),
                                    "__content": _content("text")})
-            .join(surplus, keys, "left_anti")
+            .join(surplus, F.expr("__id <=> __surplus and __content = __of"), "left_anti")
             .withColumn("__row", F.row_number().over(first)).where("__row = 1")
             .select(*[F.col(f"`{c}`") for c in documents.columns]))

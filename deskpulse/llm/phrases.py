@@ -21,7 +21,6 @@ from deskpulse.llm.batches import slices, utf8
 from deskpulse.session import run_folder
 from deskpulse.sources.sinks import planned_partitions
 
-MAX_WORDS = 4
 MIN_COUNT = 30
 # A longer candidate replaces its parts from this share of their count.
 REPLACES_PERCENT = 80
@@ -29,8 +28,8 @@ SCORE_SCALE = 2_000_000
 NO_LANGUAGE = "und"
 
 # Texts that a task turns into one automaton, and stored bytes behind one range.
-TEXT_BYTES = 12 << 20
-RANGE_BYTES = 8 << 20
+TEXT_BYTES = 6 << 20
+RANGE_BYTES = 4 << 20
 # Texts sampled to place the borders, and sequences kept of them.
 SAMPLE_BYTES = 16 << 20
 SAMPLE_SEQUENCES = 200_000
@@ -45,23 +44,21 @@ def text_automaton(texts: list[bytes], languages: list[bytes]) -> Automaton | No
     line ends. None if there are no words.
     """
     words: list[bytes] = []
-    spoken = np.zeros(0, np.int64)
     names: list[bytes] = []
+    lengths: list[int] = []
     by_language = sorted(range(len(texts)), key=languages.__getitem__)
     for language, rows in groupby(by_language, languages.__getitem__):
         text = b".".join([texts[i] for i in rows]).lower().translate(BREAKS)
-        words += text.replace(b".", b" . ").split()
+        found = text.replace(b".", b" . ").split()
+        words += found
         words.append(b".")
-        spoken = np.append(spoken, np.full(len(words) - len(spoken), len(names)))
         names.append(language)
+        lengths.append(len(found) + 1)
     numbers, dictionary = sorted_words(pa.array([*words, *names], pa.binary()))
-    numbers, names_at = numbers[:len(words)], numbers[len(words):]
-    at = np.append(np.where(np.asarray(words, object) == b".", 0, numbers), [0] * MAX_WORDS)
-    columns = [names_at[spoken], at[:len(words)]]
-    for ahead in range(1, MAX_WORDS):
-        columns.append(np.where(columns[-1] == 0, 0, at[ahead:ahead + len(words)]))
-    paths = np.stack(columns, 1)[columns[1] > 0]
-    return Automaton.build(dictionary, paths, np.ones(len(paths), np.int64)) if len(paths) else None
+    text, names_at = numbers[:len(words)], numbers[len(words):]
+    # The last word is a full stop.
+    found = Automaton.of_text(dictionary, np.repeat(names_at, lengths), np.where(text == text[-1], 0, text))
+    return found if len(found.paths) else None
 
 
 def _automata(batches: Iterator[pa.RecordBatch]) -> Iterator[Automaton]:

@@ -8,6 +8,7 @@ layers are learned together from the document labels.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import cycle
 
@@ -24,37 +25,70 @@ VARIETY = (0.1, 0.2, 0.35)
 DIMS = BUCKETS + len(VARIETY) + 1
 GATES = 8
 PASSAGE_WORDS = 64
-MAX_PASSAGES = 64
+# Passages that are encoded at once, and passages of one document that training sees.
+BLOCK_PASSAGES = 4096
+SAMPLED_PASSAGES = 64
 MIN_SCORE = 0.3
 
 
-def encode(text: bytes) -> np.ndarray:
+def passage_starts(raw: np.ndarray) -> np.ndarray:
+    """Where the passages of 64 words begin, with the text's end; the last may be shorter."""
+    space = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    words = np.flatnonzero(~space & np.append(True, space[:-1])[:len(raw)])
+    return np.concatenate([[0], words[PASSAGE_WORDS::PASSAGE_WORDS], [len(raw)]])
+
+
+def encode(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One row per passage: roots of the shares of hashed trigrams, and a class of variety.
 
-    A passage has 64 words, or more where the text would exceed 64 passages, so
-    that a whole text of any length is a bag of bounded size. A text under
-    three bytes is one empty passage.
-    """
-    raw = np.frombuffer(text, np.uint8)
-    if len(raw) < 3:
-        return np.zeros((1, DIMS), np.float32)
-    space = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    word = np.cumsum(space[:-1] & ~space[1:])
-    length = max(PASSAGE_WORDS, -(-(int(word[-1]) + 1) // MAX_PASSAGES))
-    passage = word[1:] // length
-    wide = raw.astype(np.int64)
-    grams = (wide[:-2] * 7919 + wide[1:-1] * 271 + wide[2:]) % BUCKETS
-    count = int(passage[-1]) + 1
-    table = np.bincount(passage * BUCKETS + grams,
+    A trigram belongs to the passage in which it begins."""
+    count = len(starts) - 1
+    out = np.zeros((count, DIMS), np.float32)
+    part = raw[starts[0]:starts[-1] + 2].astype(np.int64)
+    if len(part) < 3:
+        return out
+    grams = (part[:-2] * 7919 + part[1:-1] * 271 + part[2:]) % BUCKETS
+    passage = np.repeat(np.arange(count), np.diff(starts))[:len(grams)]
+    table = np.bincount(passage * BUCKETS + grams[:len(passage)],
                         minlength=count * BUCKETS).reshape(count, BUCKETS)
     total = np.maximum(table.sum(1), 1)
-    out = np.zeros((count, DIMS), np.float32)
     out[:, :BUCKETS] = np.sqrt(table / total[:, None])
     variety = (table > 0).sum(1) / np.minimum(total, BUCKETS)
     out[np.arange(count), BUCKETS + np.searchsorted(VARIETY, variety)] = 1
     return out
 
 
+def sampled_passages(text: bytes) -> np.ndarray:
+    """At most 64 passages, evenly spread over the text."""
+    raw = np.frombuffer(text, np.uint8)
+    starts = passage_starts(raw)
+    chosen = np.unique(np.linspace(0, len(starts) - 2, SAMPLED_PASSAGES).astype(int))
+    return np.vstack([encode(raw, starts[i:i + 2]) for i in chosen]) if (
+        len(chosen) < len(starts) - 1) else encode(raw, starts)
+
+
+def passage_blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All passages of the texts in blocks of bounded size, with the number of
+    the text and the first passage of each run within a block."""
+    held, of, size = [], [], 0
+
+    def block():
+        return np.vstack(held), np.array(of), np.cumsum([0, *(len(h) for h in held[:-1])])
+
+    for number, text in enumerate(texts):
+        raw = np.frombuffer(text, np.uint8)
+        starts = passage_starts(raw)
+        for first in range(0, len(starts) - 1, BLOCK_PASSAGES):
+            held.append(encode(raw, starts[first:first + BLOCK_PASSAGES + 1]))
+            of.append(number)
+            size += len(held[-1])
+            if size >= BLOCK_PASSAGES:
+                yield block()
+                held, of, size = [], [], 0
+    if held:
+        yield block()
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Two gate layers, the attention weights, and the scoring layer with its offset."""
@@ -71,26 +105,44 @@ class AttentionModel:
         return cls(flat[:gate].reshape(GATES, DIMS), flat[gate:2 * gate].reshape(GATES, DIMS),
                    flat[2 * gate:2 * gate + GATES], flat[2 * gate + GATES:-1], float(flat[-1]))
 
-    def forward(self, passages: np.ndarray, starts: np.ndarray):
-        """Scores of the bags that begin at ``starts``, with the layers' values."""
+    def attend(self, passages: np.ndarray, starts: np.ndarray):
+        """Attention of the passages in the runs that begin at ``starts``.
+
+        Returns the highest energy of each run, the weights relative to it,
+        their weighted sum of passages, and the layers' values."""
         gate = np.tanh(passages @ self.tanh_gate.T)
         valve = sigmoid(passages @ self.sigmoid_gate.T)
         energy = (gate * valve) @ self.attention
         sizes = np.diff(np.append(starts, len(passages)))
-        weight = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), sizes))
-        weight /= np.repeat(np.add.reduceat(weight, starts), sizes)
-        mean = np.add.reduceat(weight[:, None] * passages, starts)
-        return sigmoid(mean @ self.score + self.offset), gate, valve, weight, mean, sizes
+        top = np.maximum.reduceat(energy, starts)
+        weight = np.exp(energy - np.repeat(top, sizes))
+        return top, weight, np.add.reduceat(weight[:, None] * passages, starts), gate, valve, sizes
+
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """Scores of whole texts. What the blocks of a long text add up to doesn't
+        depend on where it is cut."""
+        top = np.full(len(texts), -np.inf)
+        total, pooled = np.zeros(len(texts)), np.zeros((len(texts), DIMS))
+        for passages, of, starts in passage_blocks(texts):
+            highest, weight, sums, *_ = self.attend(passages, starts)
+            # A text has one run in a block.
+            raised = np.maximum(top[of], highest)
+            before, now = np.exp(top[of] - raised), np.exp(highest - raised)
+            total[of] = total[of] * before + np.add.reduceat(weight, starts) * now
+            pooled[of] = pooled[of] * before[:, None] + sums * now[:, None]
+            top[of] = raised
+        return sigmoid(pooled / total[:, None] @ self.score + self.offset)
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000,
         steps: int = 300) -> AttentionModel | None:
-    """Learn from at most ``max_rows`` labelled documents outside the held-out fold.
+    """Learn from at most ``max_rows`` labelled documents outside the held-out fold,
+    and from at most 64 passages of each.
 
     Returns None where the sample lacks good or bad documents.
     """
     def start():
-        return lambda texts: ([encode(t).astype("<f2").tobytes() for t in utf8(texts)],)
+        return lambda texts: ([sampled_passages(t).astype("<f2").tobytes() for t in utf8(texts)],)
 
     got = add_columns(labelled_sample(documents, labels, "quality", max_rows),
                       ["text"], "passages binary", start, keep=["doc_id", "label"]).toPandas()
@@ -108,7 +160,10 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 4000,
         model = AttentionModel.unpack(flat.astype(np.float32))
         h = np.vstack([bags[i] for i in part]).astype(np.float32)
         starts = np.cumsum([0, *(len(bags[i]) for i in part[:-1])])
-        p, gate, valve, weight, mean, sizes = model.forward(h, starts)
+        _, weight, mean, gate, valve, sizes = model.attend(h, starts)
+        total = np.add.reduceat(weight, starts)
+        weight, mean = weight / np.repeat(total, sizes), mean / total[:, None]
+        p = sigmoid(mean @ model.score + model.offset)
         miss = ((p - y[part]) / len(part)).astype(np.float32)
         pull = (h @ model.score) * np.repeat(miss, sizes)
         energy = weight * (pull - np.repeat(np.add.reduceat(weight * pull, starts), sizes))
@@ -127,17 +182,16 @@ def score(documents: DataFrame, model: AttentionModel | None,
           keep: list[str] | None = None) -> DataFrame:
     """Add ``score``, 0 to 1 (higher: good quality likelier), and ``predicted``.
 
-    ``predicted`` is 1 from a score of 0.3. Only the text counts, so equal
+    ``predicted`` is 1 from a score of 0.3. Attention weighs all passages of 64
+    words, however long the text is. Only the text counts, so equal
     texts get equal scores; null scores like an empty text. With no model
     (labels of one kind only) every document scores 0.5.
     """
     def start():
         def compute(texts):
-            bags = [encode(t) for t in utf8(texts)]
             if model is None:
-                return [0.5] * len(bags), [1] * len(bags)
-            starts = np.cumsum([0, *(len(b) for b in bags[:-1])])
-            p = model.forward(np.vstack(bags), starts)[0].astype(np.float64)
+                return [0.5] * len(texts), [1] * len(texts)
+            p = model.scores(utf8(texts))
             return p, (p >= MIN_SCORE).astype(np.int32)
         return compute
 
