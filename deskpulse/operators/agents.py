@@ -20,10 +20,16 @@ def fact_agent_daily(threads: DataFrame, breaches: DataFrame, window_rows: int =
     breaches and rolling sums over the agent's last ``window_rows`` active days.
 
     Threads are reduced to one row per agent-day before the window, so the
-    window sorts days, not threads, even for the busiest agents. Breaches are
-    matched on agent id and breach day; those on a day without a row for the
-    agent are not counted. Statuses are the threads' current ones, attributed
-    to their creation day."""
+    window sorts days, not threads, even for the busiest agents."""
+    return with_rolling_sums(agent_days(threads, breaches), window_rows)
+
+
+def agent_days(threads: DataFrame, breaches: DataFrame) -> DataFrame:
+    """The agent-day fact without its rolling sums; each day stands alone.
+
+    Breaches are matched on agent id and breach day; those on a day without a
+    row for the agent are not counted. Statuses are the threads' current ones,
+    attributed to their creation day."""
     resolved, hp = F.col("is_resolved"), F.col("is_high_priority")
     channel = F.col("channel")
     daily = (threads.filter(F.col("assigned_agent_id").isNotNull())
@@ -46,15 +52,18 @@ def fact_agent_daily(threads: DataFrame, breaches: DataFrame, window_rows: int =
                                F.to_date("breached_at").alias("activity_date"))
                       .agg(F.count(F.lit(1)).alias("sla_breaches"),
                            F.countDistinct("company_id").alias("companies_breached")))
-    j = (daily.join(daily_breaches, ["agent_id", "activity_date"], "left")
-              .withColumns({"sla_breaches": F.coalesce("sla_breaches", F.lit(0)),
-                            "companies_breached": F.coalesce("companies_breached", F.lit(0))}))
+    return (daily.join(daily_breaches, ["agent_id", "activity_date"], "left")
+                 .withColumns({"sla_breaches": F.coalesce("sla_breaches", F.lit(0)),
+                               "companies_breached": F.coalesce("companies_breached", F.lit(0))}))
+
+
+def with_rolling_sums(days: DataFrame, window_rows: int = 7) -> DataFrame:
+    """Add sums over each agent's last ``window_rows`` rows to agent days."""
     w = (Window.partitionBy("agent_id")
                .orderBy("activity_date", F.col("agent_name").asc_nulls_last())
                .rowsBetween(-(window_rows - 1), Window.currentRow))
     rolling = {f"rolling_7d_{c}": F.sum(c).over(w) for c in ROLLED}
-    j = j.withColumns(rolling)
-    return j.select(
+    return days.withColumns(rolling).select(
         "activity_date", monday("activity_date").alias("activity_week"),
         month_first_day("activity_date").alias("activity_month"), "agent_id", "agent_name",
         "threads_assigned", "threads_resolved", "threads_open_eod", "threads_escalated",

@@ -48,15 +48,19 @@ def stg_companies(companies: DataFrame) -> DataFrame:
     return latest_by_key(shape_companies(companies), "company_id", "updated_at")
 
 
-def stg_tenants(tenants: DataFrame) -> DataFrame:
-    """Current workspaces, renamed."""
-    t = latest_by_key(tenants, "id", "updated_at")
-    return t.select(
+def shape_tenants(tenants: DataFrame) -> DataFrame:
+    """Rename workspace rows."""
+    return tenants.select(
         F.col("id").alias("tenant_id"), "external_id", "company_id",
         F.col("name").alias("tenant_name"), F.col("tier").alias("company_tier"),
         "created_at", "updated_at")
 
 
+def stg_tenants(tenants: DataFrame) -> DataFrame:
+    """Current workspaces, renamed."""
+    return latest_by_key(shape_tenants(tenants), "tenant_id", "updated_at")
+
+
 def shape_customers(customers: DataFrame) -> DataFrame:
     """Rename user rows and add status flags and the signup cohort month, row by row."""
     return customers.select(
