@@ -11,12 +11,14 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse import DEFAULT_AS_OF
-from deskpulse.operators import (agents, customers, history, quality, revenue, staging,
-                                 support)
+from deskpulse.functions.exprs import as_of_literal
+from deskpulse.operators import (agents, conversations, customers, distributions, hindsight,
+                                 history, quality, revenue, speed, staging, support)
 from deskpulse.plans import analyses as A
-from deskpulse.plans import build, company_queries, metrics
+from deskpulse.plans import build, company_queries, metrics, timeline
 from deskpulse.plans.models import Models
 from deskpulse.plans.snapshots import snapshot_companies
 from deskpulse.session import run_folder, stored_folder, use_utc
@@ -49,6 +51,11 @@ SIGNAL_COLUMNS = ("thread_id", "customer_id", "company_id", "is_resolved", "is_e
                   "created_at")
 
 
+def users(spark: SparkSession, root: str) -> Models:
+    """Models for reports on user health, with the accounts stored first."""
+    return with_stored(models(spark, root), spark, stg_companies=())
+
+
 def accounts(spark: SparkSession, root: str) -> DataFrame:
     """The account dimension; threads and accounts, which it reads twice, are staged once."""
     return with_stored(models(spark, root), spark, stg_companies=(),
@@ -108,7 +115,7 @@ def fact_thread_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return with_stored(models(spark, root), spark, stg_companies=()).dim_customer
+    return users(spark, root).dim_customer
 
 
 def dim_company(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +147,8 @@ def mart_support_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_customer_health(spark: SparkSession, root: str) -> DataFrame:
-    return models(spark, root).mart_customer_health
+    """The health mart, best tier first."""
+    return customers.by_tier_rank(users(spark, root).mart_customer_health)
 
 
 def mart_sla_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -153,15 +161,15 @@ def mart_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 # Documented analyses
 def customers_at_risk(spark: SparkSession, root: str) -> DataFrame:
-    return A.customers_at_risk(models(spark, root).customer_health)
+    return A.customers_at_risk(users(spark, root).customer_health)
 
 
 def slowest_customers(spark: SparkSession, root: str) -> DataFrame:
-    return A.slowest_customers(models(spark, root).customer_health)
+    return A.slowest_customers(users(spark, root).customer_health)
 
 
 def active_customers_by_tier(spark: SparkSession, root: str) -> DataFrame:
-    return A.active_customers_by_tier(models(spark, root).customer_health)
+    return A.active_customers_by_tier(users(spark, root).customer_health)
 
 
 def intervention_list(spark: SparkSession, root: str) -> DataFrame:
@@ -304,17 +312,17 @@ def metric_threads_breached(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_at_risk_customers(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).customer_health, ["at_risk_customers"],
+    return metrics.metrics(users(spark, root).customer_health, ["at_risk_customers"],
                            ["company_tier"], "month")
 
 
 def metric_new_customer_acquisitions(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).customer_health, ["new_customer_acquisitions"],
+    return metrics.metrics(users(spark, root).customer_health, ["new_customer_acquisitions"],
                            ["company_tier"], "month")
 
 
 def metric_active_churned_customers(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(models(spark, root).customer_health,
+    return metrics.metrics(users(spark, root).customer_health,
                            ["active_customer_count", "churned_customer_count"], ["company_tier"])
 
 
@@ -363,7 +371,7 @@ def metrics_across_facts(spark: SparkSession, root: str,
                          by: tuple[str, ...] = ("company_tier",), grain: str = "month") -> DataFrame:
     """Any named metrics of several facts side by side, by dimensions and a
     grain that all of them have; others are refused."""
-    m = models(spark, root)
+    m = users(spark, root)
     facts = {"threads": m.thread_days if "region" not in by else m.fact_threads,
              "sla": m.fact_sla_performance, "customers": m.customer_health,
              "mrr": m.fact_mrr_monthly}
@@ -551,3 +559,76 @@ def agent_response_sla(spark: SparkSession, root: str) -> DataFrame:
 def tier_migrations(spark: SparkSession, root: str) -> DataFrame:
     """Accounts moving between tiers per month, with MRR before and after."""
     return revenue.tier_migrations(models(spark, root).stg_company_snapshots)
+
+
+# Looking back
+def thread_account_at_creation(spark: SparkSession, root: str) -> DataFrame:
+    """Each thread with its account's state at the time it was created."""
+    m = models(spark, root)
+    return hindsight.thread_account_at_creation(m.stg_threads,
+                                                staging.shape_companies(m.sources["companies"]))
+
+
+def support_figures_restated(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's support figures when it closed, beside today's."""
+    return hindsight.support_figures_restated(
+        staging.shape_threads(models(spark, root).sources["threads"]))
+
+
+# Speed and conversations
+def speed_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact weekly, monthly and quarterly percentiles from stored daily counts."""
+    counts = write_table(speed.daily_speed_counts(models(spark, root).thread_days),
+                         f"{run_folder(spark, 'speed')}/daily_speed_counts")
+    return speed.speed_percentiles(counts)
+
+
+def time_to_resolve(spark: SparkSession, root: str) -> DataFrame:
+    """Time to resolve per tier and channel, with open threads counted."""
+    return speed.time_to_resolve(models(spark, root).stg_threads)
+
+
+def agent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Agents' working sessions from the event log."""
+    return conversations.agent_sessions(models(spark, root).stg_thread_events)
+
+
+def thread_reply_waits(spark: SparkSession, root: str) -> DataFrame:
+    """How long customers wait for answers within each thread."""
+    return conversations.thread_reply_waits(models(spark, root).stg_thread_events)
+
+
+def product_friction_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Growing support topics and the most widespread problem of each."""
+    return support.product_friction_monthly(models(spark, root).thread_days)
+
+
+def customer_timeline(spark: SparkSession, root: str, customer_id: str | None = None) -> DataFrame:
+    """Everything on record about one customer, by default the one with the most threads."""
+    m = models(spark, root)
+    folder = run_folder(spark, "timelines")
+    buckets = timeline.store_timelines(timeline.customer_records(m.sources), folder)
+    wanted = customer_id or timeline.busiest_customer(m.stg_threads) or ""
+    return timeline.customer_timeline(spark, folder, buckets, wanted)
+
+
+def build_shift_report(spark: SparkSession, root: str, old: str = "2026-09-01 00:00:00",
+                       new: str = DEFAULT_AS_OF, limit: float = 0.1) -> DataFrame:
+    """Columns of the dimensions whose values are spread differently than in an older build.
+
+    Each build knows only rows dated before its instant, and stores how its columns
+    are distributed. The report compares these and reads no dimension."""
+    sources = models(spark, root).sources
+    folder = run_folder(spark, "distributions")
+
+    def build_of(as_of: str) -> DataFrame:
+        known = {name: sources[name].filter(F.col(time) < as_of_literal(as_of)) for name, time in (
+            ("companies", "updated_at"), ("tenants", "updated_at"), ("customers", "updated_at"),
+            ("threads", "updated_at"), ("sla_breaches", "breached_at"))}
+        m = with_stored(Models(known, as_of), spark, stg_companies=(), stg_threads=(), stg_customers=())
+        m.customer_health = m.dim_customer = write_table(m.dim_customer, f"{folder}/{as_of[:10]}/dim_customer")
+        return write_table(distributions.column_distributions(
+            {name: getattr(m, name) for name in ("dim_company", "dim_customer", "dim_thread")}),
+            f"{folder}/{as_of[:10]}/distributions")
+
+    return distributions.distribution_shifts(build_of(old), build_of(new), limit)

@@ -3,7 +3,7 @@ dimension and the health mart."""
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from deskpulse.functions.exprs import (as_of_literal, count_if, exact_quantile,
 from deskpulse.operators.staging import (latest_by_key, not_spam, STG_COMPANIES_SQL, STG_CUSTOMERS_SQL,
                                          STG_SLA_BREACHES_SQL, STG_TENANTS_SQL, STG_THREADS_SQL)
 
+TIERS = ("enterprise", "pro", "starter", "free")
 HEALTH_STATUSES = ("churned", "at_risk", "needs_attention", "idle", "healthy", "new")
 
 
@@ -100,59 +101,78 @@ def customer_health_history(customers: DataFrame, threads: DataFrame,
     """Health of every current user at the end of each month, from the user's
     first month to the last one that ended by ``as_of``.
 
-    Both inputs are shaped rows with all their versions. A version counts from
-    its ``updated_at`` until the next one. It adds its open and escalated
-    threads in the first month and takes them off in the second, so the history
-    is a running sum over a user's months and no version is repeated for the
-    months it lasts. Before a user's first version, that version's status holds."""
+    Both inputs are shaped rows with all their versions. The newest version
+    before a month's end says how a user or thread stood then; before its first
+    version a thread is open, and a user has the status of the first one. Each
+    thread version adds its counts in its first month and takes them off in the
+    next version's, so the history is a running sum over a user's months. Only
+    threads that leave a user are spread over the months in which they counted."""
     def month(time) -> Column:
+        """The first month that ends after an instant."""
         return F.trunc(F.to_date(time), "month")
 
     last = F.add_months(month(as_of_literal(as_of)), -1)
-    first = month(F.coalesce("created_at", "updated_at"))
     months = (not_spam(latest_by_key(customers, "customer_id", "updated_at"))
-              .filter(first <= last)
-              .select("customer_id", "company_id",
-                      F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
-                      F.lit(True).alias("shown")))
+              .filter(month("created_at") <= last)
+              .select("customer_id", F.lit(True).alias("shown"),
+                      F.explode(F.sequence(month("created_at"), last, F.expr("INTERVAL 1 MONTH")))
+                      .alias("month")))
     statuses = customers.select(
         "customer_id", month("updated_at").alias("month"),
-        F.struct("updated_at", "is_churned", "is_active").alias("status"))
-    versions = Window.partitionBy("thread_id").orderBy(F.col("updated_at").asc_nulls_first())
-    since = F.coalesce("updated_at", "created_at", F.lit(dt.datetime(1970, 1, 1)))
-
-    def change(time, sign: int, thread_at: Column) -> Column:
-        return F.struct(month(time).alias("month"),
-                        (sign * (~F.col("is_resolved")).cast("int")).alias("open"),
-                        (sign * F.col("is_escalated").cast("int")).alias("escalated"),
-                        thread_at.alias("thread_at"))
-
-    changes = (threads.dropDuplicates(["thread_id", "updated_at"])
-               .withColumn("_next", F.lead("updated_at").over(versions))
-               .select("customer_id", F.inline(F.array(
-                   change(since, 1, F.col("created_at")),
-                   change("_next", -1, F.lit(None).cast("timestamp")))))
-               # The newest version has no end.
-               .filter(F.col("month").isNotNull()))
-    monthly = (months.unionByName(statuses, True).unionByName(changes, True)
+        F.struct("updated_at", "status", "is_churned", "is_active").alias("status"))
+
+    w = Window.partitionBy("thread_id").orderBy("updated_at")
+    first = F.lag("updated_at").over(w).isNull()
+    created, since = month("created_at"), month("updated_at")
+    versions = (threads.select("thread_id", "customer_id", "created_at", "updated_at", "is_resolved",
+                               "is_escalated")
+                .dropDuplicates(["thread_id", "updated_at"])
+                .withColumns({"from": F.when(first, created).otherwise(F.greatest(created, since)),
+                              "known": F.greatest(created, since),
+                              "until": month(F.lead("updated_at").over(w))})
+                .filter("until is null or from < until"))
+
+    def counted(start: str, end: str, open_threads: Column, escalated: Column) -> list[Column]:
+        def change(at: str, sign: int) -> Column:
+            return F.struct(F.col(at).alias("month"), F.lit(sign).alias("total"),
+                            (sign * open_threads.cast("int")).alias("open"),
+                            (sign * escalated.cast("int")).alias("escalated"))
+        return [F.when(F.coalesce(F.col(start) < F.col(end), F.lit(True)), c)
+                for c in (change(start, 1), change(end, -1))]
+
+    changes = (versions.withColumn("unseen_until", F.least("known", "until"))
+               .select("customer_id", F.explode(F.array(
+                   # Until its first version is known, a thread counts as open.
+                   *[F.when(F.col("from") < F.col("unseen_until"), c) for c in
+                     counted("from", "unseen_until", F.lit(True), F.lit(False))],
+                   *counted("known", "until", ~F.col("is_resolved"), F.col("is_escalated"))))
+                   .alias("change"))
+               .filter("change.month is not null").select("customer_id", "change.*"))
+    staying = versions.filter("until is null").select("customer_id", F.col("from").alias("month"),
+                                                      F.col("created_at").alias("staying_at"))
+    leaving = (versions.filter("until is not null")
+               .select("customer_id", F.explode(F.sequence(
+                   "from", F.add_months("until", -1), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                   F.col("created_at").alias("leaving_at")))
+    monthly = (reduce(lambda a, b: a.unionByName(b, True), [months, statuses, changes, staying, leaving])
                .groupBy("customer_id", "month")
-               .agg(F.max("shown").alias("shown"), F.max("company_id").alias("company_id"),
+               .agg(F.max("shown").alias("shown"), F.sum("total").alias("total"),
                     F.sum("open").alias("open"), F.sum("escalated").alias("escalated"),
-                    F.max("thread_at").alias("thread_at"), F.max("status").alias("newest"),
-                    F.min("status").alias("oldest")))
+                    F.max("staying_at").alias("staying_at"), F.max("leaving_at").alias("leaving_at"),
+                    F.max("status").alias("newest"), F.min("status").alias("oldest")))
     user = Window.partitionBy("customer_id")
     so_far = user.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    status = F.coalesce(F.max("newest").over(so_far), F.min("oldest").over(user))
+    state = F.coalesce(F.max("newest").over(so_far), F.min("oldest").over(user))
     return (monthly.select(
-                "customer_id", "company_id", "month", "shown", status.alias("status"),
-                F.coalesce(F.sum("open").over(so_far), F.lit(0)).alias("open_threads"),
-                F.coalesce(F.sum("escalated").over(so_far), F.lit(0)).alias("escalated_threads"),
-                F.max("thread_at").over(so_far).alias("last_thread_at"))
+                "month", "customer_id", "shown", state.alias("state"),
+                *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(f"{c}_threads")
+                  for c in ("total", "open", "escalated")],
+                F.greatest(F.max("staying_at").over(so_far), "leaving_at").alias("last_thread_at"))
             .filter("shown")
-            .select("customer_id", "company_id", "month", "status.is_active", "status.is_churned",
-                    "open_threads", "escalated_threads", "last_thread_at")
-            .withColumn("health_status",
-                        health_status(F.add_months("month", 1).cast("timestamp"))))
+            .select("*", "state.is_active", "state.is_churned")
+            .select("month", "customer_id", F.col("state.status").alias("customer_status"),
+                    "total_threads", "open_threads", "escalated_threads", "last_thread_at",
+                    health_status(F.add_months("month", 1).cast("timestamp")).alias("health_status")))
 
 
 def dim_customer(customers: DataFrame, companies: DataFrame, tenants: DataFrame,
@@ -248,6 +268,42 @@ def mart_customer_health(customers_dim: DataFrame) -> DataFrame:
         pct("healthy", "active_customers").alias("healthy_pct_of_active"))
 
 
+def by_tier_rank(df: DataFrame) -> DataFrame:
+    """Rows from the highest account tier to the lowest, unknown tiers last."""
+    rank = F.array_position(F.array(*map(F.lit, TIERS)), F.col("company_tier"))
+    return df.orderBy(F.nullif(rank, F.lit(0)).asc_nulls_last(), "company_tier")
+
+
+# Reference SQL (DuckDB), used by the tests: every user's and thread's version
+# looked up for every month end.
+CUSTOMER_HEALTH_HISTORY_SQL = f"""
+WITH u AS (SELECT DISTINCT id, status, updated_at AT TIME ZONE 'UTC' AS updated_at FROM customers),
+t AS (SELECT DISTINCT id, customer_id, status, is_escalated, created_at AT TIME ZONE 'UTC' AS created_at,
+             updated_at AT TIME ZONE 'UTC' AS updated_at FROM threads),
+e AS (SELECT g.generate_series AS start, g.generate_series + INTERVAL 1 MONTH AS ended
+      FROM generate_series((SELECT date_trunc('month', min(created_at AT TIME ZONE 'UTC')) FROM customers),
+                           TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 1 MONTH, INTERVAL 1 MONTH) g),
+s AS (SELECT start, ended, customer_id, u.status,
+             row_number() OVER (PARTITION BY start, customer_id ORDER BY u.updated_at < ended DESC,
+               CASE WHEN u.updated_at < ended THEN -epoch_us(u.updated_at) ELSE epoch_us(u.updated_at) END) AS rn
+      FROM ({STG_CUSTOMERS_SQL}) c JOIN e ON e.ended > c.created_at JOIN u ON u.id = c.customer_id),
+v AS (SELECT start, ended, t.*, t.updated_at < ended AS known,
+             row_number() OVER (PARTITION BY start, t.id ORDER BY t.updated_at < ended DESC,
+               CASE WHEN t.updated_at < ended THEN -epoch_us(t.updated_at) ELSE epoch_us(t.updated_at) END) AS rn
+      FROM e JOIN t ON true),
+n AS (SELECT start, customer_id, count(*) AS total, count(*) FILTER (WHERE status <> 'done' OR NOT known) AS open,
+             count(*) FILTER (WHERE is_escalated AND known) AS escalated, max(created_at) AS last_at
+      FROM v WHERE rn = 1 AND created_at < ended GROUP BY ALL)
+SELECT CAST(s.start AS DATE) AS month, s.customer_id, s.status AS customer_status,
+       coalesce(total, 0) AS total_threads, coalesce(open, 0) AS open_threads,
+       coalesce(escalated, 0) AS escalated_threads, last_at AS last_thread_at,
+       CASE WHEN s.status = 'churned' THEN 'churned' WHEN escalated > 2 THEN 'at_risk'
+            WHEN open > 5 THEN 'needs_attention' WHEN last_at < ended - INTERVAL 60 DAY THEN 'idle'
+            WHEN s.status = 'active' THEN 'healthy' ELSE 'new' END AS health_status
+FROM s LEFT JOIN n ON n.start = s.start AND n.customer_id = s.customer_id WHERE rn = 1
+"""
+
+
 # Reference SQL (DuckDB), used by the tests.
 def dim_customer_sql(as_of: str = DEFAULT_AS_OF) -> str:
     return f"""

@@ -3,12 +3,12 @@ monthly support mart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse import DEFAULT_AS_OF
 from deskpulse.functions.exprs import (as_of_literal, count_if, exact_quantile, hours_crossed,
-                                       month_first_day, r1, ratio, sum_if)
+                                       month_first_day, pct, r1, ratio, sum_if)
 from deskpulse.operators.staging import STG_COMPANIES_SQL, STG_CUSTOMERS_SQL, STG_THREADS_SQL
 
 FACT_THREAD_COLUMNS = (
@@ -146,6 +146,39 @@ def mart_support_monthly(thread_days: DataFrame, companies: DataFrame) -> DataFr
         r1(ratio("_sum_messages", "thread_volume")).alias("avg_messages_per_thread"))
 
 
+def product_friction_monthly(thread_days: DataFrame) -> DataFrame:
+    """Threads per month and label, their growth and share, and the problem that most
+    accounts report.
+
+    A problem is a title without regard to case and blanks. Threads are first
+    counted per problem and account, which leaves little for the busiest label."""
+    month = month_first_day("created_date").alias("report_month")
+    problem = F.trim(F.regexp_replace(F.lower("title"), "[ \\t\\r\\n]+", " ")).alias("problem")
+    by_account = (thread_days.groupBy(month, "label", problem, "company_id")
+                  .agg(F.count(F.lit(1)).alias("threads"), count_if(F.col("is_escalated")).alias("escalated")))
+    top = (by_account.groupBy("report_month", "label", "problem")
+           .agg(F.count("company_id").alias("companies"), F.sum("threads").alias("threads"))
+           .groupBy("report_month", "label")
+           .agg(F.min(F.struct((-F.col("companies")).alias("fewer"), (-F.col("threads")).alias("rarer"),
+                               "problem")).alias("top")))
+    volumes = (by_account.groupBy("report_month", "label", "company_id")
+               .agg(F.sum("threads").alias("threads"), F.sum("escalated").alias("escalated"))
+               .groupBy("report_month", "label")
+               .agg(F.sum("threads").alias("thread_volume"), F.sum("escalated").alias("escalated"),
+                    F.count("company_id").alias("companies")))
+    before = Window.partitionBy("label").orderBy("report_month")
+    follows = F.lag("report_month").over(before) == F.add_months("report_month", -1)
+    all_labels = F.sum("thread_volume").over(Window.partitionBy("report_month"))
+    joined = volumes.join(top.select(F.col("report_month").alias("_month"), F.col("label").alias("_label"),
+                                     "top"), F.expr("report_month = _month and label <=> _label"))
+    return joined.select(
+        "report_month", "label", "thread_volume",
+        F.coalesce(F.when(follows, F.lag("thread_volume").over(before)), F.lit(0)).alias("previous_volume"),
+        pct("thread_volume", all_labels).alias("share_pct"),
+        pct("escalated", "thread_volume").alias("escalation_rate_pct"), "companies",
+        F.col("top.problem").alias("top_problem"), (-F.col("top.fewer")).alias("top_problem_companies"))
+
+
 # Reference SQL (DuckDB), used by the tests.
 FACT_THREADS_SQL = f"""
 SELECT t.thread_id, t.company_id, t.customer_id, t.assigned_agent_id, t.tenant_id,
@@ -214,3 +247,23 @@ SELECT CAST(date_trunc('month', created_date) AS DATE) AS report_month, company_
 FROM ({FACT_THREADS_SQL})
 GROUP BY ALL
 """
+
+
+PRODUCT_FRICTION_MONTHLY_SQL = f"""
+WITH t AS (SELECT CAST(created_month AS DATE) AS report_month, label, company_id, is_escalated,
+                  trim(regexp_replace(lower(title), '[ \\t\\r\\n]+', ' ', 'g')) AS problem
+           FROM ({STG_THREADS_SQL})),
+p AS (SELECT report_month, label, problem, count(DISTINCT company_id) AS companies,
+             row_number() OVER (PARTITION BY report_month, label
+               ORDER BY count(DISTINCT company_id) DESC, count(*) DESC, problem) AS rn
+      FROM t GROUP BY report_month, label, problem),
+v AS (SELECT report_month, label, count(*) AS n, count(*) FILTER (WHERE is_escalated) AS e,
+             count(DISTINCT company_id) AS companies,
+             sum(count(*)) OVER (PARTITION BY report_month) AS total FROM t GROUP BY report_month, label)
+SELECT v.report_month, v.label, v.n AS thread_volume, coalesce(b.n, 0) AS previous_volume,
+       round(100.0 * v.n / v.total, 1) AS share_pct,
+       round(100.0 * v.e / v.n, 1) AS escalation_rate_pct, v.companies, p.problem AS top_problem,
+       p.companies AS top_problem_companies
+FROM v JOIN p ON p.rn = 1 AND p.report_month = v.report_month AND p.label IS NOT DISTINCT FROM v.label
+LEFT JOIN v b ON b.report_month = v.report_month - INTERVAL 1 MONTH AND b.label IS NOT DISTINCT FROM v.label
+"""

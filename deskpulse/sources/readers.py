@@ -72,7 +72,7 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
             .option("multiLine", True)
             .option("escape", '"')
             .option("mode", "FAILFAST")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][.SSSSSSSS][.SSSSSSS][.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")
             .option("dateFormat", "yyyy-MM-dd")
             .option("emptyValue", None)
             .option("nullValue", "")

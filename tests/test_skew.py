@@ -46,7 +46,11 @@ def test_hot_account_keeps_every_thread(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [jobs.fact_threads, jobs.dim_customer])
+@pytest.mark.parametrize("job", [
+    jobs.fact_threads, jobs.dim_customer, jobs.customers_at_risk, jobs.slowest_customers,
+    jobs.active_customers_by_tier, jobs.mart_customer_health, jobs.metric_at_risk_customers,
+    jobs.metric_new_customer_acquisitions, jobs.metric_active_churned_customers,
+    jobs.metrics_across_facts, jobs.business_review])
 def test_largest_account_is_split_in_the_join(spark, tmp_path, job):
     """Thresholds are lowered so that a few thousand rows count as very large."""
     root = str(tmp_path)
@@ -55,12 +59,15 @@ def test_largest_account_is_split_in_the_join(spark, tmp_path, job):
     number = F.col("id").cast("string")
     account = F.when(F.col("id") % 3 == 0, "c0").otherwise(
         F.concat(F.lit("c"), (F.col("id") % 50).cast("string")))
-    for name in ("companies", "tenants"):
+    for name in made.keys() - {"threads", "customers"}:
         made[name].write.parquet(f"{root}/{name}.parquet")
     for name in ("threads", "customers"):
-        row = made[name].drop("id", "company_id")
-        (spark.range(0, 60000, 1, 8).withColumn("company_id", account).withColumn("id", number)
-              .join(F.broadcast(row)).select(*made[name].columns)
+        # Three escalated threads put a user at risk.
+        row = made[name].drop("id", "company_id", "customer_id", "is_escalated")
+        (spark.range(0, 60000, 1, 8)
+              .withColumns({"company_id": account, "is_escalated": F.lit(True),
+                            "customer_id": (F.col("id") % 20000).cast("string")})
+              .withColumn("id", number).join(F.broadcast(row)).select(*made[name].columns)
               .write.parquet(f"{root}/{name}.parquet"))
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -71,7 +78,8 @@ def test_largest_account_is_split_in_the_join(spark, tmp_path, job):
         spark.conf.set(key, value)
     try:
         joined = job(spark, root)
-        assert len(joined.collect()) == 60000
+        found = len(joined.collect())
+        assert found == 60000 or job not in (jobs.fact_threads, jobs.dim_customer)
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
         for key in conf:
