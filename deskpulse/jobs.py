@@ -23,7 +23,7 @@ from deskpulse.plans.models import Models
 from deskpulse.plans.snapshots import snapshot_companies
 from deskpulse.session import run_folder, stored_folder, use_utc
 from deskpulse.sources.readers import read_source, source_path
-from deskpulse.sources.sinks import LISTED, write_serving_table, write_table
+from deskpulse.sources.sinks import write_serving_table, write_table
 
 
 def models(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Models:
@@ -459,9 +459,9 @@ def serving_export_customers(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'serving')}/customers"
     newest = staging.latest_by_key(staging.shape_customers(models(spark, root).sources["customers"]),
                                    "customer_id", "updated_at")
-    # Users flagged as spam are stored unlisted, so that a refresh can go on from here.
-    return write_serving_table(newest.withColumn(LISTED, staging.known_clean()), path,
-                               "created_at", "customer_id")
+    # Of users flagged as spam only id and time are kept, so that a refresh can go on from here.
+    return write_serving_table(staging.not_spam(newest), path, "created_at", "customer_id",
+                               removed=newest.filter(~staging.known_clean()))
 
 
 def serving_export_breaches(spark: SparkSession, root: str) -> DataFrame:

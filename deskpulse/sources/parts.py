@@ -32,11 +32,13 @@ def parts_of(rows: DataFrame, part: Column | str = PART) -> set[str]:
 
 
 class PartStore:
-    """The current version of the tables under ``path``, and the next one in the making."""
+    """The current version of the tables under ``path``, and the next one in the making.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Tables that are committed together with others may be given as ``state``."""
+
+    def __init__(self, spark: SparkSession, path: str, state: dict | None = None):
         self.spark, self.path = spark, path.rstrip("/")
-        self.state = versions.current(spark, self.path) or {"tables": {}}
+        self.state = state or versions.current(spark, self.path) or {"tables": {}}
 
     def parts(self, name: str) -> set[str]:
         return set(self.state["tables"].get(name, {}).get("parts", {}))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from deskpulse.functions.exprs import ym
 from deskpulse.sources import versions
+from deskpulse.sources.keys import KeyIndex
+from deskpulse.sources.parts import PartStore
 
 # Layers published as views (nothing computed) and as stored tables.
 VIEW_LAYERS = ("raw", "staging")
@@ -40,9 +42,6 @@ def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> Da
 TARGET_TASK_BYTES = 256 * 1024 * 1024
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# Partition column of rows that a serving table stores but doesn't show.
-LISTED = "listed"
-
 
 def planned_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
     """Tasks needed for ``df`` at about ``target_bytes`` each, from Catalyst's
@@ -54,8 +53,8 @@ def planned_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) ->
     return max(1, -(-size // target_bytes))
 
 
-def serving_layout(df: DataFrame, time_col: str, key: str, partitions: int | None = None,
-                   partition_by: Sequence[str] = ("ym",)) -> DataFrame:
+def serving_layout(df: DataFrame, time_col: str, key: str,
+                   partitions: int | None = None) -> DataFrame:
     """Add the ``ym`` partition key and lay rows out for serving reads.
 
     Rows are range-partitioned on (ym, company_id, time, key) and sorted
@@ -67,7 +66,7 @@ def serving_layout(df: DataFrame, time_col: str, key: str, partitions: int | Non
     # (exact repeats of a log row), so even a huge group of copies is split
     # over tasks; it only orders rows that are otherwise tied.
     out = df.withColumn("ym", ym(time_col)).withColumn("_spread", F.rand(17))
-    order = [*partition_by, "company_id", time_col, key, "_spread"]
+    order = ["ym", "company_id", time_col, key, "_spread"]
     n = partitions or planned_partitions(df)
     return out.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
 
@@ -76,12 +75,11 @@ def write_months(df: DataFrame, path: str, time_col: str, key: str,
                  partitions: int | None = None) -> tuple[str, list[str], str]:
     """Write rows to a new folder of a serving table, which no reader sees
     before a commit. Returns the folder, the months in it and the schema."""
-    partition_by = ["ym", LISTED] if LISTED in df.columns else ["ym"]
-    laid = serving_layout(df, time_col, key, partitions, partition_by)
+    laid = serving_layout(df, time_col, key, partitions)
     folder = versions.new_folder()
     target = f"{path}/data/version={folder}"
     (laid.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-         .partitionBy(*partition_by).parquet(target))
+         .partitionBy("ym").parquet(target))
     months = [name[len("ym="):] for name in versions.children(df.sparkSession, target)
               if name.startswith("ym=")]
     return folder, months, laid.schema.json()
@@ -100,19 +98,33 @@ def read_months(spark: SparkSession, path: str, state: dict,
                  .parquet(*folders).select(*schema.names))
 
 
+def key_index(spark: SparkSession, path: str, state: dict, key: str) -> KeyIndex:
+    """The index of a serving table's ids, which is committed with the table."""
+    return KeyIndex(PartStore(spark, path, {"tables": dict(state.get("keys", {}))}), "keys", key)
+
+
 def write_serving_table(df: DataFrame, path: str, time_col: str, key: str,
-                        partitions: int | None = None) -> DataFrame:
+                        partitions: int | None = None, removed: DataFrame | None = None) -> DataFrame:
     """Write a serving table partitioned by ``ym`` and sorted by company,
     time and key within partitions, replacing any earlier table at once;
-    return the rows as stored."""
-    path = path.rstrip("/")
+    return the rows as stored.
+
+    ``removed`` has the ``key`` and ``updated_at`` of ids that must not come back
+    with an older version. They are noted in the table's key index."""
+    path, spark = path.rstrip("/"), df.sparkSession
     folder, months, schema = write_months(df, path, time_col, key, partitions)
     # Batches that a refresh stream already applied stay marked, so that
     # replaying one doesn't add its rows to the new table.
-    applied = (versions.current(df.sparkSession, path) or {}).get("applied", {})
-    versions.commit(df.sparkSession, path, {"schema": schema, "applied": applied,
-                                            "months": {m: [folder] for m in months}})
-    return read_serving_table(df.sparkSession, path)
+    applied = (versions.current(spark, path) or {}).get("applied", {})
+    state = {"schema": schema, "applied": applied, "months": {m: [folder] for m in months}}
+    if removed is not None:
+        index = key_index(spark, path, {}, key)
+        index.start(read_months(spark, path, state)
+                    .select(key, "updated_at", ym(time_col).cast("string").alias("home"))
+                    .unionByName(removed.select(key, "updated_at", F.lit(None).cast("string").alias("home"))))
+        state["keys"] = index.store.state["tables"]
+    versions.commit(spark, path, state)
+    return read_serving_table(spark, path)
 
 
 def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
@@ -122,5 +134,4 @@ def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
     state = versions.current(spark, path)
     if state is None:
         raise FileNotFoundError(f"no serving table at {path}")
-    df = read_months(spark, path, state)
-    return df.filter(LISTED).drop(LISTED) if LISTED in df.columns else df
+    return read_months(spark, path, state)

@@ -83,5 +83,9 @@ def unused_folders(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
     use: replaced ones and leftovers of stopped runs. Remove them while no job
     writes and no reader still uses an older version."""
     used = "".join(json.dumps(_read(spark, path, n)) for n in _numbers(spark, path)[-keep:])
-    return [f"{path}/data/{name}" for name in children(spark, f"{path}/data")
-            if name.split("=")[-1] not in used]
+    found = []
+    for name in children(spark, f"{path}/data"):
+        # A table of its own has its versions one level below.
+        inner = [c for c in children(spark, f"{path}/data/{name}") if c.startswith("version=")]
+        found += [f"{name}/{c}" for c in inner] or [name]
+    return [f"{path}/data/{name}" for name in found if name.split("=")[-1] not in used]

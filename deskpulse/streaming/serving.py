@@ -4,10 +4,10 @@ Each source folder receives Parquet files as the platform exports them. A
 Structured Streaming query reads them with a checkpoint, and every
 micro-batch is merged into the serving table with ``foreachBatch``:
 
-* threads and customers are versioned: the batch's rows and the stored rows
-  of the months they touch are reduced to the newest version per id, and only
-  those months are written anew. Customers flagged as spam stay stored but
-  unlisted, so that a late clean version never revives them.
+* threads and customers are versioned: a key index tells which rows of a batch
+  are newer than the stored ones and in which months these lie. Only those months
+  are written anew. Customers flagged as spam are not stored. The index keeps
+  their id and time, so that a late clean version never revives them.
 * breaches are a log: each batch adds a folder to the months of its rows, and
   a month with many folders is written as one again.
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.functions.exprs import ym
@@ -28,7 +29,8 @@ from deskpulse.operators.staging import (known_clean, latest_by_key, shape_custo
                                          shape_threads, stg_sla_breaches)
 from deskpulse.sources import versions
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
-from deskpulse.sources.sinks import LISTED, read_months, write_months
+from deskpulse.sources.parts import parts_of
+from deskpulse.sources.sinks import key_index, read_months, write_months, write_table
 
 # Source bytes per micro-batch (a larger single file is a batch of its own).
 BATCH_BYTES = 64 * 1024 ** 3
@@ -47,8 +49,8 @@ def _months_of(df: DataFrame) -> set[str]:
 
 def _commit(spark: SparkSession, path: str, state: dict, months: dict, schema: str,
             stream: str, epoch: int) -> None:
-    versions.commit(spark, path, {"schema": schema, "months": months,
-                                  "applied": state["applied"] | {stream: epoch}})
+    versions.commit(spark, path, state | {"schema": schema, "months": months,
+                                          "applied": state["applied"] | {stream: epoch}})
 
 
 def merge_latest_versions(batch: DataFrame, epoch: int, stream: str, path: str, key: str,
@@ -56,30 +58,34 @@ def merge_latest_versions(batch: DataFrame, epoch: int, stream: str, path: str,
     """Fold shaped rows of one batch into a versioned serving table.
 
     ``batch`` holds shaped source rows (several versions per id allowed) and
-    ``listed`` says which newest versions readers see. Months touched are those
-    of the batch's rows and those with stored rows of the same ids, in case a
-    version moved to another month: that reads the id column of the other months."""
+    ``listed`` says which newest versions are stored. Rewritten are the months of
+    the new rows and those that hold older versions of their ids. A table that was
+    exported without an index gets one first."""
     spark, path = batch.sparkSession, path.rstrip("/")
     state = versions.current(spark, path) or NEW_TABLE
     if state["applied"].get(stream, -1) >= epoch or batch.isEmpty():
         return
-    if state["months"] and (listed is None) == (f'"{LISTED}"' in state["schema"]):
-        raise ValueError(f"the table at {path} marks listed rows differently")
-    touched = _months_of(batch.select(ym(time_col).alias("ym")))
-    others = set(state["months"]) - touched
-    if others:
-        stored = read_months(spark, path, state, others).select(key, "ym")
-        touched |= _months_of(stored.join(batch.select(key), key, "left_semi"))
-    rows = batch
+    index = key_index(spark, path, state, key)
+    month = ym(time_col).cast("string")
+    newest = latest_by_key(batch, key, "updated_at")
+    if not index.exists:
+        index.start(read_months(spark, path, state).select(key, "updated_at", month.alias("home"))
+                    if state["months"] else newest.limit(0).select(key, "updated_at", month.alias("home")))
+    shown = F.lit(True) if listed is None else listed
+    # Stored, as it is read for the months, the rows and the index.
+    news = write_table(index.news(newest).withColumn("new_home", F.when(shown, F.coalesce(
+        month, F.lit(NO_MONTH)))), f"{path}/data/changes/version={versions.new_folder()}")
+    touched = parts_of(news, "home") | parts_of(news, "new_home")
+    rows = news.where("new_home is not null").select(*batch.columns)
     if touched & set(state["months"]):
         stored = read_months(spark, path, state, touched & set(state["months"]))
-        rows = stored.select(*batch.columns).unionByName(batch)
-    newest = latest_by_key(rows, key, "updated_at")
-    if listed is not None:
-        newest = newest.withColumn(LISTED, listed)
-    folder, written, schema = write_months(newest, path, time_col, key)
+        rows = stored.join(news.select(key), key, "left_anti").select(*batch.columns).unionByName(rows)
+    folder, written, schema = write_months(rows, path, time_col, key)
+    index.update(news.select(key, "updated_at", F.col("new_home").alias("home")),
+                 news.where("is_known is null").count())
     months = {m: f for m, f in state["months"].items() if m not in touched}
-    _commit(spark, path, state, months | {m: [folder] for m in written}, schema, stream, epoch)
+    _commit(spark, path, state | {"keys": index.store.state["tables"]},
+            months | {m: [folder] for m in written}, schema, stream, epoch)
 
 
 def append_log_rows(batch: DataFrame, epoch: int, stream: str, path: str, time_col: str,

@@ -30,6 +30,7 @@ from deskpulse import DEFAULT_AS_OF
 from deskpulse.operators import agents, revenue, staging
 from deskpulse.plans.models import Models
 from deskpulse.sources import versions
+from deskpulse.sources.keys import KeyIndex
 from deskpulse.sources.parts import PART, WHOLE, PartStore, month_part, parts_of
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
 
@@ -58,20 +59,10 @@ MODEL_MONTHS = {
     "fact_company_cohorts": "cohort_month",
 }
 
-# Ids per part of a key index.
-BUCKET_KEYS = 1_000_000
-# Source files and bytes of each source that one batch takes at most.
+# Files of each source that one batch takes at most.
 BATCH_FILES = 1000
 
 
-def _keys(name: str) -> str:
-    return f"{name}_keys"
-
-
-def _bucket(key: str, count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("string")
-
-
 def _all_at_once(steps: list[Callable[[], None]]) -> None:
     """Run steps that don't depend on each other; their small jobs share the executors."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
@@ -108,54 +99,26 @@ class Fold:
     def _stage_versions(self, name: str) -> None:
         """Replace stored versions by newer ones and note both."""
         key, shape = VERSIONED[name]
-        store, index = self.store, _keys(name)
+        store, index = self.store, KeyIndex(self.store, f"{name}_keys", key)
         newest = (staging.latest_by_key(shape(self.arrived[name]), key, "updated_at")
                   .withColumn(PART, month_part("created_at")))
-        first = index not in store.state["tables"]
-        if first:
-            empty = newest.limit(0)
-            store.replace(store.write(name, empty))
-            store.replace(store.write(index, empty.select(key, "updated_at", F.lit("").alias("month"),
-                                                          PART)))
-        buckets = store.state.setdefault("buckets", {}).setdefault(name, 1)
-        known = (store.read(index, parts_of(newest, _bucket(key, buckets))).drop(PART)
-                 .select(key, F.col("updated_at").alias("known_at"), "month"))
-        newer = F.col("month").isNull() | (
-            F.col("updated_at") > F.coalesce("known_at", F.timestamp_seconds(F.lit(0))))
-        winners = self.stored(f"{name}-new", newest.join(known, key, "left").where(newer)
-                              .drop("known_at"))
-        old_months = parts_of(winners, "month")
-        new = F.struct(*newest.columns).alias("new")
-        old = (store.read(name, old_months).join(winners.select(key), key, "left_semi")
-               .select(F.col(key), F.struct(*newest.columns).alias("old")))
-        self.changes[name] = changes = self.stored(name, winners.select(key, new).join(old, key, "left"))
-        touched = old_months | parts_of(winners)
+        entry = [key, "updated_at", F.col(PART).alias("home")]
+        if not index.exists:
+            store.replace(store.write(name, newest.limit(0)))
+            index.start(newest.limit(0).select(*entry))
+        news = self.stored(f"{name}-new", index.news(newest))
+        old_months = parts_of(news, "home")
+        old = (store.read(name, old_months).join(news.select(key), key, "left_semi")
+               .select(key, F.struct(*newest.columns).alias("old")))
+        self.changes[name] = changes = self.stored(
+            name, news.select(key, F.struct(*newest.columns).alias("new")).join(old, key, "left"))
+        touched = old_months | parts_of(news)
         if not touched:
             return
         kept = store.read(name, touched).join(changes.select(key), key, "left_anti")
         store.replace(store.write(name, kept.select(*newest.columns).unionByName(
             changes.select("new.*"))), touched)
-        self._index(name, key, changes, buckets)
-
-    def _index(self, name: str, key: str, changes: DataFrame, buckets: int) -> None:
-        """Note where the new versions are. An index that has outgrown its buckets is
-        made again with more."""
-        store, index = self.store, _keys(name)
-        counts = store.state.setdefault("keys", {})
-        counts[name] = counts.get(name, 0) + changes.where("old is null").count()
-        entry = [key, "updated_at", F.col(PART).alias("month")]
-        needed = buckets
-        while needed * BUCKET_KEYS < counts[name]:
-            needed *= 2
-        if needed > buckets:
-            store.state["buckets"][name] = needed
-            everything = store.read(name).select(*entry)
-            store.replace(store.write(index, everything.withColumn(PART, _bucket(key, needed))))
-            return
-        new = changes.select("new.*").select(*entry).withColumn(PART, _bucket(key, buckets))
-        touched = parts_of(new)
-        kept = store.read(index, touched).join(new.select(key), key, "left_anti")
-        store.replace(store.write(index, kept.unionByName(new, True)), touched)
+        index.update(news.select(*entry), news.where("is_known is null").count())
 
     # Step 2: what is affected
     def both(self, name: str, *columns: str) -> DataFrame:

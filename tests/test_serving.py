@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import staging
 from deskpulse.plans import company_queries
-from deskpulse.sources import versions
+from deskpulse.sources import keys, parts, versions
 from deskpulse.sources.readers import read_source, source_path
-from deskpulse.sources.sinks import LISTED, read_serving_table, write_serving_table
+from deskpulse.sources.sinks import read_serving_table, write_serving_table
 from deskpulse.streaming import serving
 from tests.builders import rows, ts
 from tests.conftest import _sort_key, data_dir, rows_of_spark
@@ -169,12 +169,38 @@ def test_refresh_goes_on_from_an_exported_customer_table(spark, tmp_path):
     landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
     flagged = rows(spark, "customers", dict(id="u1"),
                    dict(id="u2", is_spam=True, updated_at=ts("2024-05-01 00:00:00")))
-    newest = staging.shape_customers(flagged).withColumn(LISTED, staging.known_clean())
-    write_serving_table(newest, out, "created_at", "customer_id")
+    newest = staging.shape_customers(flagged)
+    write_serving_table(staging.not_spam(newest), out, "created_at", "customer_id",
+                        removed=newest.filter("is_spam"))
     rows(spark, "customers", dict(id="u2", updated_at=ts("2024-04-01 00:00:00"))
          ).write.parquet(landing)
     serving.refresh_serving_customers(spark, landing, out, ck)
     assert [r.customer_id for r in read_serving_table(spark, out).collect()] == ["u1"]
+    stored = glob.glob(f"{out}/data/version=*/ym=*/*.parquet")
+    assert {i for f in stored for i in pq.read_table(f)["customer_id"].to_pylist()} == {"u1"}
+
+
+def test_a_batch_reads_only_the_buckets_of_its_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "BUCKET_KEYS", 10)
+    out = str(tmp_path / "serving")
+    merge = lambda made, epoch: serving.merge_latest_versions(
+        staging.shape_threads(rows(spark, "threads", *made)), epoch, "s", out, "thread_id", "created_at")
+    merge([dict(id=f"t{i}") for i in range(100)], 0)
+    merge([dict(id=f"n{i}") for i in range(100)], 1)
+    read, seen = parts.PartStore.read, []
+
+    def noted(self, name, wanted=None):
+        seen.append(len(self.parts(name)) if wanted is None else len(wanted))
+        return read(self, name, wanted)
+
+    monkeypatch.setattr(parts.PartStore, "read", noted)
+    before = versions.current(spark, out)["keys"]["keys"]["parts"]
+    merge([dict(id="t7", updated_at=ts("2026-10-01 00:00:00"), created_at=ts("2026-08-01 00:00:00"))], 2)
+    after = versions.current(spark, out)["keys"]["keys"]["parts"]
+    assert len(before) > 10 and seen == [1, 1]
+    assert sum(before[b] != after[b] for b in before) == 1
+    got = read_serving_table(spark, out)
+    assert got.count() == 200 and got.where("ym = 202608").count() == 1
 
 
 def test_late_older_version_does_not_replace_newer(spark, tmp_path):

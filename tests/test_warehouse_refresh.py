@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from deskpulse.plans.models import Models
-from deskpulse.sources import parts, versions
+from deskpulse.sources import keys, parts, versions
 from deskpulse.sources.parts import PartStore
 from deskpulse.streaming import warehouse
 from tests.builders import rows, sources, ts
@@ -87,9 +87,9 @@ def test_rows_may_arrive_backwards_and_a_stop_loses_nothing(spark, tmp_path, mon
     with pytest.raises(KeyboardInterrupt):
         arrive(spark, folder, rest, 1)
     monkeypatch.undo()
-    monkeypatch.setattr(warehouse, "BUCKET_KEYS", 3)
+    monkeypatch.setattr(keys, "BUCKET_KEYS", 3)
     arrive(spark, folder, rest, 1)
-    assert int(PartStore(spark, folder).state["buckets"]["threads"]) > 1
+    assert PartStore(spark, folder).state["tables"]["threads_keys"]["buckets"] > 1
     assert_like_full_build(spark, folder, *batches)
 
 
