@@ -51,9 +51,9 @@ SIGNAL_COLUMNS = ("thread_id", "customer_id", "company_id", "is_resolved", "is_e
                   "created_at")
 
 
-def users(spark: SparkSession, root: str) -> Models:
-    """Models for reports on user health, with the accounts stored first."""
-    return with_stored(models(spark, root), spark, stg_companies=())
+def with_accounts(m: Models) -> Models:
+    """The models for reports on user health, with the accounts stored first."""
+    return with_stored(m, m.sources.spark, stg_companies=())
 
 
 def accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def fact_thread_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return users(spark, root).dim_customer
+    return with_accounts(models(spark, root)).dim_customer
 
 
 def dim_company(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +148,7 @@ def mart_support_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_customer_health(spark: SparkSession, root: str) -> DataFrame:
     """The health mart, best tier first."""
-    return customers.by_tier_rank(users(spark, root).mart_customer_health)
+    return customers.by_tier_rank(with_accounts(models(spark, root)).mart_customer_health)
 
 
 def mart_sla_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -161,15 +161,15 @@ def mart_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 # Documented analyses
 def customers_at_risk(spark: SparkSession, root: str) -> DataFrame:
-    return A.customers_at_risk(users(spark, root).customer_health)
+    return A.customers_at_risk(with_accounts(models(spark, root)).customer_health)
 
 
 def slowest_customers(spark: SparkSession, root: str) -> DataFrame:
-    return A.slowest_customers(users(spark, root).customer_health)
+    return A.slowest_customers(with_accounts(models(spark, root)).customer_health)
 
 
 def active_customers_by_tier(spark: SparkSession, root: str) -> DataFrame:
-    return A.active_customers_by_tier(users(spark, root).customer_health)
+    return A.active_customers_by_tier(with_accounts(models(spark, root)).customer_health)
 
 
 def intervention_list(spark: SparkSession, root: str) -> DataFrame:
@@ -312,17 +312,17 @@ def metric_threads_breached(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_at_risk_customers(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(users(spark, root).customer_health, ["at_risk_customers"],
+    return metrics.metrics(with_accounts(models(spark, root)).customer_health, ["at_risk_customers"],
                            ["company_tier"], "month")
 
 
 def metric_new_customer_acquisitions(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(users(spark, root).customer_health, ["new_customer_acquisitions"],
+    return metrics.metrics(with_accounts(models(spark, root)).customer_health, ["new_customer_acquisitions"],
                            ["company_tier"], "month")
 
 
 def metric_active_churned_customers(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics(users(spark, root).customer_health,
+    return metrics.metrics(with_accounts(models(spark, root)).customer_health,
                            ["active_customer_count", "churned_customer_count"], ["company_tier"])
 
 
@@ -371,7 +371,7 @@ def metrics_across_facts(spark: SparkSession, root: str,
                          by: tuple[str, ...] = ("company_tier",), grain: str = "month") -> DataFrame:
     """Any named metrics of several facts side by side, by dimensions and a
     grain that all of them have; others are refused."""
-    m = users(spark, root)
+    m = with_accounts(models(spark, root))
     facts = {"threads": m.thread_days if "region" not in by else m.fact_threads,
              "sla": m.fact_sla_performance, "customers": m.customer_health,
              "mrr": m.fact_mrr_monthly}
