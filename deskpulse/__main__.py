@@ -13,7 +13,7 @@ import sys
 
 from deskpulse import jobs
 
-EXCLUDED = {"models", "with_stored", "accounts"}
+EXCLUDED = {"models", "with_stored", "with_accounts", "accounts"}
 
 
 def available() -> dict:

@@ -16,7 +16,7 @@ from tests.conftest import data_dir
 WRITING = {"quality_report", "load_sources", "stage_sources", "warehouse_build",
            "serving_export_threads", "serving_export_customers", "serving_export_breaches",
            "company_snapshot", "company_monthly_status_build", "revenue_from_history"}
-HELPERS = {"models", "with_stored", "accounts"}
+HELPERS = {"models", "with_stored", "with_accounts", "accounts"}
 LAZY = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and name not in WRITING | HELPERS)
 
