@@ -159,7 +159,7 @@ def _small(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(int(numbers.max())))
 
 
-def merged(automata: Iterable[Automaton], at_once: int = 1 << 20) -> Automaton:
+def merged(automata: Iterable[Automaton], at_once: int = 1 << 19) -> Automaton:
     """The union of a stream of automata; as few are held as memory asks for."""
     held: list[Automaton] = []
     for automaton in automata:

@@ -28,7 +28,7 @@ SCORE_SCALE = 2_000_000
 NO_LANGUAGE = "und"
 
 # Texts that a task turns into one automaton, and stored bytes behind one range.
-TEXT_BYTES = 6 << 20
+TEXT_BYTES = 3 << 20
 RANGE_BYTES = 4 << 20
 # Texts sampled to place the borders, and sequences kept of them.
 SAMPLE_BYTES = 16 << 20
