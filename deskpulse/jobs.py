@@ -486,8 +486,7 @@ def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
     goes on with the first run that isn't finished."""
     use_utc(spark)
     companies = read_source(spark, source_path(root, "companies"), "companies")
-    return snapshot_companies(spark, companies, stored_folder(spark, "company_snapshot", root),
-                              one_job=False)
+    return snapshot_companies(spark, companies, stored_folder(spark, "company_snapshot", root))
 
 
 def company_monthly_status_build(spark: SparkSession, root: str,

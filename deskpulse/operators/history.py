@@ -12,7 +12,6 @@ from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField
 
 from deskpulse import DEFAULT_AS_OF
 from deskpulse.functions.exprs import as_of_literal
-from deskpulse.operators.staging import latest_by_key
 
 TRACKED = ("company_id", "company_name", "company_tier", "region", "is_active", "is_paying",
            "mrr_usd", "updated_at")
@@ -32,96 +31,52 @@ def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def scd2_merge(history: DataFrame, current: DataFrame, run_ts: str,
-               key: str = "company_id", updated_at: str = "updated_at") -> DataFrame:
-    """Merge one snapshot run into type-2 history (timestamp strategy).
+def newest_rows(rows: DataFrame, key: str = "company_id") -> DataFrame:
+    """The newest history row of each key among rows that successive runs wrote.
 
-    ``current`` holds one row per key (the staged accounts as of the run).
-    A new key opens a row valid from its ``updated_at``; a strictly newer
-    ``updated_at`` closes the open row at that instant and opens another; an
-    equal or older one changes nothing; an open key missing from ``current``
-    is closed at ``run_ts`` and a returning key opens a new row, never before
-    its previous close, so a key's intervals never overlap. Closed rows pass
-    through untouched, so merging the same run twice changes nothing.
+    A row that a run closed replaces the same row while it was open."""
+    newest = F.max_by(F.struct(*[c for c in HISTORY_COLUMNS if c != key]),
+                      F.struct("snapshot_at", "valid_to"))
+    return rows.groupBy(key).agg(newest.alias("row")).select(key, "row.*")
+
+
+def snapshot_changes(newest: DataFrame, current: DataFrame, run_ts: str, whole: bool = False,
+                     key: str = "company_id") -> DataFrame:
+    """What one snapshot run changes in type-2 history (timestamp strategy).
+
+    ``newest`` holds the newest history row of each key, open or closed, and
+    ``current`` one row per key: the staged accounts as of the run. A new key
+    opens a row valid from its ``updated_at``; a strictly newer ``updated_at``
+    closes the open row at that instant and opens another; an equal or older
+    one changes nothing; an open key missing from ``current`` is closed at
+    ``run_ts`` and a returning key opens a new row, never before its previous
+    close, so a key's intervals never overlap.
+
+    Returns history rows with ``part``: ``closed`` for rows that this run
+    closed for good, ``newest`` for the newest row of each key that changed, or
+    of every key with ``whole``. Merging the same run twice changes nothing.
     """
     run = as_of_literal(run_ts)
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_rows = history.filter(F.col("valid_to").isNull())
-    last_close = (closed.groupBy(key).agg(F.max("valid_to").alias("_last_close")))
-    cur = (current.select(*TRACKED)
-                  .select(*[F.col(c).alias(f"_n_{c}") for c in TRACKED]))
-    j = open_rows.join(cur, open_rows[key] == cur[f"_n_{key}"], "full_outer")
-    newer = F.col(f"_n_{updated_at}") > F.col(updated_at)
-    has_open, has_new = F.col(key).isNotNull(), F.col(f"_n_{key}").isNotNull()
-    # Open rows: kept, closed by a newer version, or closed because the key vanished.
-    kept = (j.filter(has_open)
-             .withColumn("valid_to", F.when(~has_new, run)
-                                      .when(newer, F.col(f"_n_{updated_at}")))
-             .select(*HISTORY_COLUMNS))
-    # New rows: a key without an open row, or a newer version of an open key.
-    opened = (j.filter(has_new & (~has_open | newer))
-               .select(*[F.col(f"_n_{c}").alias(c) for c in TRACKED])
-               .join(last_close, key, "left")
-               .withColumn("valid_from", F.greatest(F.col(updated_at),
-                                                    F.coalesce("_last_close", F.col(updated_at))))
-               .withColumn("snapshot_at", run)
-               .withColumn("valid_to", F.lit(None).cast("timestamp"))
-               .withColumn("scd_id", F.md5(F.concat_ws("|", F.col(key),
-                                                        F.unix_micros("valid_from").cast("string"))))
-               .select(*HISTORY_COLUMNS))
-    return closed.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(opened)
-
-
-def apply_runs(history: DataFrame, companies: DataFrame, runs: list[str],
-               key: str = "company_id") -> DataFrame:
-    """Apply several pending snapshot runs in one job.
-
-    Each run's input is the accounts staged from the versions updated before
-    the run instant, as in ``scd2_merge``; because every such input holds all
-    earlier versions, the runs can be applied together: a version is first
-    seen by the first run after its update, the newest version first seen by
-    a run opens a row there, and each opened row is closed when the next one
-    opens. An account whose stored row is open but which has no version
-    before the first run is closed at that run. ``companies`` is the raw
-    account table. The result equals merging the runs one by one."""
-    from deskpulse.operators.staging import shape_companies
-
-    runs = sorted(runs)
-    first = as_of_literal(runs[0])
-    instants = F.array(*[as_of_literal(r) for r in runs])
-    versions = (shape_companies(companies).dropDuplicates([key, "updated_at"])
-                .withColumn("snapshot_at", F.array_min(
-                    F.filter(instants, lambda r: r > F.col("updated_at"))))
-                .filter(F.col("snapshot_at").isNotNull()))
-    seen = latest_by_key(versions, [key, "snapshot_at"], "updated_at")
-    open_rows = history.filter(F.col("valid_to").isNull())
-    closed = history.filter(F.col("valid_to").isNotNull())
-    present = (shape_companies(companies).filter(F.col("updated_at") < first)
-               .select(key).distinct().withColumn("_present", F.lit(True)))
-    prior = (open_rows.select(key, F.col("updated_at").alias("_open_updated_at"))
-             .join(present, key, "left"))
-    vanish = F.when(F.col("_open_updated_at").isNotNull() & F.col("_present").isNull(), first)
-    last_close = (history.groupBy(key).agg(F.max("valid_to").alias("_last_close"))
-                  .join(prior.select(key, vanish.alias("_vanished_at")), key, "full_outer")
-                  .select(key, F.greatest("_last_close", "_vanished_at").alias("_last_close")))
-    opened = (seen.join(prior.select(key, "_open_updated_at", "_present"), key, "left")
-              .filter(F.col("_open_updated_at").isNull() | F.col("_present").isNull()
-                      | (F.col("updated_at") > F.col("_open_updated_at")))
-              .join(last_close, key, "left"))
-    w = Window.partitionBy(key).orderBy("updated_at")
-    opened = (opened
-              .withColumn("valid_from", F.greatest(F.col("updated_at"),
-                                                   F.coalesce("_last_close", F.col("updated_at"))))
-              .withColumn("valid_to", F.lead("updated_at").over(w))
-              .withColumn("scd_id", F.md5(F.concat_ws("|", F.col(key),
-                                                       F.unix_micros("valid_from").cast("string"))))
-              .select(*HISTORY_COLUMNS))
-    next_open = opened.groupBy(key).agg(F.min("valid_from").alias("_next_from"))
-    kept = (open_rows.join(next_open, key, "left").join(present, key, "left")
-            .withColumn("valid_to", F.when(F.col("_present").isNull(), first)
-                                     .otherwise(F.col("_next_from")))
-            .select(*HISTORY_COLUMNS))
-    return closed.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(opened)
+    both = (newest.select(key, F.struct(*HISTORY_COLUMNS).alias("old"))
+            .join(current.select(key, F.struct(*TRACKED).alias("new")), key, "full_outer"))
+    old, new = F.col("old"), F.col("new")
+    is_open = old.isNotNull() & old["valid_to"].isNull()
+    newer = F.coalesce(new["updated_at"] > old["updated_at"], F.lit(False))
+    closes = is_open & (new.isNull() | newer)
+    opens = new.isNotNull() & (~is_open | newer)
+    start = F.greatest(new["updated_at"], old["valid_from"], old["valid_to"])
+
+    closed = old.withField("valid_to", F.when(new.isNull(), run).otherwise(start))
+    opened = (new.withField("scd_id", F.md5(F.concat_ws("|", F.col(key),
+                                                        F.unix_micros(start).cast("string"))))
+              .withField("snapshot_at", run).withField("valid_from", start)
+              .withField("valid_to", F.lit(None).cast("timestamp")))
+    after = F.when(opens, opened).when(closes, closed).otherwise(old)
+    written = F.array_compact(F.array(
+        F.when(closes, F.struct(F.lit("closed").alias("part"), closed.alias("row"))),
+        F.when(opens | closes | F.lit(whole), F.struct(F.lit("newest").alias("part"),
+                                                       after.alias("row")))))
+    return both.select(F.explode(written).alias("w")).select("w.row.*", "w.part")
 
 
 def monthly_runs(first: str = "2023-02-01", last: str = "2026-10-01") -> list[str]:

@@ -160,7 +160,7 @@ def test_snapshot_runs_match_closed_form_and_resume(spark, duck_cache, folder, t
     assert max(finished_runs(spark, store)) == runs[-1]
     assert_same_rows(final, duck_cache(folder), history.COMPANY_SNAPSHOT_SQL)
     again = snapshot_companies(spark, companies, store, runs)
-    assert len(finished_runs(spark, store)) == 2
+    assert sorted(finished_runs(spark, store)) == runs
     assert sorted(rows_of_spark(again), key=_sort_key) == sorted(rows_of_spark(final), key=_sort_key)
     overlaps = (final.alias("a").join(final.alias("b"), "company_id")
                 .filter((F.col("a.valid_from") < F.col("b.valid_from"))
@@ -169,50 +169,76 @@ def test_snapshot_runs_match_closed_form_and_resume(spark, duck_cache, folder, t
     assert overlaps.count() == 0
 
 
-def test_one_job_catch_up_equals_run_by_run_merges(spark, folder, tmp_path):
+def test_runs_apart_and_together_give_the_same_history(spark, folder, tmp_path):
     from deskpulse.plans.snapshots import snapshot_companies
     from deskpulse.sources.readers import read_source, source_path
     companies = read_source(spark, source_path(folder, "companies"), "companies")
     runs = history.monthly_runs()[::3]
-    one = snapshot_companies(spark, companies, str(tmp_path / "a"), runs[:4])
-    one = snapshot_companies(spark, companies, str(tmp_path / "a"), runs)
-    each = snapshot_companies(spark, companies, str(tmp_path / "b"), runs, one_job=False)
-    assert sorted(rows_of_spark(one), key=_sort_key) == sorted(rows_of_spark(each), key=_sort_key)
+    snapshot_companies(spark, companies, str(tmp_path / "a"), runs[:4])
+    apart = snapshot_companies(spark, companies, str(tmp_path / "a"), runs)
+    together = snapshot_companies(spark, companies, str(tmp_path / "b"), runs)
+    assert sorted(rows_of_spark(apart), key=_sort_key) == sorted(rows_of_spark(together),
+                                                                 key=_sort_key)
 
 
-def test_catch_up_closes_vanished_and_reopens_returning_keys(spark):
+def test_snapshots_close_vanished_and_reopen_returning_keys(spark, tmp_path):
+    from deskpulse.plans.snapshots import snapshot_companies
     from tests.builders import rows, ts
-    h = history.empty_history(spark)
+    store = str(tmp_path)
+    runs = ["2024-02-01 00:00:00", "2024-03-01 00:00:00", "2024-04-01 00:00:00"]
     c = rows(spark, "companies", dict(id="a", updated_at=ts("2024-01-10 00:00:00")),
              dict(id="b", updated_at=ts("2024-01-12 00:00:00")))
-    h1 = history.apply_runs(h, c, ["2024-02-01 00:00:00"])
+    snapshot_companies(spark, c, store, runs[:1])
     only_b = c.filter(F.col("id") == "b")
-    h2 = history.apply_runs(h1, only_b, ["2024-03-01 00:00:00"])
-    a = h2.filter(F.col("company_id") == "a").collect()
+    a = snapshot_companies(spark, only_b, store, runs[:2]).filter("company_id = 'a'").collect()
     assert len(a) == 1 and str(a[0].valid_to) == "2024-03-01 00:00:00"
     back = rows(spark, "companies", dict(id="a", updated_at=ts("2024-02-20 00:00:00")))
-    h3 = history.apply_runs(h2, only_b.unionByName(back), ["2024-04-01 00:00:00"])
-    a = sorted(h3.filter(F.col("company_id") == "a").collect(), key=lambda r: r.valid_from)
+    h = snapshot_companies(spark, only_b.unionByName(back), store, runs)
+    a = sorted(h.filter("company_id = 'a'").collect(), key=lambda r: r.valid_from)
     assert len(a) == 2 and str(a[1].valid_from) == "2024-03-01 00:00:00" and a[1].valid_to is None
 
 
-def test_scd2_merge_insert_update_repeat_delete(spark):
+def test_a_run_writes_only_rows_that_it_opens_or_closes(spark, tmp_path):
+    from deskpulse.plans.snapshots import finished_runs, snapshot_companies
+    from tests.builders import rows, ts
+    store = str(tmp_path)
+    c = rows(spark, "companies", *[dict(id=i, updated_at=ts("2024-01-10 00:00:00")) for i in "abc"],
+             dict(id="b", updated_at=ts("2024-02-12 00:00:00"), mrr_usd=7))
+    runs = ["2024-02-01 00:00:00", "2024-03-01 00:00:00", "2024-04-01 00:00:00"]
+    final = snapshot_companies(spark, c, store, runs)
+    written = [[(r.company_id, r.part) for r in spark.read.schema("company_id string, part string")
+                .parquet(folder).orderBy("company_id", "part").collect()]
+               for _, folder in sorted(finished_runs(spark, store).items())]
+    assert written == [[(i, "newest") for i in "abc"], [("b", "closed"), ("b", "newest")], []]
+    assert final.count() == 4
+
+
+def test_replaced_source_begins_a_new_history(spark, tmp_path):
+    from deskpulse.plans.snapshots import snapshot_companies
+    from tests.builders import rows, ts
+    runs = ["2024-02-01 00:00:00", "2024-03-01 00:00:00"]
+    for name in "abb":
+        source = rows(spark, "companies", dict(id=name, updated_at=ts("2024-01-10 00:00:00")))
+        found = snapshot_companies(spark, source, str(tmp_path), runs).collect()
+        assert [(r.company_id, r.valid_to) for r in found] == [(name, None)]
+    assert len(list(tmp_path.glob("series=*"))) == 2
+
+
+def test_snapshot_changes_insert_update_repeat_delete(spark):
     from tests.builders import rows, ts
     from deskpulse.operators.staging import stg_companies
-    h = history.empty_history(spark)
     v1 = stg_companies(rows(spark, "companies", dict(updated_at=ts("2024-01-10 00:00:00"))))
     v2 = stg_companies(rows(spark, "companies", dict(updated_at=ts("2024-02-10 00:00:00"),
                                                      mrr_usd=2000)))
-    empty = v1.limit(0)
-    h1 = history.scd2_merge(h, v1, "2024-02-01 00:00:00")
-    h2 = history.scd2_merge(h1, v2, "2024-03-01 00:00:00")
-    h3 = history.scd2_merge(h2, v2, "2024-04-01 00:00:00")
-    h4 = history.scd2_merge(h3, empty, "2024-05-01 00:00:00")
-    assert [h.count() for h in (h1, h2, h3, h4)] == [1, 2, 2, 2]
-    assert h4.filter(F.col("valid_to").isNull()).count() == 0
-    back = history.scd2_merge(h4, v2, "2024-06-01 00:00:00")
-    reopened = back.filter(F.col("valid_to").isNull()).collect()[0]
-    assert str(reopened.valid_from) == "2024-05-01 00:00:00"
+    newest, closed, counts = history.empty_history(spark), 0, []
+    for current, month in [(v1, 2), (v2, 3), (v2, 4), (v1.limit(0), 5), (v2, 6)]:
+        changes = history.snapshot_changes(newest, current, f"2024-0{month}-01 00:00:00")
+        closed += changes.where("part = 'closed'").count()
+        newest = history.newest_rows(newest.unionByName(
+            changes.where("part = 'newest'").drop("part")))
+        counts.append((closed, newest.where("valid_to is null").count()))
+    assert counts == [(0, 1), (1, 1), (1, 1), (2, 0), (2, 1)]
+    assert str(newest.first().valid_from) == "2024-05-01 00:00:00"
 
 
 def test_reports_run_off_a_published_build(spark, duck_cache, folder, tmp_path):
@@ -276,7 +302,7 @@ def test_snapshot_job_goes_on_after_a_stop(spark):
     root = data_dir("sf0.001")
     store, runs = stored_folder(spark, "company_snapshot", root), history.monthly_runs()
     companies = read_source(spark, source_path(root, "companies"), "companies")
-    snapshot_companies(spark, companies, store, runs[:40], one_job=False)
+    snapshot_companies(spark, companies, store, runs[:40])
     before = finished_runs(spark, store)
     assert sorted(before) == runs[:40]
     jobs.company_snapshot(spark, root)
