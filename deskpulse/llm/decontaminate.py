@@ -20,8 +20,8 @@ from deskpulse.llm.batches import add_columns, utf8
 from deskpulse.session import run_folder
 
 WINDOW = 10
-# Words of benchmark text that one search holds in memory; more take further passes.
-MAX_WORDS = 2_000_000
+# Words of benchmark text that one search holds in memory, about 300 MB; more take further passes.
+MAX_WORDS = 400_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else
                b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))

@@ -23,12 +23,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
 
     The sample is drawn from the labels by hash, so that it is the same in
     every run, and its bound makes it safe to broadcast against the documents.
+    Of several texts with the same id only the first in order counts.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()
                            & (fold("doc_id") != 0))
               .select("doc_id", F.col(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

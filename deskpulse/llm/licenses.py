@@ -47,7 +47,33 @@ TEMPLATES = [
                      "software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. [2].0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including "
+             "commercial applications, and to alter it and redistribute it freely, subject to the "
+             "following restrictions:"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization "
+                "obtaining a copy of the software and accompanying documentation covered by this "
+                'license (the "Software") to use, reproduce, display, distribute, execute, and '
+                "transmit the Software, and to prepare derivative works of the Software, and to "
+                "permit third-parties to whom the Software is furnished to do so, all subject to "
+                "the following:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related "
+                "or neighboring rights to this work."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
 ]
+for _version in ["1", "2"]:
+    TEMPLATES.append((f"EPL-{_version}.0", "This program and the accompanying materials are made "
+                      "available under the terms of the Eclipse Public License "
+                      f"v. [{_version}].0"))
+for _version in ["1.1", "1.2", "1.3"]:
+    TEMPLATES.append((f"GFDL-{_version}", "Permission is granted to copy, distribute and/or modify "
+                      "this document under the terms of the GNU Free Documentation License, "
+                      f"Version [{_version}] or any later version published by the Free Software "
+                      "Foundation"))
 # The last of each has no version, which allows any.
 for _name, _kind, _versions in [
         ("GPL", "General", {"2.0": "[2]", "3.0": "[3]", "1.0-or-later": None}),
@@ -65,9 +91,11 @@ for _name, _kind, _versions in [
 for _name, _kind in [("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-ND", "-NoDerivatives"),
                      ("BY-NC", "-NonCommercial"), ("BY-NC-SA", "-NonCommercial-ShareAlike"),
                      ("BY-NC-ND", "-NonCommercial-NoDerivatives")]:
-    TEMPLATES += [(f"CC-{_name}-4.0", f"Licensed under CC {_name} [4].0."),
-                  (f"CC-{_name}-4.0", "This work is licensed under a Creative Commons "
-                                      f"Attribution{_kind} [4].0 International License.")]
+    for _version, _words, _scope in [("2.0", "[2].0", "Generic"), ("2.5", "[2.5]", "Generic"),
+                                     ("3.0", "[3].0", "Unported"), ("4.0", "[4].0", "International")]:
+        TEMPLATES += [(f"CC-{_name}-{_version}", f"Licensed under CC {_name} {_words}."),
+                      (f"CC-{_name}-{_version}", "This work is licensed under a Creative Commons "
+                                                 f"Attribution{_kind} {_words} {_scope} License.")]
 
 
 def template_words(text: str) -> list[str]:

@@ -72,11 +72,13 @@ def duplicate_lines(text: bytes) -> int:
 
 
 def features(text: bytes, distinct: dict[bytes, int], ids: np.ndarray) -> np.ndarray:
-    """Hashed words and character trigrams, each part as square roots of shares."""
+    """Hashed words with word pairs, and character trigrams, as square roots of shares."""
     row = np.zeros(2 * BUCKETS, np.float32)
     if len(ids):
-        hashes = np.fromiter(map(crc32, distinct), np.int64, len(distinct)) % BUCKETS
-        row[:BUCKETS] = np.bincount(hashes, np.bincount(ids), BUCKETS) / len(ids)
+        hashes = np.fromiter(map(crc32, distinct), np.int64, len(distinct))[ids]
+        pairs = hashes[:-1] * 31 + hashes[1:]
+        row[:BUCKETS] = np.bincount(np.concatenate([hashes, pairs]) % BUCKETS,
+                                    minlength=BUCKETS) / (2 * len(ids))
     raw = np.frombuffer(text, np.uint8).astype(np.int32)
     if len(raw) > 2:
         grams = (raw[:-2] * 7919 + raw[1:-1] * 271 + raw[2:]) % BUCKETS

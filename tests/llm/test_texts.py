@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from deskpulse.llm import (decontaminate, language_id, licenses, pieces, quality_classifier,
-                           quality_rules, sharding, toxicity, warc)
+from deskpulse.llm import (decontaminate, language_id, learning, licenses, pieces,
+                           quality_classifier, quality_rules, sharding, toxicity, warc)
 
 DOCS = "doc_id long, text string, kept string, N_words int"
 ODD = [None, "", " ", "\n\n", "a", "  two  spaces ", "▁marked▁", "é ü\x00\x0b x",
@@ -241,3 +241,30 @@ def test_page_language_uses_all_evidence(spark):
     assert all(found[i].language == "de" and found[100 + i].language == "en" for i in range(30))
     assert (found[200].language, found[201].language, found[201].text_language) == ("en", "de", None)
     assert 0 < found[202].probability <= 1
+
+
+def test_a_labelled_sample_stays_bounded_when_ids_repeat(spark):
+    docs = spark.createDataFrame([(i % 3, f"text {i:03}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(3)] * 2, "doc_id long, quality int")
+    got = learning.labelled_sample(docs, labels, "quality", 10).collect()
+    assert got and all(r.text == f"text {r.doc_id:03}" for r in got)
+    assert len(got) == len({r.doc_id for r in got})
+
+
+def test_word_order_counts_in_the_rules_features():
+    one, other = (quality_rules.measure(t)[1] for t in (b"red fox runs home", b"home runs fox red"))
+    words = slice(0, quality_rules.BUCKETS)
+    assert (one[words] != other[words]).any()
+    assert abs((one[words] ** 2).sum() - 7 / 8) < 1e-6
+
+
+def test_licence_texts_are_found_by_the_notice_they_open_with(spark):
+    isc = next(t for n, t in licenses.TEMPLATES if n == "ISC")
+    zlib = next(t for n, t in licenses.TEMPLATES if n == "Zlib")
+    texts = [f"ISC License\n\nCopyright (c) 2020, Jane Doe\n\n{isc}\n\nTHE SOFTWARE IS PROVIDED \"AS IS\" AND "
+             "THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE.",
+             "This software is provided 'as-is', without any express or implied warranty.\n\n"
+             f"{zlib}\n\n1. The origin of this software must not be misrepresented.",
+             "Available under CC BY-SA 3.0, that is, licensed under CC BY-SA 3.0"]
+    found = by_id(licenses.find_licenses(table(spark, texts)))
+    assert [found[i].licenses for i in range(3)] == [["ISC"], ["Zlib"], ["CC-BY-SA-3.0"]]
