@@ -38,8 +38,9 @@ def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> Da
     return out
 
 
-# Target bytes per write task and rows per file for serving tables.
-TARGET_TASK_BYTES = 256 * 1024 * 1024
+# Target bytes per write task and rows per file for serving tables. The bytes are those of
+# Parquet files; the same rows take several times as many when tasks exchange and sort them.
+TARGET_TASK_BYTES = 64 * 1024 * 1024
 MAX_RECORDS_PER_FILE = 5_000_000
 
 

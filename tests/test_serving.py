@@ -13,7 +13,7 @@ from deskpulse.operators import staging
 from deskpulse.plans import company_queries
 from deskpulse.sources import keys, parts, versions
 from deskpulse.sources.readers import read_source, source_path
-from deskpulse.sources.sinks import read_serving_table, write_serving_table
+from deskpulse.sources.sinks import planned_partitions, read_serving_table, write_serving_table
 from deskpulse.streaming import serving
 from tests.builders import rows, ts
 from tests.conftest import _sort_key, data_dir, rows_of_spark
@@ -44,6 +44,11 @@ def test_export_layout(spark, threads, tmp_path):
         assert keys == sorted(keys), f"{f} is not sorted by company, time and id"
 
 
+def test_large_tables_are_sorted_by_many_tasks(spark):
+    # Rows that take 256 MB by Spark's estimate.
+    assert planned_partitions(spark.range(2 ** 25)) >= 4
+
+
 class Stopped(Exception):
     pass
 
