@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,29 +54,40 @@ def planned_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) ->
     return max(1, -(-size // target_bytes))
 
 
-def serving_layout(df: DataFrame, time_col: str, key: str,
-                   partitions: int | None = None) -> DataFrame:
+def serving_layout(df: DataFrame, time_col: str, key: str, partitions: int | None = None,
+                   rank: str | None = None) -> DataFrame:
     """Add the ``ym`` partition key and lay rows out for serving reads.
 
     Rows are range-partitioned on (ym, company_id, time, key) and sorted
     within each task, so a large month is split across many tasks and every
     file covers a narrow, sorted company range; Parquet min/max statistics
     then let readers skip files by company and time. The task count follows
-    the estimated size of the input unless given."""
+    the estimated size of the input unless given.
+
+    Of rows equal in all four, ``rank`` keeps the one with the highest value
+    in that column. A highest value that is odd marks a place to be left empty."""
+    out = df.withColumn("ym", ym(time_col))
+    order = ["ym", "company_id", time_col, key]
+    n = partitions or planned_partitions(df)
+    if rank:
+        # Equal rows meet in the task that sorts them, without another exchange.
+        first = F.row_number().over(Window.partitionBy(*order).orderBy(F.desc(rank)))
+        return (out.repartitionByRange(n, *order).withColumn("_first", first)
+                .where((F.col("_first") == 1) & (F.col(rank) % 2 == 0)).drop("_first", rank)
+                .sortWithinPartitions(*order))
     # A seeded random spread breaks ties between rows equal in every sort key
     # (exact repeats of a log row), so even a huge group of copies is split
     # over tasks; it only orders rows that are otherwise tied.
-    out = df.withColumn("ym", ym(time_col)).withColumn("_spread", F.rand(17))
-    order = ["ym", "company_id", time_col, key, "_spread"]
-    n = partitions or planned_partitions(df)
-    return out.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
+    order.append("_spread")
+    return (out.withColumn("_spread", F.rand(17)).repartitionByRange(n, *order)
+            .sortWithinPartitions(*order).drop("_spread"))
 
 
-def write_months(df: DataFrame, path: str, time_col: str, key: str,
-                 partitions: int | None = None) -> tuple[str, list[str], str]:
+def write_months(df: DataFrame, path: str, time_col: str, key: str, partitions: int | None = None,
+                 rank: str | None = None) -> tuple[str, list[str], str]:
     """Write rows to a new folder of a serving table, which no reader sees
     before a commit. Returns the folder, the months in it and the schema."""
-    laid = serving_layout(df, time_col, key, partitions)
+    laid = serving_layout(df, time_col, key, partitions, rank)
     folder = versions.new_folder()
     target = f"{path}/data/version={folder}"
     (laid.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

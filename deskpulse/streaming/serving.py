@@ -30,13 +30,17 @@ from deskpulse.operators.staging import (known_clean, latest_by_key, shape_custo
 from deskpulse.sources import versions
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
 from deskpulse.sources.parts import parts_of
-from deskpulse.sources.sinks import key_index, read_months, write_months, write_table
+from deskpulse.sources.sinks import (key_index, planned_partitions, read_months, write_months,
+                                     write_table)
 
 # Source bytes per micro-batch (a larger single file is a batch of its own).
 BATCH_BYTES = 64 * 1024 ** 3
 # Folders that a month of a log may have before a batch joins them.
 MAX_FOLDERS = 8
 
+# Which row stays in a place of a versioned table: the highest, and none if that is REPLACED.
+STORED, REPLACED, NEW = 0, 1, 2
+
 NEW_TABLE = {"schema": None, "months": {}, "applied": {}}
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -76,11 +80,18 @@ def merge_latest_versions(batch: DataFrame, epoch: int, stream: str, path: str,
     news = write_table(index.news(newest).withColumn("new_home", F.when(shown, F.coalesce(
         month, F.lit(NO_MONTH)))), f"{path}/data/changes/version={versions.new_folder()}")
     touched = parts_of(news, "home") | parts_of(news, "new_home")
-    rows = news.where("new_home is not null").select(*batch.columns)
+    rows, partitions, rank = news.where("new_home is not null").select(*batch.columns), None, None
     if touched & set(state["months"]):
-        stored = read_months(spark, path, state, touched & set(state["months"]))
-        rows = stored.join(news.select(key), key, "left_anti").select(*batch.columns).unionByName(rows)
-    folder, written, schema = write_months(rows, path, time_col, key)
+        stored = read_months(spark, path, state, touched & set(state["months"])).select(*batch.columns)
+        partitions, rank = planned_partitions(stored.unionByName(rows)), "_rank"
+        # Whole rows are exchanged only once, to sort them. There a replaced row meets a mark
+        # in its place, which takes no more than the columns of the sort to find.
+        replaced = (stored.select("company_id", time_col, key)
+                    .join(news.where("is_known").select(key), key, "left_semi"))
+        rows = (stored.withColumn(rank, F.lit(STORED))
+                .unionByName(replaced.withColumn(rank, F.lit(REPLACED)), allowMissingColumns=True)
+                .unionByName(rows.withColumn(rank, F.lit(NEW))))
+    folder, written, schema = write_months(rows, path, time_col, key, partitions, rank)
     index.update(news.select(key, "updated_at", F.col("new_home").alias("home")),
                  news.where("is_known is null").count())
     months = {m: f for m, f in state["months"].items() if m not in touched}

@@ -3,6 +3,7 @@ incremental refresh streams (restart, replay, late rows, spam)."""
 
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import staging
 from deskpulse.plans import company_queries
-from deskpulse.sources import keys, parts, versions
+from deskpulse.sources import keys, parts, sinks, versions
 from deskpulse.sources.readers import read_source, source_path
 from deskpulse.sources.sinks import planned_partitions, read_serving_table, write_serving_table
 from deskpulse.streaming import serving
@@ -208,6 +209,36 @@ def test_a_batch_reads_only_the_buckets_of_its_ids(spark, tmp_path, monkeypatch)
     assert got.count() == 200 and got.where("ym = 202608").count() == 1
 
 
+def test_a_batch_exchanges_stored_rows_once(spark, tmp_path, monkeypatch, capsys):
+    out, layout, seen = str(tmp_path / "serving"), sinks.serving_layout, []
+    merge = lambda made, epoch: serving.merge_latest_versions(
+        staging.shape_threads(rows(spark, "threads", *made)), epoch, "s", out, "thread_id", "created_at")
+    merge([dict(id=f"t{i}") for i in range(9)], 0)
+
+    def noted(*args):
+        seen.append(layout(*args))
+        return seen[-1]
+
+    monkeypatch.setattr(sinks, "serving_layout", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        later = ts("2026-10-01 00:00:00")
+        # One thread stays in its place, one goes to another account, one is new.
+        merge([dict(id="t1", title="same place", updated_at=later),
+               dict(id="t2", company_id="c0", updated_at=later), dict(id="t9")], 1)
+        capsys.readouterr()
+        seen[-1].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in moved if "title" in columns]) == 1
+    got = {r.thread_id: (r.company_id, r.title) for r in read_serving_table(spark, out).collect()}
+    want = {f"t{i}": ("c1", "Login fails") for i in range(10)}
+    assert got == want | {"t1": ("c1", "same place"), "t2": ("c0", "Login fails")}
+    assert read_serving_table(spark, out).count() == 10
+
+
 def test_late_older_version_does_not_replace_newer(spark, tmp_path):
     landing, out, ck = (str(tmp_path / n) for n in ("landing", "serving", "ck"))
     new = rows(spark, "threads", dict(status="done", updated_at=ts("2026-09-03 00:00:00")))
