@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,14 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# What one task takes at most from an exchange and from files while a batch is stored. The
+# second is larger as it also counts the opening of each file. Stored rows are dealt out by
+# month or bucket, and a task that reads much of one month hands all of it on to one other.
+STORING_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024 ** 2,
+    "spark.sql.files.maxPartitionBytes": 32 * 1024 ** 2,
+}
+
 
 def build_session(app_name: str = "deskpulse", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -45,6 +55,21 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@contextmanager
+def storing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let larger batches take more tasks and not larger ones. Settings that ask for
+    still smaller tasks stay, and all are as before at the end."""
+    size = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    before = {key: spark.conf.get(key) for key in STORING_TASKS}
+    try:
+        for key, most in STORING_TASKS.items():
+            spark.conf.set(key, str(min(most, size(before[key]))))
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints written by jobs.
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.operators.sla import target_minutes
 from deskpulse.operators.staging import STG_THREAD_EVENTS_SQL
+from deskpulse.session import storing_tasks
 from deskpulse.sources import versions
 from deskpulse.sources.parts import PART, PartStore, parts_of
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
@@ -92,9 +93,10 @@ def watch_first_replies(spark: SparkSession, threads_dir: str, events_dir: str,
                     rows["thread_events"], (stream, epoch))
 
     both = arrived("threads", threads_dir).unionByName(arrived("thread_events", events_dir), True)
-    query = (both.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with storing_tasks(spark):
+        query = (both.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     return query
 
 

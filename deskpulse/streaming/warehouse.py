@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse import DEFAULT_AS_OF
 from deskpulse.operators import agents, revenue, staging
 from deskpulse.plans.models import Models
+from deskpulse.session import storing_tasks
 from deskpulse.sources import versions
 from deskpulse.sources.keys import KeyIndex
 from deskpulse.sources.parts import PART, WHOLE, PartStore, month_part, parts_of
@@ -320,7 +321,8 @@ def refresh_warehouse(spark: SparkSession, source_dirs: dict[str, str], path: st
                               for name in FOLDED}, as_of, (stream, epoch))
 
     arrivals = reduce(lambda a, b: a.unionByName(b, True), map(one, FOLDED))
-    query = (arrivals.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
-    query.awaitTermination()
+    with storing_tasks(spark):
+        query = (arrivals.writeStream.foreachBatch(on_batch)
+                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+        query.awaitTermination()
     return query
